@@ -14,11 +14,14 @@ from marketfold.operators.features import eligible_universe, model_features
 NUM_POSITIONS = 25
 MOM_BIN = 1   # upper momentum half
 ID_BIN = 4    # highest information-discreteness quintile
-
-CANDIDATE_ORDER = [F.desc("mom_score"), F.asc("symbol"), F.asc("date")]
 CANDIDATE_COLS = ["symbol", "month", "date", "pret", "id", "mom_score", "prclag"]
 
 
+def candidate_order():
+    """Score descending, then symbol, then date: a total order of candidates."""
+    return [F.desc("mom_score"), F.asc("symbol"), F.asc("date")]
+
+
 def binned(eligible: DataFrame, by: Sequence[str] = (), **kw) -> DataFrame:
     """Eligible rows with both bins; the two bins are computed independently on the same rows."""
     return discreteness_bins(momentum_bins(eligible, by, **kw), by, **kw)
@@ -32,7 +35,7 @@ def fip_candidates(eligible: DataFrame, by: Sequence[str] = (), mom_bin: int = M
                    id_bin: int = ID_BIN, **kw) -> DataFrame:
     """Rows in the chosen bins numbered 1, 2, ... by score descending, then symbol, then date."""
     chosen = select_bins(binned(eligible, by, **kw), mom_bin, id_bin)
-    w = Window.partitionBy(*by).orderBy(*CANDIDATE_ORDER)
+    w = Window.partitionBy(*by).orderBy(*candidate_order())
     return chosen.select(*by, *CANDIDATE_COLS, F.row_number().over(w).alias("position"))
 
 
@@ -54,8 +57,8 @@ def fip_model(prices: DataFrame, n: int = NUM_POSITIONS, by: Sequence[str] = (),
     eligible = eligible_universe(model_features(prices, by))
     if not by:
         chosen = select_bins(binned(eligible, by, **kw), mom_bin, id_bin)
-        top = chosen.orderBy(*CANDIDATE_ORDER).limit(n)
-        w = Window.orderBy(*CANDIDATE_ORDER)
+        top = chosen.orderBy(*candidate_order()).limit(n)
+        w = Window.orderBy(*candidate_order())
         return top.select(F.row_number().over(w).cast("int").alias("rank"), "symbol",
                           F.lit(1.0 / n).alias("weight"))
     return top_positions(fip_candidates(eligible, by, mom_bin, id_bin, **kw), n, by)
