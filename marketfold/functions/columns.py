@@ -80,7 +80,7 @@ def round_cents(x) -> Column:
     amounts such as 2.675 (stored as 2.67499...). ``format_number`` formats the exact binary value
     with half-even rounding, so it matches rounding the double itself.
     """
-    return F.format_number(_col(x), "0.00").cast("double")
+    return F.call_function("format_number", _col(x), F.lit("0.00")).cast("double")
 
 
 def decimal_text(txt) -> Column:
