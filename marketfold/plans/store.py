@@ -59,12 +59,13 @@ class BarStore:
 
     def ensure_tables(self) -> None:
         """Create the empty stored tables when absent (bars partitioned by month)."""
-        if not self.files.exists(self.path("assets/_SUCCESS")):
+        if not self.files.is_dir(self.path("assets")):
             self.spark.createDataFrame([], STORED_ASSETS).write.mode("overwrite").parquet(
                 self.path("assets"))
-        if not self.files.exists(self.path("bars/_SUCCESS")):
+        if not self.files.is_dir(self.path("bars")):
             self.spark.createDataFrame([], STORED_BARS).write.mode("overwrite") \
-                .partitionBy("month").parquet(self.path("bars"))
+                .option("partitionOverwriteMode", "static").partitionBy("month") \
+                .parquet(self.path("bars"))
 
     def stored_assets(self) -> DataFrame:
         return self.spark.read.schema(STORED_ASSETS).parquet(self.path("assets"))

@@ -38,7 +38,10 @@ def sanitize(text: str) -> str:
 
 
 def configure(spark: SparkSession) -> None:
-    """Settings the jobs assume: adaptive execution, dynamic partition overwrite."""
+    """Settings the jobs assume: adaptive execution with skew handling.
+
+    Writes that replace only some partitions ask for dynamic partition overwrite themselves, so the
+    session's own default is left alone.
+    """
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")

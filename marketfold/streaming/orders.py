@@ -43,7 +43,7 @@ class OrderStateStore:
             self.files.delete(staging)
             return
         parts = batch
-        if self.files.exists(self.path("state/_SUCCESS")):
+        if self.files.is_dir(self.path("state")):
             prior = spark.read.parquet(self.path("state")).where(F.col("bucket").isin(touched))
             parts = batch.unionByName(prior.select(*batch.columns))
         merged = parts.groupBy("order_id", "bucket").agg(

@@ -32,7 +32,7 @@ class TradeBarStore:
     def apply(self, trades: DataFrame, batch_id: int) -> None:
         spark = self.spark
         new = trades.dropDuplicates(["trade_id"]).withColumn("day", ny_trade_day("ts"))
-        if self.files.exists(self.path("ids/_SUCCESS")):
+        if self.files.is_dir(self.path("ids")):
             seen = spark.read.parquet(self.path("ids")).where(F.col("batch") != batch_id)
             new = new.join(seen.select("day", "trade_id"), ["day", "trade_id"], "left_anti")
         staging = self.path(f"staging/batch-{batch_id}")
