@@ -124,7 +124,7 @@ def _run_staged(spark, landing, job, run_id, purpose, universe=True):
         return store
     store.apply(a.where(run_seq() < seq), b.where(run_seq() < seq), universe=universe, load_id="before")
     this = (F.col("job") == job) & (F.col("run_id") == run_id)
-    store.apply(a.where(this), b.where(this), universe=universe, load_id="run")
+    store.apply(a.where(this), b.where(this), universe=universe, load_id=f"{job}__{run_id}")
     return store
 
 
@@ -241,7 +241,8 @@ def upsert_assets(spark, landing, job=DAILY_JOB, run_id=daily_run_id(DEFAULT_DAY
         store.apply(a, None)
         return store.assets()
     store.apply(a.where(run_seq() < seq), None, load_id="before")
-    store.apply(a.where((F.col("job") == job) & (F.col("run_id") == run_id)), None, load_id="run")
+    store.apply(a.where((F.col("job") == job) & (F.col("run_id") == run_id)), None,
+                load_id=f"{job}__{run_id}")
     return store.assets()
 
 

@@ -112,7 +112,9 @@ class BarStore:
             return df.join(done.where(F.col("kind") == kind).select("job", "run_id"),
                            ["job", "run_id"], "left_anti")
 
-        # 1. Stage each batch under a run-scoped folder (one partition folder per run).
+        # 1. Stage the batches under this load's folder. A load of one run (a scheduled daily run)
+        #    is named after that run; a load of many runs (a micro-batch, a backfill) keeps the run
+        #    keys as columns, so its staging holds one folder, not one per run.
         staged_assets = staged_bars = runs = None
         if asset_feed is not None:
             rows = not_done(B.asset_batch_rows(asset_feed), "assets")
@@ -173,7 +175,7 @@ class BarStore:
         if months:
             prior = self.stored_bars().where(F.col("month").isin(months))
             merged = fold.fold_bars(kept, prior).withColumn("month", month_key("date"))
-            merged.select(*STORED_BARS.fieldNames()).write.mode("overwrite") \
+            merged.select(*STORED_BARS.fieldNames()).repartition("month").write.mode("overwrite") \
                 .partitionBy("month").parquet(f"{staging}/bars_merged")
             spark.read.schema(STORED_BARS).parquet(f"{staging}/bars_merged").write \
                 .mode("overwrite").option("partitionOverwriteMode", "dynamic") \
@@ -186,12 +188,10 @@ class BarStore:
         return {"load": load, "months": months}
 
     def _stage(self, df: DataFrame, path: str) -> DataFrame:
-        """Write batch rows below ``path``, one folder per run, and read them back."""
+        """Write batch rows to ``path`` (replacing an earlier staging there) and read them back."""
         schema = df.schema
-        df.withColumn("run", F.concat_ws("__", "job", "run_id")).write.mode("overwrite") \
-            .partitionBy("run").parquet(path)
-        full = T.StructType(list(schema.fields) + [T.StructField("run", S)])
-        return self.spark.read.schema(full).parquet(path).drop("run")
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(schema).parquet(path)
 
 
 def staged_assets_schema() -> T.StructType:
