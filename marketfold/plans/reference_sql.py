@@ -75,9 +75,13 @@ SELECT id, {", ".join(_ASSET_PAYLOAD)}, attributes_text AS attributes,
 FROM text_rows QUALIFY row_number() OVER (PARTITION BY id ORDER BY ord DESC) = 1
 """
 
-_MODEL = f"""
-prices AS (SELECT symbol, date, close FROM stored
-           WHERE date BETWEEN DATE '2023-11-30' AND DATE '2024-12-31'),
+_DEFAULT_SLICE = "date BETWEEN DATE '2023-11-30' AND DATE '2024-12-31'"
+
+
+def _model(price_filter: str = _DEFAULT_SLICE) -> str:
+    """CTEs from ``stored`` to ``candidates``: the model over the stored bars that pass the filter."""
+    return f"""
+prices AS (SELECT symbol, date, close FROM stored WHERE {price_filter}),
 filled AS (SELECT *, last_value(close IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY date
                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS f FROM prices),
 lagged AS (SELECT *, lag(f) OVER (PARTITION BY symbol ORDER BY date) AS pf FROM filled),
@@ -119,7 +123,8 @@ candidates AS (SELECT symbol, month, date, pret, id, mom_score, prclag,
                  row_number() OVER (ORDER BY mom_score DESC, symbol, date)::INT AS position
                FROM binned WHERE mombin = 1 AND idbin = 4)"""
 
-_WITH_MODEL = f"WITH {_ingest_ctes()}, {_MODEL}"
+
+_WITH_MODEL = f"WITH {_ingest_ctes()}, {_model()}"
 
 LOOKBACK_PRICES_SQL = f"{_WITH_MODEL} SELECT symbol, date, close FROM prices"
 DAILY_RETURNS_SQL = f"{_WITH_MODEL} SELECT symbol, date, close, ret FROM daily"
@@ -194,3 +199,189 @@ WHERE status = 'active' AND tradable AND fractionable AND shortable
 """
 
 CURRENT_SYMBOLS_SQL = f"SELECT DISTINCT symbol FROM ({TRADABLE_ASSETS_SQL})"
+
+FEATURE_PANEL_SQL = f"WITH {_ingest_ctes()}, {_model('TRUE')} SELECT * FROM scored"
+
+BIN_EDGES_SQL = f"""{_WITH_MODEL}
+SELECT date, count(*)::BIGINT AS n, quantile_cont(pret, [0, 0.5, 1]) AS pret_edges,
+       quantile_cont(id, [0, 0.2, 0.4, 0.6, 0.8, 1]) AS id_edges,
+       NOT (pret_edges[1] < pret_edges[2] AND pret_edges[2] < pret_edges[3]) AS pret_degenerate,
+       NOT (id_edges[1] < id_edges[2] AND id_edges[2] < id_edges[3] AND id_edges[3] < id_edges[4]
+            AND id_edges[4] < id_edges[5] AND id_edges[5] < id_edges[6]) AS id_degenerate
+FROM eligible GROUP BY date
+"""
+
+UNIVERSE_BARS_SQL = f"WITH {_ingest_ctes()} SELECT job, run_id, symbol, date, {_M} FROM kept"
+
+_DIFFERS = " OR ".join(f"{m} IS DISTINCT FROM p_{m}" for m in _MEASURES)
+_LAGS = ", ".join(f"lag({m}) OVER w AS p_{m}" for m in _MEASURES)
+_HISTORY = f"""
+hist AS (SELECT *, lag(ord) OVER w AS p_ord, lag(run_id) OVER w AS p_run, {_LAGS}
+         FROM kept WINDOW w AS (PARTITION BY symbol, date ORDER BY ord)),
+hist2 AS (SELECT *, p_ord IS NOT NULL AND ({_DIFFERS}) AS restated FROM hist)"""
+
+RUN_LINEAGE_SUMMARY_SQL = f"""
+WITH {_ingest_ctes()}, {_HISTORY},
+per_run AS (SELECT job, run_id, count(*) AS in_universe,
+                   count(*) FILTER (WHERE p_ord IS NULL) AS inserted,
+                   count(*) FILTER (WHERE p_ord IS NOT NULL) AS updated,
+                   count(*) FILTER (WHERE restated) AS restated
+            FROM hist2 GROUP BY ALL),
+n_bars AS (SELECT job, run_id, count(*) AS bars FROM dbars GROUP BY ALL),
+runs AS (SELECT DISTINCT job, run_id, fetched_at FROM bar_feed)
+SELECT r.job, r.run_id, r.fetched_at,
+       CASE WHEN x.job IS NULL THEN 'applied' ELSE 'rejected' END AS status,
+       coalesce(n.bars, 0)::BIGINT AS bars,
+       (CASE WHEN x.job IS NULL THEN coalesce(p.in_universe, 0) ELSE 0 END)::BIGINT AS in_universe,
+       (CASE WHEN x.job IS NULL THEN coalesce(p.inserted, 0) ELSE 0 END)::BIGINT AS inserted,
+       (CASE WHEN x.job IS NULL THEN coalesce(p.updated, 0) ELSE 0 END)::BIGINT AS updated,
+       (CASE WHEN x.job IS NULL THEN coalesce(p.restated, 0) ELSE 0 END)::BIGINT AS restated
+FROM runs r LEFT JOIN b_bad x USING (job, run_id) LEFT JOIN n_bars n USING (job, run_id)
+LEFT JOIN per_run p USING (job, run_id)
+"""
+
+RESTATEMENT_AUDIT_SQL = f"""
+WITH {_ingest_ctes()}, {_HISTORY}
+SELECT symbol, date, job, run_id, p_run AS prev_update_id, p_close AS old_close, close AS new_close
+FROM hist2 WHERE restated
+"""
+
+_FLAT_ALL = f"""
+flat_all AS (SELECT job, run_id, fetched_at, symbol, b.t AS t,
+                    CASE WHEN regexp_matches(substr(b.t, 1, 10), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
+                         THEN try_strptime(substr(b.t, 1, 10), '%Y-%m-%d')::DATE END AS date, {_NAN_NULL}
+             FROM (SELECT DISTINCT * FROM bar_feed) f, unnest(f.bars) AS u(b))"""
+
+FLATTEN_BARS_SQL = f"WITH {_FLAT_ALL} SELECT * FROM flat_all"
+
+VALIDATE_BARS_SQL = f"""
+WITH {_FLAT_ALL},
+d AS (SELECT DISTINCT * FROM flat_all),
+k AS (SELECT *, count(*) OVER (PARTITION BY job, run_id, symbol, date) AS n FROM d),
+r AS (
+  SELECT job, run_id, symbol, date, close, 'null_symbol' AS rule FROM k WHERE symbol IS NULL
+  UNION ALL SELECT job, run_id, symbol, date, close, 'duplicate_key' FROM k
+            WHERE n > 1 AND symbol IS NOT NULL
+  UNION ALL SELECT job, run_id, symbol, date, close, 'bad_date' FROM k WHERE date IS NULL
+  UNION ALL SELECT job, run_id, symbol, date, close, 'null_close' FROM k WHERE close IS NULL
+  UNION ALL SELECT job, run_id, symbol, date, close, 'nonpositive_price' FROM k
+            WHERE open <= 0 OR high <= 0 OR low <= 0 OR close <= 0
+  UNION ALL SELECT job, run_id, symbol, date, close, 'high_below_low' FROM k WHERE high < low
+  UNION ALL SELECT job, run_id, symbol, date, close, 'outside_range' FROM k
+            WHERE open < low OR open > high OR close < low OR close > high
+  UNION ALL SELECT job, run_id, symbol, date, close, 'negative_volume' FROM k WHERE volume < 0)
+SELECT * FROM r
+"""
+
+_ALL_PAYLOAD = _ASSET_PAYLOAD + ["attributes"]
+_A_LAGS = ", ".join(f"lag({c}) OVER w AS p_{c}" for c in _ALL_PAYLOAD)
+_A_CHANGED = ", ".join(f"CASE WHEN {c} IS DISTINCT FROM p_{c} THEN '{c}' END" for c in sorted(_ALL_PAYLOAD))
+
+ASSET_CHANGE_LOG_SQL = f"""
+WITH {_ingest_ctes()},
+t AS (SELECT ord, job, run_id, fetched_at, id, {", ".join(_ASSET_PAYLOAD)},
+             '[' || array_to_string(list_transform(attributes, lambda x: '''' || x || ''''), ', ')
+             || ']' AS attributes FROM a_ok),
+l AS (SELECT *, lag(ord) OVER w AS p_ord, {_A_LAGS} FROM t WINDOW w AS (PARTITION BY id ORDER BY ord)),
+c AS (SELECT id, job, run_id, fetched_at, p_ord,
+             list_filter([{_A_CHANGED}], lambda x: x IS NOT NULL) AS changed_columns FROM l)
+SELECT id, job, run_id, fetched_at, changed_columns FROM c
+WHERE p_ord IS NOT NULL AND len(changed_columns) > 0
+"""
+
+STALE_ASSETS_SQL = f"""
+WITH {_ingest_ctes()},
+latest AS (SELECT id, symbol, status, run_id AS update_id, fetched_at AS last_seen, ord FROM a_ok
+           QUALIFY row_number() OVER (PARTITION BY id ORDER BY ord DESC) = 1)
+SELECT id, symbol, status, update_id, last_seen FROM latest WHERE ord < (SELECT max(ord) FROM a_ok)
+"""
+
+SYMBOL_ID_CONFLICTS_SQL = f"""
+SELECT symbol, list_sort(list(id)) AS ids,
+       count(*) FILTER (WHERE status = 'active')::BIGINT AS active_ids,
+       count(*) FILTER (WHERE status = 'active' AND coalesce(tradable, FALSE)
+                        AND coalesce(fractionable, FALSE) AND coalesce(shortable, FALSE))::BIGINT
+         AS eligible_ids
+FROM ({REFRESH_ASSETS_SQL}) GROUP BY symbol HAVING count(*) > 1
+"""
+
+_HD_FIELDS = ", ".join(f"CASE WHEN h.{m} IS DISTINCT FROM d.{m} THEN '{m}' END" for m in sorted(_MEASURES))
+
+HISTORY_DAILY_DIFF_SQL = f"""
+WITH {_ingest_ctes()},
+latest AS (SELECT * FROM b_ok WHERE job IN ('bars_history', 'bars_daily')
+           QUALIFY row_number() OVER (PARTITION BY job, symbol, date ORDER BY ord DESC) = 1),
+both_jobs AS (
+  SELECT h.symbol, h.date, h.close AS history_close, d.close AS daily_close,
+         h.volume AS history_volume, d.volume AS daily_volume,
+         list_filter([{_HD_FIELDS}], lambda x: x IS NOT NULL) AS fields
+  FROM latest h JOIN latest d ON h.symbol = d.symbol AND h.date = d.date
+  WHERE h.job = 'bars_history' AND d.job = 'bars_daily')
+SELECT * FROM both_jobs WHERE len(fields) > 0
+"""
+
+BAR_GAP_REPORT_SQL = f"""
+WITH {_ingest_ctes()},
+days AS (SELECT DISTINCT date FROM stored),
+per AS (SELECT symbol, min(date) AS first_date, max(date) AS last_date, count(*) AS bars,
+               count(*) FILTER (WHERE close IS NULL) AS null_closes FROM stored GROUP BY symbol)
+SELECT symbol, first_date, last_date, bars::BIGINT AS bars,
+       ((SELECT count(*) FROM days WHERE date BETWEEN first_date AND last_date) - bars)::BIGINT
+         AS missing,
+       null_closes::BIGINT AS null_closes
+FROM per
+"""
+
+ASSET_SNAPSHOT_SQL = """
+WITH latest AS (SELECT job, run_id FROM asset_feed ORDER BY fetched_at DESC, job DESC, run_id DESC
+                LIMIT 1)
+SELECT DISTINCT id, asset_class, exchange, symbol, name, status, tradable, marginable, shortable,
+       easy_to_borrow, fractionable, min_order_size, min_trade_increment, price_increment,
+       maintenance_margin_requirement, attributes
+FROM asset_feed SEMI JOIN latest USING (job, run_id) WHERE asset_class = 'us_equity'
+"""
+
+BARS_EXTRACT_SQL = f"""
+WITH {_FLAT_ALL}, universe AS ({CURRENT_SYMBOLS_SQL})
+SELECT DISTINCT job, run_id, symbol, date, {_M} FROM flat_all
+WHERE date >= DATE '2024-12-01' AND date < DATE '2025-01-01'
+  AND symbol IN (SELECT symbol FROM universe)
+"""
+
+UNIVERSE_HISTORY_SQL = f"""
+WITH {_ingest_ctes()},
+a_runs AS (SELECT DISTINCT ord, job, run_id, fetched_at FROM a_ok),
+at_run AS (SELECT r.ord, v.id, arg_max(v.symbol, v.ord) AS symbol,
+                  arg_max(v.status = 'active' AND coalesce(v.tradable, FALSE)
+                          AND coalesce(v.fractionable, FALSE) AND coalesce(v.shortable, FALSE), v.ord)
+                    AS elig
+           FROM a_runs r JOIN a_ok v ON v.ord <= r.ord GROUP BY r.ord, v.id),
+uni AS (SELECT DISTINCT ord, symbol FROM at_run WHERE elig),
+prev AS (SELECT ord, job, run_id, fetched_at, lag(ord) OVER (ORDER BY ord) AS p_ord FROM a_runs)
+SELECT p.job, p.run_id, p.fetched_at,
+       (SELECT count(*) FROM uni u WHERE u.ord = p.ord)::BIGINT AS size,
+       (SELECT count(*) FROM uni u WHERE u.ord = p.ord AND NOT EXISTS
+          (SELECT 1 FROM uni v WHERE v.ord = p.p_ord AND v.symbol = u.symbol))::BIGINT AS added,
+       (SELECT count(*) FROM uni v WHERE v.ord = p.p_ord AND NOT EXISTS
+          (SELECT 1 FROM uni u WHERE u.ord = p.ord AND u.symbol = v.symbol))::BIGINT AS removed
+FROM prev p
+"""
+
+ADJUSTED_BARS_SQL = f"""
+WITH {_ingest_ctes()},
+act AS (SELECT DISTINCT symbol, ex_date, kind, value FROM corporate_actions WHERE value IS NOT NULL),
+ref_close AS (SELECT a.*, (SELECT s.close FROM stored s WHERE s.symbol = a.symbol AND s.date < a.ex_date
+                           ORDER BY s.date DESC LIMIT 1) AS p FROM act a),
+fac AS (SELECT symbol, ex_date,
+               CASE WHEN kind IN ('forward_split', 'reverse_split') THEN 1 / value
+                    WHEN kind = 'cash_dividend' AND p IS NOT NULL AND 1 - value / p > 0
+                    THEN 1 - value / p ELSE 1.0 END AS pf,
+               CASE WHEN kind IN ('forward_split', 'reverse_split') THEN value ELSE 1.0 END AS vf
+        FROM ref_close),
+f AS (SELECT b.symbol, b.date, coalesce(product(x.pf), 1.0) AS pf, coalesce(product(x.vf), 1.0) AS vf
+      FROM stored b LEFT JOIN fac x ON x.symbol = b.symbol AND x.ex_date > b.date
+      GROUP BY b.symbol, b.date)
+SELECT s.symbol, s.date, s.open * f.pf AS open, s.high * f.pf AS high, s.low * f.pf AS low,
+       s.close * f.pf AS close, s.volume * f.vf AS volume, s.trade_count, s.vwap * f.pf AS vwap
+FROM stored s JOIN f USING (symbol, date)
+"""

@@ -34,6 +34,21 @@ CASES = {
     "key_check": (q.key_check, ref.KEY_CHECK_SQL),
     "bar_date": (q.bar_date_query, ref.BAR_DATE_SQL),
     "attributes": (q.attributes_text, ref.ATTRIBUTES_TEXT_SQL),
+    "feature_panel": (q.feature_panel, ref.FEATURE_PANEL_SQL),
+    "bin_edges": (q.bin_edges, ref.BIN_EDGES_SQL),
+    "universe_bars": (q.universe_bars, ref.UNIVERSE_BARS_SQL),
+    "lineage": (q.run_lineage_summary, ref.RUN_LINEAGE_SUMMARY_SQL),
+    "restatements": (q.restatement_audit, ref.RESTATEMENT_AUDIT_SQL),
+    "flatten": (q.flatten_bars, ref.FLATTEN_BARS_SQL),
+    "validate": (q.validate_bars, ref.VALIDATE_BARS_SQL),
+    "change_log": (q.asset_change_log, ref.ASSET_CHANGE_LOG_SQL),
+    "stale": (q.stale_assets, ref.STALE_ASSETS_SQL),
+    "conflicts": (q.symbol_id_conflicts, ref.SYMBOL_ID_CONFLICTS_SQL),
+    "history_daily": (q.history_daily_diff, ref.HISTORY_DAILY_DIFF_SQL),
+    "gaps": (q.bar_gap_report, ref.BAR_GAP_REPORT_SQL),
+    "snapshot": (q.asset_snapshot, ref.ASSET_SNAPSHOT_SQL),
+    "extract": (q.bars_extract, ref.BARS_EXTRACT_SQL),
+    "universe_history": (q.universe_history, ref.UNIVERSE_HISTORY_SQL),
 }
 
 
@@ -52,7 +67,8 @@ def _norm(v):
 @pytest.fixture(scope="module")
 def duck(small):
     con = duckdb.connect()
-    for t in ["asset_feed", "bar_feed", "trades", "accounts", "positions", "broker_orders"]:
+    for t in ["asset_feed", "bar_feed", "trades", "accounts", "positions", "broker_orders",
+              "corporate_actions"]:
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{small}/{t}.parquet'")
     return con
 
@@ -66,3 +82,20 @@ def test_query_matches_reference_sql(spark, small, duck, case):
     got = sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
     exp = sorted((tuple(_norm(x) for x in r) for r in res.fetchall()), key=repr)
     assert got == exp
+
+
+def test_adjusted_bars_match_reference_sql_within_rounding(spark, small, duck):
+    """Factor products may multiply in another order, so prices agree to 1e-9 relative."""
+    got = {(r.symbol, r.date): r for r in q.adjusted_bars(spark, small).collect()}
+    res = duck.sql(ref.ADJUSTED_BARS_SQL)
+    cols = res.columns
+    rows = res.fetchall()
+    assert len(rows) == len(got)
+    for row in rows:
+        exp = dict(zip(cols, row))
+        g = got[(exp["symbol"], exp["date"])]
+        for c in ["open", "high", "low", "close", "volume", "trade_count", "vwap"]:
+            if exp[c] is None or g[c] is None:
+                assert exp[c] is None and g[c] is None
+            else:
+                assert math.isclose(exp[c], g[c], rel_tol=1e-9), (exp["symbol"], exp["date"], c)
