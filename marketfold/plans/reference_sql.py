@@ -17,8 +17,13 @@ _NAN_NULL = ", ".join(f"CASE WHEN isnan(b.{_SRC[m]}) THEN NULL ELSE b.{_SRC[m]}
 _M = ", ".join(_MEASURES)
 
 
-def _ingest_ctes(job_filter: str = "TRUE", universe: bool = True) -> str:
-    """CTEs ending in ``stored``: the bar table after every applied batch, in run order."""
+def _ingest_ctes(job_filter: str = "TRUE", universe: bool = True, upto: str | None = None) -> str:
+    """CTEs ending in ``stored``: the bar table after every applied batch, in run order.
+
+    ``upto`` names a run as (job, run_id) SQL literals; only runs ordered no later are applied.
+    """
+    limit = "TRUE" if upto is None else \
+        f"r.ord <= (SELECT min(ord) FROM all_runs WHERE (job, run_id) = ({upto}))"
     keep = "SELECT k.* FROM b_ok k SEMI JOIN universe u ON k.ord = u.ord AND k.symbol = u.symbol" \
         if universe else "SELECT * FROM b_ok"
     return f"""
@@ -30,7 +35,7 @@ af AS (SELECT DISTINCT * FROM asset_feed WHERE asset_class = 'us_equity' AND {jo
 a_bad AS (SELECT DISTINCT job, run_id FROM (SELECT job, run_id, id, count(*) AS n FROM af GROUP BY ALL)
           WHERE id IS NULL OR n > 1),
 a_ok AS (SELECT r.ord, af.* FROM af ANTI JOIN a_bad USING (job, run_id)
-         JOIN all_runs r USING (job, run_id)),
+         JOIN all_runs r USING (job, run_id) WHERE {limit}),
 flat AS (SELECT job, run_id, symbol, b.t AS t,
                 CASE WHEN regexp_matches(substr(b.t, 1, 10), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
                      THEN try_strptime(substr(b.t, 1, 10), '%Y-%m-%d')::DATE END AS date, {_NAN_NULL}
@@ -39,7 +44,7 @@ dbars AS (SELECT DISTINCT * FROM flat),
 b_bad AS (SELECT DISTINCT job, run_id FROM (SELECT job, run_id, symbol, date, count(*) AS n
           FROM dbars GROUP BY ALL) WHERE symbol IS NULL OR n > 1),
 b_ok AS (SELECT r.ord, d.* FROM dbars d ANTI JOIN b_bad USING (job, run_id)
-         JOIN all_runs r USING (job, run_id)),
+         JOIN all_runs r USING (job, run_id) WHERE {limit}),
 bar_runs AS (SELECT DISTINCT ord FROM b_ok),
 asset_at_run AS (SELECT r.ord, v.id,
                 arg_max(v.symbol, v.ord) AS symbol,
@@ -78,49 +83,54 @@ FROM text_rows QUALIFY row_number() OVER (PARTITION BY id ORDER BY ord DESC) = 1
 _DEFAULT_SLICE = "date BETWEEN DATE '2023-11-30' AND DATE '2024-12-31'"
 
 
-def _model(price_filter: str = _DEFAULT_SLICE) -> str:
-    """CTEs from ``stored`` to ``candidates``: the model over the stored bars that pass the filter."""
+def _model(price_filter: str = _DEFAULT_SLICE, prices_from: str = "stored", by: str = "") -> str:
+    """CTEs from stored bars to ``candidates``: the model over bars that pass the filter.
+
+    ``by`` is an extra leading key (with a trailing comma) separating independent model runs.
+    """
+    over_all = f"PARTITION BY {by[:-2]} " if by else ""
     return f"""
-prices AS (SELECT symbol, date, close FROM stored WHERE {price_filter}),
-filled AS (SELECT *, last_value(close IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY date
+prices AS (SELECT {by}symbol, date, close FROM {prices_from} WHERE {price_filter}),
+filled AS (SELECT *, last_value(close IGNORE NULLS) OVER (PARTITION BY {by}symbol ORDER BY date
                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS f FROM prices),
-lagged AS (SELECT *, lag(f) OVER (PARTITION BY symbol ORDER BY date) AS pf FROM filled),
-daily AS (SELECT symbol, date, close, CASE WHEN pf <> 0 THEN f / pf - 1 END AS ret,
+lagged AS (SELECT *, lag(f) OVER (PARTITION BY {by}symbol ORDER BY date) AS pf FROM filled),
+daily AS (SELECT {by}symbol, date, close, CASE WHEN pf <> 0 THEN f / pf - 1 END AS ret,
                  CASE WHEN f > pf THEN 1 ELSE 0 END AS up, CASE WHEN f < pf THEN 1 ELSE 0 END AS down,
                  1 AS total FROM lagged),
-monthly AS (SELECT symbol, strftime(date, '%Y-%m') AS month, max(date) AS date,
+monthly AS (SELECT {by}symbol, strftime(date, '%Y-%m') AS month, max(date) AS date,
                    arg_max(close, date) FILTER (WHERE close IS NOT NULL) AS close,
                    sum(up)::BIGINT AS up, sum(down)::BIGINT AS down, sum(total)::BIGINT AS total
-            FROM daily GROUP BY 1, 2),
+            FROM daily GROUP BY {by}symbol, month),
 m1 AS (SELECT *, (down - up) / total::DOUBLE AS imbalance,
-              lag(close) OVER (PARTITION BY symbol ORDER BY month) AS prclag FROM monthly),
+              lag(close) OVER (PARTITION BY {by}symbol ORDER BY month) AS prclag FROM monthly),
 m2 AS (SELECT *, CASE WHEN prclag <> 0 THEN close / prclag - 1 END AS ret FROM m1),
 m3 AS (SELECT *, CASE WHEN 1 + ret > 0 THEN ln(1 + ret) END AS logret FROM m2),
 m4 AS (SELECT *,
          CASE WHEN count(logret) OVER w = 11 THEN sum(logret) OVER w END AS pret_raw,
          CASE WHEN count(imbalance) OVER w = 11 THEN avg(imbalance) OVER w END AS mean_imb
-       FROM m3 WINDOW w AS (PARTITION BY symbol ORDER BY month ROWS BETWEEN 12 PRECEDING AND 2 PRECEDING)),
+       FROM m3 WINDOW w AS (PARTITION BY {by}symbol ORDER BY month
+                            ROWS BETWEEN 12 PRECEDING AND 2 PRECEDING)),
 m5 AS (SELECT *, round(pret_raw, 12) + 0.0 AS pret FROM m4),
 features AS (SELECT *, round(sign(pret) * mean_imb, 12) + 0.0 AS id FROM m5),
-scored AS (SELECT symbol, month, date, close, imbalance, ret, logret, pret, id,
+scored AS (SELECT {by}symbol, month, date, close, imbalance, ret, logret, pret, id,
                   pret * abs(id) AS mom_score, prclag FROM features),
-eligible AS (SELECT symbol, month, date, pret, id, mom_score, prclag FROM scored
+eligible AS (SELECT {by}symbol, month, date, pret, id, mom_score, prclag FROM scored
              WHERE pret IS NOT NULL AND id IS NOT NULL AND prclag >= 5),
-ranked AS (SELECT *, count(*) OVER (PARTITION BY date) AS n,
-              rank() OVER (PARTITION BY date ORDER BY pret) - 1 AS rp,
-              rank() OVER (PARTITION BY date ORDER BY id) - 1 AS ri,
-              quantile_cont(pret, [0, 0.5, 1]) OVER (PARTITION BY date) AS ep,
-              quantile_cont(id, [0, 0.2, 0.4, 0.6, 0.8, 1]) OVER (PARTITION BY date) AS ei
+ranked AS (SELECT *, count(*) OVER (PARTITION BY {by}date) AS n,
+              rank() OVER (PARTITION BY {by}date ORDER BY pret) - 1 AS rp,
+              rank() OVER (PARTITION BY {by}date ORDER BY id) - 1 AS ri,
+              quantile_cont(pret, [0, 0.5, 1]) OVER (PARTITION BY {by}date) AS ep,
+              quantile_cont(id, [0, 0.2, 0.4, 0.6, 0.8, 1]) OVER (PARTITION BY {by}date) AS ei
            FROM eligible),
-binned AS (SELECT symbol, month, date, pret, id, mom_score, prclag,
+binned AS (SELECT {by}symbol, month, date, pret, id, mom_score, prclag,
              CASE WHEN n > 1 AND ep[1] < ep[2] AND ep[2] < ep[3]
                   THEN (greatest(rp * 2 - 1, 0) // (n - 1))::INT END AS mombin,
              CASE WHEN n > 1 AND ei[1] < ei[2] AND ei[2] < ei[3] AND ei[3] < ei[4] AND ei[4] < ei[5]
                        AND ei[5] < ei[6]
                   THEN (greatest(ri * 5 - 1, 0) // (n - 1))::INT END AS idbin
            FROM ranked),
-candidates AS (SELECT symbol, month, date, pret, id, mom_score, prclag,
-                 row_number() OVER (ORDER BY mom_score DESC, symbol, date)::INT AS position
+candidates AS (SELECT {by}symbol, month, date, pret, id, mom_score, prclag,
+                 row_number() OVER ({over_all}ORDER BY mom_score DESC, symbol, date)::INT AS position
                FROM binned WHERE mombin = 1 AND idbin = 4)"""
 
 
@@ -385,3 +395,108 @@ SELECT s.symbol, s.date, s.open * f.pf AS open, s.high * f.pf AS high, s.low * f
        s.close * f.pf AS close, s.volume * f.vf AS volume, s.trade_count, s.vwap * f.pf AS vwap
 FROM stored s JOIN f USING (symbol, date)
 """
+
+_MANUAL_FIRST = ("'manual', (SELECT run_id FROM bar_feed WHERE job = 'manual' "
+                 "ORDER BY fetched_at, run_id LIMIT 1)")
+_DAILY_RUN = "'bars_daily', 'scheduled__2024-12-30T00:00:00+00:00'"
+
+BARS_AS_OF_RUN_SQL = f"WITH {_ingest_ctes(upto=_MANUAL_FIRST)} SELECT {_BAR_COLS} FROM stored"
+DAILY_INGEST_SQL = f"WITH {_ingest_ctes(upto=_DAILY_RUN)} SELECT {_BAR_COLS} FROM stored"
+
+UPSERT_ASSETS_SQL = f"""
+WITH {_ingest_ctes(upto=_DAILY_RUN)},
+text_rows AS (SELECT *, '[' || array_to_string(list_transform(attributes, lambda x: '''' || x || ''''), ', ')
+                         || ']' AS attributes_text FROM a_ok)
+SELECT id, {", ".join(_ASSET_PAYLOAD)}, attributes_text AS attributes,
+       first_value(run_id) OVER (PARTITION BY id ORDER BY ord) AS insert_id, run_id AS update_id
+FROM text_rows QUALIFY row_number() OVER (PARTITION BY id ORDER BY ord DESC) = 1
+"""
+
+STAGED_LOAD_SQL = f"""
+WITH {_ingest_ctes(upto=_DAILY_RUN)}
+SELECT symbol, date, {_M}, run_id AS insert_id, run_id AS update_id FROM kept
+WHERE job = 'bars_daily' AND run_id = 'scheduled__2024-12-30T00:00:00+00:00'
+"""
+
+CSV_LOAD_SQL = f"""
+WITH {_FLAT_ALL}
+SELECT DISTINCT symbol, date, {_M}, run_id AS insert_id, run_id AS update_id FROM flat_all
+WHERE job = 'bars_daily' AND run_id = 'scheduled__2024-12-30T00:00:00+00:00'
+"""
+
+CSV_EXPORT_SQL = """
+WITH latest AS (SELECT job, run_id FROM asset_feed ORDER BY fetched_at DESC, job DESC, run_id DESC
+                LIMIT 1)
+SELECT DISTINCT id, asset_class, exchange, symbol, name, status, tradable, marginable, shortable,
+       easy_to_borrow, fractionable, min_order_size, min_trade_increment, price_increment,
+       maintenance_margin_requirement,
+       '[' || array_to_string(list_transform(attributes, lambda x: '''' || x || ''''), ', ') || ']'
+         AS attributes,
+       run_id AS insert_id, run_id AS update_id
+FROM asset_feed SEMI JOIN latest USING (job, run_id) WHERE asset_class = 'us_equity'
+"""
+
+ORDER_STATUS_SQL = """
+SELECT order_id, account_id, symbol, side, type, lower(trim(status)) AS status, updated_at,
+       (count(*) OVER (PARTITION BY order_id))::BIGINT AS updates,
+       lower(trim(status)) IN ('new', 'pending_new', 'accepted', 'held', 'partially_filled') AS is_open
+FROM (SELECT DISTINCT * FROM broker_orders)
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC) = 1
+"""
+
+_ENDS = """
+ends AS (SELECT e::DATE AS e FROM generate_series(DATE '2022-02-01', DATE '2025-01-01',
+                                                  INTERVAL 1 MONTH) AS g(e)),
+sliced AS (SELECT x.e, s.symbol, s.date, s.close FROM stored s JOIN ends x
+           ON s.date BETWEEN ((x.e - INTERVAL 1 DAY) - INTERVAL 13 MONTH)::DATE
+                         AND (x.e - INTERVAL 1 DAY)::DATE)"""
+
+_BACKTEST = f"WITH {_ingest_ctes()}, {_ENDS}, {_model('TRUE', 'sliced', 'e, ')}"
+
+FIP_BACKTEST_SQL = f"""{_BACKTEST}
+SELECT e AS interval_end, position AS rank, symbol, 1.0 / 25 AS weight FROM candidates
+WHERE position <= 25
+"""
+
+BACKTEST_RETURNS_SQL = f"""{_BACKTEST},
+ports AS (SELECT e, symbol, 1.0 / 25 AS weight FROM candidates WHERE position <= 25),
+priced AS (
+  SELECT p.e, p.weight,
+         (SELECT s.close FROM stored s WHERE s.symbol = p.symbol AND s.date < p.e
+            AND s.close IS NOT NULL ORDER BY s.date DESC LIMIT 1) AS entry,
+         (SELECT s.close FROM stored s WHERE s.symbol = p.symbol AND s.close IS NOT NULL
+            AND s.date >= p.e AND s.date < p.e + INTERVAL 1 MONTH ORDER BY s.date DESC LIMIT 1) AS exit
+  FROM ports p),
+per_end AS (SELECT e, count(*) AS positions,
+                   count(*) FILTER (WHERE entry IS NOT NULL AND exit IS NOT NULL AND entry > 0) AS priced,
+                   sum(weight * CASE WHEN entry IS NOT NULL AND exit IS NOT NULL AND entry > 0
+                                     THEN exit / entry - 1 ELSE 0 END) AS ret
+            FROM priced GROUP BY e)
+SELECT x.e AS interval_end, coalesce(positions, 0)::BIGINT AS positions,
+       coalesce(priced, 0)::BIGINT AS priced, coalesce(ret, 0.0) AS ret
+FROM ends x LEFT JOIN per_end USING (e)
+WHERE EXISTS (SELECT 1 FROM stored s WHERE strftime(s.date, '%Y-%m') = strftime(x.e, '%Y-%m'))
+"""
+
+PORTFOLIO_TURNOVER_SQL = f"""{_BACKTEST},
+ports AS (SELECT e, symbol FROM candidates WHERE position <= 25),
+flat_pairs AS (
+  SELECT e, symbol, bool_or(c) AS cur, bool_or(p) AS prev FROM (
+    SELECT c.e, c.symbol, TRUE AS c, FALSE AS p FROM ports c
+    UNION ALL SELECT (p.e + INTERVAL 1 MONTH)::DATE, p.symbol, FALSE, TRUE FROM ports p)
+  GROUP BY e, symbol)
+SELECT e AS interval_end, count(*) FILTER (WHERE cur)::BIGINT AS held,
+       count(*) FILTER (WHERE cur AND NOT prev)::BIGINT AS added,
+       count(*) FILTER (WHERE prev AND NOT cur)::BIGINT AS removed,
+       count(*) FILTER (WHERE cur AND prev)::BIGINT AS kept
+FROM flat_pairs WHERE e BETWEEN DATE '2022-02-01' AND DATE '2025-01-01' GROUP BY e
+"""
+
+BUY_ORDERS_SQL = f"""{_WITH_MODEL},
+ports AS (SELECT symbol, 1.0 / 25 AS weight FROM candidates WHERE position <= 25),
+cash AS ({ACCOUNT_CASH_SQL}),
+orders AS (SELECT c.account_id, p.symbol, printf('%.2f', c.cash * p.weight)::DOUBLE AS notional
+           FROM cash c, ports p WHERE c.cash IS NOT NULL)
+SELECT account_id, symbol, notional, 'buy' AS side, 'market' AS type, 'day' AS time_in_force
+FROM orders WHERE notional > 0
+"""
