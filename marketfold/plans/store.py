@@ -4,9 +4,7 @@ Layout below a store root (a folder in the cluster's shared storage)::
 
     assets/          asset master, one row per id, with lineage
     bars/            daily bars, one row per (symbol, date), partitioned by month
-    rejected/        batches that failed their key check (kind, job, run_id, fetched_at, reason)
-    ledger/          every run applied or rejected, with the load that did it
-    quarantine/      landed bars breaking value rules (validate_bars)
+    ledger/          every run applied or rejected (with the reason), and the load that did it
     staging/<load>/  run-scoped staging of one load; removed after a successful merge
 
 A load (``BarStore.apply``) takes any number of runs: it stages each batch under a run-scoped
@@ -86,8 +84,12 @@ class BarStore:
         return None
 
     def rejected(self) -> DataFrame | None:
-        df = self._read_optional("rejected")
-        return None if df is None else df.distinct()
+        """Batches rejected by their key check: kind, job, run_id, fetched_at, reason."""
+        df = self._read_optional("ledger")
+        if df is None:
+            return None
+        return df.where(F.col("status") == "rejected").select(
+            "kind", "job", "run_id", "fetched_at", "reason").distinct()
 
     def ledger(self) -> DataFrame | None:
         return self._read_optional("ledger")
@@ -98,7 +100,10 @@ class BarStore:
         """Stage, check and fold the runs of ``asset_feed`` and ``bar_feed`` into the stored tables.
 
         Runs already in the ledger are skipped unless ``skip_applied`` is False (a replay, which
-        folds them again and changes nothing). Returns the load id and the months rewritten.
+        folds them again and changes nothing). Every step writes to this load's staging folder and
+        is reused when a retry of the same load finds it finished, so a retry after a failure in
+        the middle of publishing republishes finished output instead of re-reading a half-written
+        table. Returns the load id and the months rewritten.
         """
         spark = self.spark
         self.ensure_tables()
@@ -109,22 +114,23 @@ class BarStore:
         def not_done(df: DataFrame, kind: str) -> DataFrame:
             if done is None:
                 return df
-            return df.join(done.where(F.col("kind") == kind).select("job", "run_id"),
-                           ["job", "run_id"], "left_anti")
+            ran = done.where(F.col("kind") == kind).select("job", "run_id").distinct()
+            # One row per landed run: bounded by the schedule, not by the data volume.
+            return df.join(F.broadcast(ran), ["job", "run_id"], "left_anti")
 
         # 1. Stage the batches under this load's folder. A load of one run (a scheduled daily run)
         #    is named after that run; a load of many runs (a micro-batch, a backfill) keeps the run
         #    keys as columns, so its staging holds one folder, not one per run.
         staged_assets = staged_bars = runs = None
         if asset_feed is not None:
-            rows = not_done(B.asset_batch_rows(asset_feed), "assets")
-            staged_assets = self._stage(rows, f"{staging}/assets")
+            staged_assets = self._step(f"{staging}/assets",
+                                       not_done(B.asset_batch_rows(asset_feed), "assets"))
         if bar_feed is not None:
             distinct = B.distinct_batch_bars(not_done(B.flatten_bars(bar_feed), "bars"))
-            staged_bars = self._stage(distinct, f"{staging}/bars")
+            staged_bars = self._step(f"{staging}/bars", distinct)
             runs = not_done(bar_feed.select(*B.RUN_KEYS).distinct(), "bars")
 
-        # 2. Key checks: whole batches are applied or rejected; rejections are recorded.
+        # 2. Key checks: whole batches are applied or rejected.
         parts = []
         if staged_assets is not None:
             parts.append(B.asset_batch_status(staged_assets).select(
@@ -135,14 +141,12 @@ class BarStore:
         if not parts:
             return {"load": load, "months": []}
         status = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        status.withColumn("load", F.lit(load)).write.mode("overwrite").parquet(f"{staging}/status")
-        status = spark.read.parquet(f"{staging}/status")
-        status.where(F.col("status") == "rejected").drop("load") \
-            .write.mode("append").parquet(self.path("rejected"))
+        status = self._step(f"{staging}/status", status.withColumn("load", F.lit(load)))
 
         def applied(df: DataFrame, kind: str) -> DataFrame:
             ok = status.where((F.col("kind") == kind) & (F.col("status") == "applied"))
-            return df.join(ok.select("job", "run_id"), ["job", "run_id"], "left_semi")
+            # One row per run of this load.
+            return df.join(F.broadcast(ok.select("job", "run_id")), ["job", "run_id"], "left_semi")
 
         # 3. Universe as of each bar run, from the asset table as it stood before this load plus
         #    this load's asset batches. Staged before the asset table is republished.
@@ -157,8 +161,7 @@ class BarStore:
                 kept = fold.in_universe(applied_bars, fold.universe_events(versions, prior_assets))
             else:
                 kept = applied_bars
-            kept.write.mode("overwrite").parquet(f"{staging}/kept")
-            kept = spark.read.parquet(f"{staging}/kept")
+            kept = self._step(f"{staging}/kept", kept)
             # The touched months: bounded by the calendar, so the list is small.
             months = sorted(r[0] for r in kept.select(month_key("date")).distinct().collect())
 
@@ -166,31 +169,33 @@ class BarStore:
         if applied_assets is not None:
             merged = fold.fold_assets(
                 applied_assets.select("id", *ASSET_PAYLOAD_COLS, "run_id", "seq"), prior_assets)
-            merged.select(*STORED_ASSETS.fieldNames()).write.mode("overwrite") \
-                .parquet(f"{staging}/assets_merged")
-            spark.read.schema(STORED_ASSETS).parquet(f"{staging}/assets_merged") \
-                .write.mode("overwrite").parquet(self.path("assets"))
+            merged = self._step(f"{staging}/assets_merged",
+                                merged.select(*STORED_ASSETS.fieldNames()))
+            merged.write.mode("overwrite").parquet(self.path("assets"))
 
         # 5. Bars: fold kept bars onto the touched months only; publish those partitions.
         if months:
             prior = self.stored_bars().where(F.col("month").isin(months))
             merged = fold.fold_bars(kept, prior).withColumn("month", month_key("date"))
-            merged.select(*STORED_BARS.fieldNames()).repartition("month").write.mode("overwrite") \
-                .partitionBy("month").parquet(f"{staging}/bars_merged")
-            spark.read.schema(STORED_BARS).parquet(f"{staging}/bars_merged").write \
-                .mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            merged = self._step(f"{staging}/bars_merged",
+                                merged.select(*STORED_BARS.fieldNames()).repartition("month"),
+                                partition_by="month")
+            merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
                 .partitionBy("month").parquet(self.path("bars"))
 
-        # 6. Ledger, then drop this load's staging.
-        status.select("kind", *B.RUN_KEYS, "status", "load").write.mode("append") \
-            .parquet(self.path("ledger"))
+        # 6. Ledger (applied and rejected runs), then drop this load's staging.
+        status.write.mode("append").parquet(self.path("ledger"))
         self.files.delete(staging)
         return {"load": load, "months": months}
 
-    def _stage(self, df: DataFrame, path: str) -> DataFrame:
-        """Write batch rows to ``path`` (replacing an earlier staging there) and read them back."""
+    def _step(self, path: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Write ``df`` to ``path`` unless a finished earlier attempt is there; read it back."""
         schema = df.schema
-        df.write.mode("overwrite").parquet(path)
+        if not self.files.exists(f"{path}/_SUCCESS"):
+            writer = df.write.mode("overwrite")
+            if partition_by:
+                writer = writer.option("partitionOverwriteMode", "static").partitionBy(partition_by)
+            writer.parquet(path)
         return self.spark.read.schema(schema).parquet(path)
 
 

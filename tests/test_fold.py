@@ -129,3 +129,30 @@ def test_lineage_counts_are_consistent(spark, small):
     rejected = summary.where("status = 'rejected'").select("job", "run_id")
     keyed = q.key_check(spark, small).select("job", "run_id").distinct()
     assert sorted(rejected.collect()) == sorted(keyed.collect())
+
+
+def test_retry_after_failed_publish_resumes_from_staging(spark, small, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+    a, b = q._feeds(spark, small)
+    clean = BarStore(spark, new_work_dir(spark, "test-clean"))
+    clean.apply(a, b, load_id="load-1")
+    store = BarStore(spark, new_work_dir(spark, "test-crash"))
+    original = DataFrameWriter.parquet
+    target = store.path("bars")
+    calls = {"n": 0}
+
+    def failing(self, path, *args, **kwargs):
+        if path == target and calls["n"] == 0 and store.files.exists(
+                store.path("staging/load-1/bars_merged/_SUCCESS")):
+            calls["n"] += 1
+            raise RuntimeError("executor lost while publishing")
+        return original(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", failing)
+    with pytest.raises(RuntimeError):
+        store.apply(a, b, load_id="load-1")
+    assert store.files.exists(store.path("staging/load-1/assets_merged/_SUCCESS"))
+    store.apply(a, b, load_id="load-1")
+    assert not store.files.exists(store.path("staging/load-1"))
+    assert sorted(store.bars().collect()) == sorted(clean.bars().collect())
+    assert sorted(store.assets().collect()) == sorted(clean.assets().collect())
