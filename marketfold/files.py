@@ -32,3 +32,11 @@ class FileOps:
     def is_dir(self, path: str) -> bool:
         p, fs = self._fs(path)
         return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+    def fingerprint(self, path: str) -> str:
+        """Total size and latest modification time below ``path`` ('-' when absent)."""
+        p, fs = self._fs(path)
+        if not fs.exists(p):
+            return "-"
+        summary = fs.getContentSummary(p)
+        return f"{summary.getLength()}:{summary.getFileCount()}:{fs.getFileStatus(p).getModificationTime()}"

@@ -26,10 +26,16 @@ def add_months(day: dt.date, months: int) -> dt.date:
     return dt.date(year, month + 1, min(day.day, last))
 
 
-def lookback_bounds(interval_end, months: int = 13) -> tuple[dt.date, dt.date]:
-    """The model's inclusive date range for an interval end E: (end - 13 months, E - 1 day)."""
+def lookback_bounds(interval_end, months: int = 13, align_start: bool = False) -> tuple[dt.date, dt.date]:
+    """The model's inclusive date range for an interval end E: (end - 13 months, E - 1 day).
+
+    The start keeps the end's day of month (clamped), so the first month is a stub of a few days;
+    when that stub has no trading day no symbol reaches 14 monthly rows. ``align_start`` moves the
+    start to the first of its month instead.
+    """
     end = parse_date(interval_end) - dt.timedelta(days=1)
-    return add_months(end, -months), end
+    start = add_months(end, -months)
+    return (start.replace(day=1) if align_start else start), end
 
 
 def month_starts(first, last) -> list[dt.date]:

@@ -23,13 +23,14 @@ LOOKBACK_MONTHS = 13
 FEATURE_DECIMALS = 12
 
 
-def lookback_prices(bars: DataFrame, interval_end, months: int = LOOKBACK_MONTHS) -> DataFrame:
+def lookback_prices(bars: DataFrame, interval_end, months: int = LOOKBACK_MONTHS,
+                    align_start: bool = False) -> DataFrame:
     """symbol, date, close of stored bars with start <= date <= end (both inclusive).
 
     ``end`` = interval end - 1 day and ``start`` = end - 13 months, day clamped. Both bounds are
     literals, and the matching ``month`` range prunes partitions of the stored table.
     """
-    start, end = lookback_bounds(interval_end, months)
+    start, end = lookback_bounds(interval_end, months, align_start)
     sliced = bars
     if "month" in bars.columns:
         sliced = sliced.where(F.col("month").between(start.strftime("%Y-%m"), end.strftime("%Y-%m")))

@@ -11,7 +11,6 @@ once per landing folder and reused (``stored``), as a scheduled pipeline would l
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,20 +56,19 @@ def daily_run_id(day) -> str:
 _BUILT: dict[str, str] = {}
 
 
-def _landing_key(landing: str) -> str:
-    parts = [os.path.abspath(landing)]
-    for name in ("asset_feed", "bar_feed"):
-        p = os.path.join(landing, f"{name}.parquet")
-        if os.path.exists(p):
-            st = os.stat(p)
-            parts.append(f"{name}:{st.st_size}:{int(st.st_mtime)}")
+def _landing_key(spark: SparkSession, landing: str) -> str:
+    """Names the store built from ``landing``: its path and the size and age of its feeds."""
+    files = FileOps(spark)
+    base = landing.rstrip("/")
+    parts = [base] + [f"{name}:{files.fingerprint(f'{base}/{name}.parquet')}"
+                      for name in ("asset_feed", "bar_feed")]
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
 def stored(spark: SparkSession, landing: str) -> BarStore:
     """The store after the catch-up stream over ``landing``; built on first use, then reused."""
     configure(spark)
-    root = f"{shared_dir(spark)}/marketfold-store-{_landing_key(landing)}"
+    root = f"{shared_dir(spark)}/marketfold-store-{_landing_key(spark, landing)}"
     files = FileOps(spark)
     if _BUILT.get(root) or files.exists(f"{root}/_COMPLETE"):
         _BUILT[root] = root
@@ -426,9 +424,15 @@ def fip_candidates(spark, landing, interval_end=DEFAULT_END):
     return portfolio.fip_candidates(eligible_universe(spark, landing, interval_end))
 
 
-def fip_portfolio(spark, landing, interval_end=DEFAULT_END, n=portfolio.NUM_POSITIONS):
-    """Stored closes to the momentum portfolio for an interval end: top N, equal weights."""
-    return portfolio.fip_model(lookback_prices(spark, landing, interval_end), n)
+def fip_portfolio(spark, landing, interval_end=DEFAULT_END, n=portfolio.NUM_POSITIONS,
+                  align_start=False, id_bin=portfolio.ID_BIN):
+    """Stored closes to the momentum portfolio for an interval end: top N, equal weights.
+
+    ``align_start`` starts the lookback on the first of its month; ``id_bin`` picks the
+    discreteness quintile (4, the most discrete, by default; 0 is the least).
+    """
+    prices = feat.lookback_prices(stored_bars(spark, landing), interval_end, align_start=align_start)
+    return portfolio.fip_model(prices, n, id_bin=id_bin)
 
 
 def _backtest_ends(spark, first=BACKTEST_FIRST, last=BACKTEST_LAST):

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from marketfold.operators import batches, fold, ingest
+from marketfold.operators import batches, ingest
 from marketfold.plans import queries as q
 from marketfold.plans.store import BarStore
 from marketfold.schemas import ASSET_FEED, BAR_FEED

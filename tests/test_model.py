@@ -109,3 +109,15 @@ def test_backtest_slices_match_single_runs(spark, small):
         multi = [(r["rank"], r.symbol) for r in
                  bt.where(F.col("interval_end") == F.lit(dt.date.fromisoformat(end))).collect()]
         assert sorted(single) == sorted(multi)
+
+
+def test_align_start_recovers_a_stub_month_without_trading_days(spark, small):
+    from marketfold.plans import queries as q
+    # 2024-11-01: the lookback starts Saturday 2023-09-30, a stub month with no trading day.
+    assert q.fip_backtest(spark, small).where(
+        F.col("interval_end") == F.lit(dt.date(2024, 11, 1))).count() == 0
+    default = q.eligible_universe(spark, small, "2024-11-01").count()
+    assert default == 0
+    aligned = features.eligible_universe(features.model_features(features.lookback_prices(
+        q.stored_bars(spark, small), "2024-11-01", align_start=True)))
+    assert aligned.count() > 0
