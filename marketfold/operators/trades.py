@@ -1,7 +1,7 @@
 """Daily bars and approximate statistics from raw trade prints.
 
-Repeated prints (same trade_id) are removed with a shuffle on trade_id, which spreads evenly even
-when one symbol holds a large share of all trades. The per-(symbol, day) aggregates then run with
+Repeated prints (same trade_id) are removed with a shuffle keyed by the whole print, which spreads
+evenly even when one symbol holds a large share of all trades. The per-(symbol, day) aggregates then run with
 map-side partial aggregation, so a hot symbol is pre-aggregated in every task before its shuffle.
 """
 
@@ -15,8 +15,14 @@ from marketfold.functions import ny_trade_day
 OHLCV_COLS = ["symbol", "day", "open", "high", "low", "close", "volume", "trade_count", "vwap"]
 
 
+TRADE_COLS = ["trade_id", "symbol", "ts", "price", "size"]
+
+
 def unique_trades(trades: DataFrame) -> DataFrame:
-    return trades.dropDuplicates(["trade_id"])
+    """Each trade once. Repeated prints are identical rows, so de-duplicating the projected
+    columns is de-duplicating by trade_id; with no aggregate buffers it runs as a hash aggregate,
+    and copies collapse in each task before the shuffle."""
+    return trades.select(*TRADE_COLS).dropDuplicates()
 
 
 def ohlcv_partials(trades: DataFrame, keys=("symbol", "day")) -> DataFrame:

@@ -171,6 +171,15 @@ def bars_as_of_run(spark, landing, job=MANUAL_JOB, run_id=None):
     return frames.bars.select(*BAR_TABLE_COLS)
 
 
+def rejected_batches(spark, landing):
+    """Every landed asset or bar batch the loads rejected, with the reason, from the run ledger."""
+    rejected = stored(spark, landing).rejected()
+    if rejected is None:
+        return spark.createDataFrame(
+            [], "kind string, job string, run_id string, fetched_at timestamp, reason string")
+    return rejected
+
+
 def _frames(spark, landing, universe=True):
     a, b = _feeds(spark, landing)
     return ingest.ingest_frames(a, b, universe=universe)

@@ -500,3 +500,18 @@ orders AS (SELECT c.account_id, p.symbol, printf('%.2f', c.cash * p.weight)::DOU
 SELECT account_id, symbol, notional, 'buy' AS side, 'market' AS type, 'day' AS time_in_force
 FROM orders WHERE notional > 0
 """
+
+REJECTED_BATCHES_SQL = f"""
+WITH {_ingest_ctes()},
+a_reason AS (SELECT job, run_id, CASE WHEN bool_or(id IS NULL) THEN 'null_id' ELSE 'repeated_id' END
+               AS reason
+             FROM (SELECT job, run_id, id, count(*) AS n FROM af GROUP BY ALL)
+             GROUP BY job, run_id HAVING bool_or(id IS NULL) OR max(n) > 1),
+b_reason AS (SELECT job, run_id,
+                    CASE WHEN bool_or(symbol IS NULL) THEN 'null_symbol' ELSE 'duplicate_key' END AS reason
+             FROM (SELECT job, run_id, symbol, date, count(*) AS n FROM dbars GROUP BY ALL)
+             GROUP BY job, run_id HAVING bool_or(symbol IS NULL) OR max(n) > 1)
+SELECT 'assets' AS kind, r.job, r.run_id, r.fetched_at, x.reason FROM a_reason x JOIN all_runs r USING (job, run_id)
+UNION ALL
+SELECT 'bars', r.job, r.run_id, r.fetched_at, x.reason FROM b_reason x JOIN all_runs r USING (job, run_id)
+"""

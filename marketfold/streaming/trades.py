@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketfold.functions import ny_trade_day
-from marketfold.operators.trades import merge_partials, ohlcv_partials
+from marketfold.operators.trades import merge_partials, ohlcv_partials, unique_trades
 from marketfold.files import FileOps
 from marketfold.sources import read_landed_stream
 
@@ -31,7 +31,7 @@ class TradeBarStore:
 
     def apply(self, trades: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        new = trades.dropDuplicates(["trade_id"]).withColumn("day", ny_trade_day("ts"))
+        new = unique_trades(trades).withColumn("day", ny_trade_day("ts"))
         if self.files.is_dir(self.path("ids")):
             seen = spark.read.parquet(self.path("ids")).where(F.col("batch") != batch_id)
             new = new.join(seen.select("day", "trade_id"), ["day", "trade_id"], "left_anti")
