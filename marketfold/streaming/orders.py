@@ -49,7 +49,8 @@ class OrderStateStore:
         merged = parts.groupBy("order_id", "bucket").agg(
             F.max_by("latest", F.col("latest.updated_at")).alias("latest"),
             F.array_distinct(F.flatten(F.collect_list("stamps"))).alias("stamps"))
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{staging}/merged")
+        merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket") \
+            .parquet(f"{staging}/merged")
         spark.read.parquet(f"{staging}/merged").write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("bucket") \
             .parquet(self.path("state"))

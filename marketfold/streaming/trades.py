@@ -40,10 +40,12 @@ class TradeBarStore:
             .parquet(staging)
         staged = spark.read.parquet(staging).withColumn("batch", F.lit(batch_id))
         writer_opts = {"partitionOverwriteMode": "dynamic"}
-        staged.select("day", "batch", "trade_id").write.mode("overwrite").options(**writer_opts) \
-            .partitionBy("day", "batch").parquet(self.path("ids"))
-        ohlcv_partials(staged, keys=("symbol", "day", "batch")).write.mode("overwrite") \
-            .options(**writer_opts).partitionBy("day", "batch").parquet(self.path("partials"))
+        # One file per touched day and batch in each log.
+        staged.select("day", "batch", "trade_id").repartition("day").write.mode("overwrite") \
+            .options(**writer_opts).partitionBy("day", "batch").parquet(self.path("ids"))
+        ohlcv_partials(staged, keys=("symbol", "day", "batch")).repartition("day").write \
+            .mode("overwrite").options(**writer_opts).partitionBy("day", "batch") \
+            .parquet(self.path("partials"))
         self.files.delete(staging)
 
     def bars(self) -> DataFrame:
