@@ -377,8 +377,7 @@ SELECT p.job, p.run_id, p.fetched_at,
 FROM prev p
 """
 
-ADJUSTED_BARS_SQL = f"""
-WITH {_ingest_ctes()},
+_ADJUSTED = """
 act AS (SELECT DISTINCT symbol, ex_date, kind, value FROM corporate_actions WHERE value IS NOT NULL),
 ref_close AS (SELECT a.*, (SELECT s.close FROM stored s WHERE s.symbol = a.symbol AND s.date < a.ex_date
                            ORDER BY s.date DESC LIMIT 1) AS p FROM act a),
@@ -390,10 +389,17 @@ fac AS (SELECT symbol, ex_date,
         FROM ref_close),
 f AS (SELECT b.symbol, b.date, coalesce(product(x.pf), 1.0) AS pf, coalesce(product(x.vf), 1.0) AS vf
       FROM stored b LEFT JOIN fac x ON x.symbol = b.symbol AND x.ex_date > b.date
-      GROUP BY b.symbol, b.date)
-SELECT s.symbol, s.date, s.open * f.pf AS open, s.high * f.pf AS high, s.low * f.pf AS low,
-       s.close * f.pf AS close, s.volume * f.vf AS volume, s.trade_count, s.vwap * f.pf AS vwap
-FROM stored s JOIN f USING (symbol, date)
+      GROUP BY b.symbol, b.date),
+adjusted AS (
+  SELECT s.symbol, s.date, s.open * f.pf AS open, s.high * f.pf AS high, s.low * f.pf AS low,
+         s.close * f.pf AS close, s.volume * f.vf AS volume, s.trade_count, s.vwap * f.pf AS vwap
+  FROM stored s JOIN f USING (symbol, date))"""
+
+ADJUSTED_BARS_SQL = f"WITH {_ingest_ctes()}, {_ADJUSTED} SELECT * FROM adjusted"
+
+ADJUSTED_FIP_PORTFOLIO_SQL = f"""
+WITH {_ingest_ctes()}, {_ADJUSTED}, {_model(_DEFAULT_SLICE, 'adjusted')}
+SELECT position AS rank, symbol, 1.0 / 25 AS weight FROM candidates WHERE position <= 25
 """
 
 _MANUAL_FIRST = ("'manual', (SELECT run_id FROM bar_feed WHERE job = 'manual' "
@@ -515,3 +521,18 @@ SELECT 'assets' AS kind, r.job, r.run_id, r.fetched_at, x.reason FROM a_reason x
 UNION ALL
 SELECT 'bars', r.job, r.run_id, r.fetched_at, x.reason FROM b_reason x JOIN all_runs r USING (job, run_id)
 """
+
+MONTHLY_REBALANCE_SQL = f"""
+WITH buys AS ({BUY_ORDERS_SQL}),
+cancels AS ({CANCEL_ORDERS_SQL}),
+liquidations AS ({LIQUIDATE_POSITIONS_SQL})
+SELECT 1 AS phase_order, 'cancel' AS phase, account_id, order_id, symbol, NULL::VARCHAR AS side,
+       NULL::DOUBLE AS qty, NULL::DOUBLE AS notional, NULL::VARCHAR AS type,
+       NULL::VARCHAR AS time_in_force FROM cancels
+UNION ALL
+SELECT 2, 'liquidate', account_id, NULL::BIGINT, symbol, side, qty, NULL::DOUBLE, 'market', 'day'
+FROM liquidations
+UNION ALL
+SELECT 3, 'buy', account_id, NULL::BIGINT, symbol, side, NULL::DOUBLE, notional, type, time_in_force
+FROM buys
+"""

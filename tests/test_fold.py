@@ -1,3 +1,8 @@
+"""Upsert fold: hand cases, rejections, universe, and the set-based fold against a run-by-run one.
+
+Rows built inside these tests are made up for them.
+"""
+
 import datetime as dt
 import math
 

@@ -1,3 +1,5 @@
+"""Column functions on hand cases; the inputs are made up for the tests."""
+
 import datetime as dt
 import random
 

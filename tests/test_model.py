@@ -1,3 +1,8 @@
+"""Model features, quantile bins and selection on hand cases and against pandas.
+
+Prices built inside these tests are made up for them.
+"""
+
 import datetime as dt
 
 import pandas as pd

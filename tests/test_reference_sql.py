@@ -49,12 +49,20 @@ CASES = {
     "snapshot": (q.asset_snapshot, ref.ASSET_SNAPSHOT_SQL),
     "extract": (q.bars_extract, ref.BARS_EXTRACT_SQL),
     "universe_history": (q.universe_history, ref.UNIVERSE_HISTORY_SQL),
+    "adjusted_portfolio": (q.adjusted_fip_portfolio, ref.ADJUSTED_FIP_PORTFOLIO_SQL),
+    "backtest": (q.fip_backtest, ref.FIP_BACKTEST_SQL),
+    "backtest_returns": (q.backtest_returns, ref.BACKTEST_RETURNS_SQL),
+    "turnover": (q.portfolio_turnover, ref.PORTFOLIO_TURNOVER_SQL),
+    "buy_orders": (q.buy_orders, ref.BUY_ORDERS_SQL),
+    "as_of_run": (q.bars_as_of_run, ref.BARS_AS_OF_RUN_SQL),
+    "rejected": (q.rejected_batches, ref.REJECTED_BATCHES_SQL),
+    "order_status": (q.order_status_stream, ref.ORDER_STATUS_SQL),
 }
 
 
 def _norm(v):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9) + 0.0
+        return None if math.isnan(v) else v + 0.0
     if isinstance(v, decimal.Decimal):
         return round(float(v), 9) + 0.0
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
@@ -73,15 +81,34 @@ def duck(small):
     return con
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _coarse(row):
+    """Sort key that ignores float noise: floats rounded to 6 decimals."""
+    return repr(tuple(round(x, 6) if isinstance(x, float) else x for x in row))
+
+
+def assert_same_rows(got_rows, exp_rows):
+    got = sorted((tuple(_norm(x) for x in r) for r in got_rows), key=_coarse)
+    exp = sorted((tuple(_norm(x) for x in r) for r in exp_rows), key=_coarse)
+    assert len(got) == len(exp)
+    for g, e in zip(got, exp):
+        assert _close(g, e), (g, e)
+
+
 @pytest.mark.parametrize("case", sorted(CASES))
 def test_query_matches_reference_sql(spark, small, duck, case):
     query, sql = CASES[case]
     df = query(spark, small)
     res = duck.sql(sql)
     assert df.columns == res.columns
-    got = sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
-    exp = sorted((tuple(_norm(x) for x in r) for r in res.fetchall()), key=repr)
-    assert got == exp
+    assert_same_rows(df.collect(), res.fetchall())
 
 
 def test_adjusted_bars_match_reference_sql_within_rounding(spark, small, duck):
@@ -99,3 +126,23 @@ def test_adjusted_bars_match_reference_sql_within_rounding(spark, small, duck):
                 assert exp[c] is None and g[c] is None
             else:
                 assert math.isclose(exp[c], g[c], rel_tol=1e-9), (exp["symbol"], exp["date"], c)
+
+
+def test_rebalance_refuses_an_empty_portfolio_unless_allowed(spark, small, duck):
+    assert q.fip_portfolio(spark, small).count() == 0
+    with pytest.raises(RuntimeError):
+        q.monthly_rebalance(spark, small)
+    plan = q.monthly_rebalance(spark, small, allow_empty=True)
+    res = duck.sql(ref.MONTHLY_REBALANCE_SQL)
+    assert plan.columns == res.columns
+    assert_same_rows(plan.collect(), res.fetchall())
+    assert {r.phase for r in plan.collect()} == {"cancel", "liquidate"}
+
+
+def test_sql_over_stored_tables(spark, small):
+    stored_rows = q.catchup_stream(spark, small).count()
+    out = q.sql_query(spark, small, "SELECT count(*) AS n, count(DISTINCT month) AS months FROM bars")
+    row = out.collect()[0]
+    assert row.n == stored_rows and row.months > 30
+    assets = q.sql_query(spark, small, "SELECT count(*) AS n FROM assets").collect()[0].n
+    assert assets == q.refresh_assets(spark, small).count()

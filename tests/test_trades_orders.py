@@ -1,3 +1,8 @@
+"""Trade bars, sketches, order plans and corporate-action adjustment.
+
+Rows built inside these tests are made up for them.
+"""
+
 import datetime as dt
 
 import pytest
