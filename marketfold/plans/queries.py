@@ -254,24 +254,32 @@ def upsert_assets(spark, landing, job=DAILY_JOB, run_id=daily_run_id(DEFAULT_DAY
 
 
 def staged_load(spark, landing, job=DAILY_JOB, run_id=daily_run_id(DEFAULT_DAY)):
-    """One run's universe bars, staged under a folder named after the sanitized run id.
+    """One run's universe bars as staged by its load, stamped with the run id.
 
-    Staging twice overwrites the same folder, so the rows are never doubled. The load itself
-    (``BarStore.apply``) stages, merges and then drops its staging; this query shows the rows it
-    stages.
+    The store first holds every run ordered before (job, run_id). The run is then loaded twice
+    under a staging folder named after the sanitized run id: the second staging replaces the
+    first, and each load drops its staging after the merge. The staged rows are kept in the
+    session's checkpoint folder and returned.
     """
-    a, b = _feeds(spark, landing)
+    configure(spark)
     seq = _run_seq_lookup(spark, landing, job, run_id)
     if seq is None:
         return spark.createDataFrame([], BAR_TABLE)
-    f = ingest.ingest_frames(a.where(run_seq() <= seq), b.where(run_seq() <= seq))
-    rows = f.kept.where((F.col("job") == job) & (F.col("run_id") == run_id)).select(
-        "symbol", "date", *MEASURE_COLS, F.lit(run_id).alias("insert_id"),
-        F.lit(run_id).alias("update_id"))
-    path = f"{new_work_dir(spark, 'staged-load')}/{sanitize(job + '__' + run_id)}"
-    for _ in range(2):
-        rows.write.mode("overwrite").parquet(path)
-    return spark.read.schema(BAR_TABLE).parquet(path)
+    a, b = _feeds(spark, landing)
+    store = BarStore(spark, new_work_dir(spark, "staged-load"))
+    store.apply(a.where(run_seq() < seq), b.where(run_seq() < seq), load_id="before")
+    this = (F.col("job") == job) & (F.col("run_id") == run_id)
+    staged = {}
+
+    def keep(rows: DataFrame) -> None:
+        stamped = rows.select("symbol", "date", *MEASURE_COLS, F.col("run_id").alias("insert_id"),
+                              F.col("run_id").alias("update_id"))
+        staged["rows"] = stamped.checkpoint(eager=True)
+
+    for replay in (False, True):
+        store.apply(a.where(this), b.where(this), load_id=f"{job}__{run_id}",
+                    skip_applied=not replay, on_staged=keep)
+    return staged.get("rows", spark.createDataFrame([], BAR_TABLE))
 
 
 # ------------------------------------------------------------------------------ asset queries

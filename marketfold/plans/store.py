@@ -17,6 +17,7 @@ publishes the same rows.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,14 +97,16 @@ class BarStore:
 
     # ----------------------------------------------------------------------------------- loads
     def apply(self, asset_feed: DataFrame | None, bar_feed: DataFrame | None,
-              universe: bool = True, skip_applied: bool = True, load_id: str | None = None) -> dict:
+              universe: bool = True, skip_applied: bool = True, load_id: str | None = None,
+              on_staged: Callable[[DataFrame], None] | None = None) -> dict:
         """Stage, check and fold the runs of ``asset_feed`` and ``bar_feed`` into the stored tables.
 
         Runs already in the ledger are skipped unless ``skip_applied`` is False (a replay, which
         folds them again and changes nothing). Every step writes to this load's staging folder and
         is reused when a retry of the same load finds it finished, so a retry after a failure in
         the middle of publishing republishes finished output instead of re-reading a half-written
-        table. Returns the load id and the months rewritten.
+        table. ``on_staged`` is called with the staged bars to be merged (run keys, symbol, date,
+        measures) before the merge. Returns the load id and the months rewritten.
         """
         spark = self.spark
         self.ensure_tables()
@@ -162,6 +165,8 @@ class BarStore:
             else:
                 kept = applied_bars
             kept = self._step(f"{staging}/kept", kept)
+            if on_staged is not None:
+                on_staged(kept)
             # The touched months: bounded by the calendar, so the list is small.
             months = sorted(r[0] for r in kept.select(month_key("date")).distinct().collect())
 
