@@ -25,14 +25,20 @@ def unique_trades(trades: DataFrame) -> DataFrame:
     return trades.select(*TRADE_COLS).dropDuplicates()
 
 
+# Prices and sizes are summed as decimals with this many places, so volume and VWAP are exact and
+# do not depend on the order in which tasks add them up.
+EXACT = "decimal(18,6)"
+
+
 def ohlcv_partials(trades: DataFrame, keys=("symbol", "day")) -> DataFrame:
     """Mergeable per-(symbol, day) partial bars of deduplicated trades."""
     order = F.struct("ts", "trade_id", "price")
+    size, price = F.col("size").cast(EXACT), F.col("price").cast(EXACT)
     return trades.withColumn("day", ny_trade_day("ts")).groupBy(*keys).agg(
         F.min(order).alias("first"), F.max(order).alias("last"),
         F.max("price").alias("high"), F.min("price").alias("low"),
-        F.sum("size").alias("volume"), F.count(F.lit(1)).alias("trade_count"),
-        F.sum(F.col("price") * F.col("size")).alias("pv"),
+        F.sum(size).alias("volume"), F.count(F.lit(1)).alias("trade_count"),
+        F.sum(price * size).alias("pv"),
     )
 
 
@@ -47,11 +53,12 @@ def merge_partials(partials: DataFrame) -> DataFrame:
 
 
 def finish_partials(p: DataFrame) -> DataFrame:
+    volume = F.col("volume").cast("double")
     return p.select(
         "symbol", "day", F.col("first.price").alias("open"), "high", "low",
-        F.col("last.price").alias("close"), "volume",
+        F.col("last.price").alias("close"), volume.alias("volume"),
         F.col("trade_count").cast("long").alias("trade_count"),
-        F.try_divide(F.col("pv"), F.col("volume")).alias("vwap"))
+        F.try_divide(F.col("pv").cast("double"), volume).alias("vwap"))
 
 
 def daily_ohlcv(trades: DataFrame) -> DataFrame:

@@ -79,10 +79,8 @@ def test_ohlcv_stream_late_and_repeated_prints(spark, small, tmp_path):
     store = run_ohlcv_stream(spark, landing, root, ckpt, max_files_per_trigger=1)
     batch = trades.daily_ohlcv(spark.read.parquet(f"{small}/trades.parquet"))
 
-    def rounded(df):
-        return sorted((r.symbol, r.day, r.open, r.high, r.low, r.close, round(r.volume, 6),
-                       r.trade_count, round(r.vwap, 9)) for r in df.collect())
-    assert rounded(store.bars()) == rounded(batch)
+    # Volume and VWAP are exact sums, so the stream's merged partials equal the batch exactly.
+    assert _rows(store.bars()) == _rows(batch.select(*store.bars().columns))
 
 
 def test_order_stream_out_of_order_updates(spark, small, tmp_path):
