@@ -5,6 +5,7 @@ Layout below a store root (a folder in the cluster's shared storage)::
     assets/          asset master, one row per id, with lineage
     bars/            daily bars, one row per (symbol, date), partitioned by month
     ledger/          every run applied or rejected (with the reason), and the load that did it
+    quarantine/      staged rows of rejected batches, partitioned by load
     staging/<load>/  run-scoped staging of one load; removed after a successful merge
 
 A load (``BarStore.apply``) takes any number of runs: it stages each batch under a run-scoped
@@ -95,6 +96,10 @@ class BarStore:
     def ledger(self) -> DataFrame | None:
         return self._read_optional("ledger")
 
+    def quarantined(self, kind: str) -> DataFrame | None:
+        """Staged rows of rejected batches (kind 'assets' or 'bars'), with the load that set them aside."""
+        return self._read_optional(f"quarantine/{kind}")
+
     # ----------------------------------------------------------------------------------- loads
     def apply(self, asset_feed: DataFrame | None, bar_feed: DataFrame | None,
               universe: bool = True, skip_applied: bool = True, load_id: str | None = None,
@@ -146,6 +151,19 @@ class BarStore:
         status = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         status = self._step(f"{staging}/status", status.withColumn("load", F.lit(load)))
 
+        # Rejected batches keep their staged rows in quarantine, one partition per load, so a retried
+        # load rewrites the same partition. The status table is one row per run of this load.
+        rejected = status.where(F.col("status") == "rejected").select("kind", "job", "run_id")
+        if rejected.limit(1).count():
+            for kind, staged in (("assets", staged_assets), ("bars", staged_bars)):
+                if staged is None:
+                    continue
+                bad = rejected.where(F.col("kind") == kind).select("job", "run_id")
+                staged.join(F.broadcast(bad), ["job", "run_id"], "left_semi") \
+                    .withColumn("load", F.lit(load)).write.mode("overwrite") \
+                    .option("partitionOverwriteMode", "dynamic").partitionBy("load") \
+                    .parquet(self.path(f"quarantine/{kind}"))
+
         def applied(df: DataFrame, kind: str) -> DataFrame:
             ok = status.where((F.col("kind") == kind) & (F.col("status") == "applied"))
             # One row per run of this load.

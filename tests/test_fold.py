@@ -67,6 +67,8 @@ def test_bad_batches_rejected_whole(spark):
     assert _table(store.bars()) == {("A", "2024-07-01"): (10.0, "r1", "r1")}
     rejected = {(r.run_id, r.reason) for r in store.rejected().collect()}
     assert rejected == {("r2", "duplicate_key"), ("r3", "null_symbol")}
+    quarantined = {(r.run_id, r.symbol) for r in store.quarantined("bars").collect()}
+    assert quarantined == {("r2", "A"), ("r2", "B"), ("r3", None), ("r3", "B")}
     checks = batches.key_check(batches.distinct_batch_bars(batches.flatten_bars(
         _bars_feed(spark, good + dup + null_symbol)))).collect()
     assert {(r.run_id, r.symbol, r.versions) for r in checks} == {("r2", "A", 2), ("r3", None, 1)}
