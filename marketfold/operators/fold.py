@@ -25,8 +25,6 @@ from pyspark.sql import functions as F
 
 from marketfold.schemas import ASSET_PAYLOAD_COLS, MEASURE_COLS
 
-ASSET_LINEAGE = ["insert_id", "update_id", "insert_seq", "update_seq"]
-
 
 def eligible(status="status", tradable="tradable", fractionable="fractionable",
              shortable="shortable") -> Column:

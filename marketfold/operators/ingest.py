@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketfold.functions import run_seq
 from marketfold.operators import batches as B
 from marketfold.operators import fold
 from marketfold.schemas import ASSET_PAYLOAD_COLS, MEASURE_COLS
@@ -53,10 +52,5 @@ def ingest_frames(asset_feed: DataFrame, bar_feed: DataFrame,
                         bar_applied, kept, bars)
 
 
-def runs_up_to(feed: DataFrame, seq_limit) -> DataFrame:
-    """Rows of runs ordered no later than ``seq_limit`` (a (fetched_at, job, run_id) struct)."""
-    return feed.where(run_seq() <= seq_limit)
-
-
 def only_job(feed: DataFrame, job: str) -> DataFrame:
     return feed.where(F.col("job") == job)

@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from marketfold.functions import ny_trade_day
 
-OHLCV_COLS = ["symbol", "day", "open", "high", "low", "close", "volume", "trade_count", "vwap"]
-
 
 TRADE_COLS = ["trade_id", "symbol", "ts", "price", "size"]
 

@@ -42,7 +42,6 @@ STORED_ASSETS = T.StructType([T.StructField("id", S)]
                              + [T.StructField("insert_id", S), T.StructField("update_id", S)]
                              + LINEAGE_SEQ)
 STORED_BARS = T.StructType(list(BAR_TABLE.fields) + LINEAGE_SEQ + [T.StructField("month", S)])
-ASSET_ROW_COLS = ["job", "run_id", "fetched_at", "seq", "id", *ASSET_PAYLOAD_COLS]
 
 
 class BarStore:
