@@ -7,6 +7,8 @@ map-side partial aggregation, so a hot symbol is pre-aggregated in every task be
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,12 +30,26 @@ def unique_trades(trades: DataFrame) -> DataFrame:
 EXACT = "decimal(18,6)"
 
 
+# The order of prints, (ts, trade_id), packed into one whole decimal: epoch microseconds times
+# 10^20 plus trade_id shifted to be non-negative. A decimal ordering key keeps min_by/max_by
+# buffers updatable in place, so the bars aggregate by hashing instead of sorting every print.
+_TID_SHIFT = Decimal(2 ** 63)
+_TS_FACTOR = Decimal(10 ** 20)
+
+
+def print_order(ts="ts", trade_id="trade_id"):
+    micros = F.unix_micros(F.col(ts)).cast("decimal(38,0)")
+    tid = F.col(trade_id).cast("decimal(38,0)") + F.lit(_TID_SHIFT)
+    return (micros * F.lit(_TS_FACTOR) + tid).cast("decimal(38,0)")
+
+
 def ohlcv_partials(trades: DataFrame, keys=("symbol", "day")) -> DataFrame:
     """Mergeable per-(symbol, day) partial bars of deduplicated trades."""
-    order = F.struct("ts", "trade_id", "price")
     size, price = F.col("size").cast(EXACT), F.col("price").cast(EXACT)
-    return trades.withColumn("day", ny_trade_day("ts")).groupBy(*keys).agg(
-        F.min(order).alias("first"), F.max(order).alias("last"),
+    staged = trades.withColumn("day", ny_trade_day("ts")).withColumn("_order", print_order())
+    return staged.groupBy(*keys).agg(
+        F.min("_order").alias("first_order"), F.min_by("price", "_order").alias("first_price"),
+        F.max("_order").alias("last_order"), F.max_by("price", "_order").alias("last_price"),
         F.max("price").alias("high"), F.min("price").alias("low"),
         F.sum(size).alias("volume"), F.count(F.lit(1)).alias("trade_count"),
         F.sum(price * size).alias("pv"),
@@ -43,7 +59,8 @@ def ohlcv_partials(trades: DataFrame, keys=("symbol", "day")) -> DataFrame:
 def merge_partials(partials: DataFrame) -> DataFrame:
     """Combine partial bars of the same (symbol, day) into the final bar."""
     merged = partials.groupBy("symbol", "day").agg(
-        F.min("first").alias("first"), F.max("last").alias("last"),
+        F.min_by("first_price", "first_order").alias("first_price"),
+        F.max_by("last_price", "last_order").alias("last_price"),
         F.max("high").alias("high"), F.min("low").alias("low"),
         F.sum("volume").alias("volume"), F.sum("trade_count").alias("trade_count"),
         F.sum("pv").alias("pv"))
@@ -53,8 +70,8 @@ def merge_partials(partials: DataFrame) -> DataFrame:
 def finish_partials(p: DataFrame) -> DataFrame:
     volume = F.col("volume").cast("double")
     return p.select(
-        "symbol", "day", F.col("first.price").alias("open"), "high", "low",
-        F.col("last.price").alias("close"), volume.alias("volume"),
+        "symbol", "day", F.col("first_price").alias("open"), "high", "low",
+        F.col("last_price").alias("close"), volume.alias("volume"),
         F.col("trade_count").cast("long").alias("trade_count"),
         F.try_divide(F.col("pv").cast("double"), volume).alias("vwap"))
 

@@ -30,10 +30,14 @@ def test_portfolio_plan_prunes_and_pushes(spark, small):
     assert _plan(df).count("Exchange hashpartitioning") == 2
 
 
-def test_trade_bars_pre_aggregate_after_one_dedup_shuffle(spark, small):
-    text = _formatted(q.daily_ohlcv(spark, small))
+def test_trade_bars_hash_aggregate_after_one_dedup_shuffle(spark, small):
+    df = q.daily_ohlcv(spark, small)
+    text = _formatted(df)
     assert "ReadSchema: struct<trade_id:bigint,symbol:string,ts:timestamp,price:double,size:double>" in text
-    assert text.count("HashAggregate") >= 4  # partial and final, for the dedup and the bars
+    plan = _plan(df)
+    assert plan.count("HashAggregate") == 4  # partial and final, for the dedup and the bars
+    assert "SortAggregate" not in plan
+    assert plan.count("Exchange hashpartitioning") == 2
 
 
 @pytest.mark.parametrize("name", ["fip_portfolio", "fip_backtest", "feature_panel", "daily_ohlcv",
