@@ -35,3 +35,23 @@ def test_bars_after_the_interval_end_never_change_the_portfolio(spark, small):
     after = portfolio.fip_model(features.lookback_prices(extended, end))
     assert _rows(before) == _rows(after)
     assert before.count() > 0
+
+
+def test_backfill_month_by_month_equals_one_job(spark, small):
+    from marketfold.plans.store import BarStore
+    from marketfold.session import new_work_dir
+    a, b = q._feeds(spark, small)
+    months = [f"scheduled__2022-{m:02d}-01T00:00:00+00:00" for m in range(1, 7)]
+
+    def history(df):
+        return df.where((F.col("job") == "bars_history") & F.col("run_id").isin(months))
+
+    one_job = BarStore(spark, new_work_dir(spark, "test-backfill-one"))
+    one_job.apply(history(a), history(b))
+    by_month = BarStore(spark, new_work_dir(spark, "test-backfill-each"))
+    for run_id in months:
+        this = F.col("run_id") == run_id
+        by_month.apply(history(a).where(this), history(b).where(this), load_id=run_id)
+    assert _rows(one_job.bars()) == _rows(by_month.bars())
+    assert _rows(one_job.assets()) == _rows(by_month.assets())
+    assert one_job.bars().count() > 0
