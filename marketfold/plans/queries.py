@@ -120,7 +120,7 @@ def _run_staged(spark, landing, job, run_id, purpose, universe=True):
     if seq is None:
         store.apply(a, b, universe=universe)
         return store
-    store.apply(a.where(run_seq() < seq), b.where(run_seq() < seq), universe=universe, load_id="before")
+    store.seed(a.where(run_seq() < seq), b.where(run_seq() < seq), universe=universe)
     this = (F.col("job") == job) & (F.col("run_id") == run_id)
     store.apply(a.where(this), b.where(this), universe=universe, load_id=f"{job}__{run_id}")
     return store
@@ -247,7 +247,7 @@ def upsert_assets(spark, landing, job=DAILY_JOB, run_id=daily_run_id(DEFAULT_DAY
     if seq is None:
         store.apply(a, None)
         return store.assets()
-    store.apply(a.where(run_seq() < seq), None, load_id="before")
+    store.seed(a.where(run_seq() < seq), None)
     store.apply(a.where((F.col("job") == job) & (F.col("run_id") == run_id)), None,
                 load_id=f"{job}__{run_id}")
     return store.assets()
@@ -267,7 +267,7 @@ def staged_load(spark, landing, job=DAILY_JOB, run_id=daily_run_id(DEFAULT_DAY))
         return spark.createDataFrame([], BAR_TABLE)
     a, b = _feeds(spark, landing)
     store = BarStore(spark, new_work_dir(spark, "staged-load"))
-    store.apply(a.where(run_seq() < seq), b.where(run_seq() < seq), load_id="before")
+    store.seed(a.where(run_seq() < seq), b.where(run_seq() < seq))
     this = (F.col("job") == job) & (F.col("run_id") == run_id)
     staged = {}
 

@@ -28,7 +28,7 @@ from marketfold.files import FileOps
 from marketfold.functions import month_key
 from marketfold.operators import batches as B
 from marketfold.operators import fold
-from marketfold.operators.ingest import BAR_ROW_COLS
+from marketfold.operators.ingest import BAR_ROW_COLS, ingest_frames
 from marketfold.schemas import ASSET_PAYLOAD, ASSET_PAYLOAD_COLS, BAR_TABLE, BAR_TABLE_COLS, S
 from marketfold.session import sanitize
 
@@ -100,6 +100,35 @@ class BarStore:
         return self._read_optional(f"quarantine/{kind}")
 
     # ----------------------------------------------------------------------------------- loads
+    def seed(self, asset_feed: DataFrame, bar_feed: DataFrame | None, universe: bool = True) -> None:
+        """Fill an empty store with every run of the feeds in one set-based fold.
+
+        The tables are written directly: with nothing stored yet there is no table to read while
+        writing it and none to leave half-overwritten, so the staging of ``apply`` buys nothing.
+        The result is the one ``apply`` gives for the same runs.
+        """
+        if self.files.is_dir(self.path("assets")) or self.files.is_dir(self.path("bars")):
+            raise RuntimeError(f"store {self.root} is not empty")
+        rows = B.asset_batch_rows(asset_feed)
+        a_status = B.asset_batch_status(rows)
+        status = a_status.select(F.lit("assets").alias("kind"), *B.RUN_KEYS, "status", "reason")
+        if bar_feed is None:
+            assets = fold.fold_assets(
+                B.accepted(rows, a_status).select("id", *ASSET_PAYLOAD_COLS, "run_id", "seq"))
+        else:
+            f = ingest_frames(asset_feed, bar_feed, universe=universe)
+            assets = f.assets
+            f.bars.withColumn("month", month_key("date")).select(*STORED_BARS.fieldNames()) \
+                .repartition("month").write.mode("overwrite") \
+                .option("partitionOverwriteMode", "static").partitionBy("month") \
+                .parquet(self.path("bars"))
+            status = status.unionByName(f.bar_status.select(
+                F.lit("bars").alias("kind"), *B.RUN_KEYS, "status", "reason"))
+        assets.select(*STORED_ASSETS.fieldNames()).write.mode("overwrite").parquet(
+            self.path("assets"))
+        status.withColumn("load", F.lit("seed")).write.mode("append").parquet(self.path("ledger"))
+        self.ensure_tables()
+
     def apply(self, asset_feed: DataFrame | None, bar_feed: DataFrame | None,
               universe: bool = True, skip_applied: bool = True, load_id: str | None = None,
               on_staged: Callable[[DataFrame], None] | None = None) -> dict:

@@ -163,3 +163,17 @@ def test_retry_after_failed_publish_resumes_from_staging(spark, small, monkeypat
     assert not store.files.exists(store.path("staging/load-1"))
     assert sorted(store.bars().collect()) == sorted(clean.bars().collect())
     assert sorted(store.assets().collect()) == sorted(clean.assets().collect())
+
+
+def test_seed_equals_a_staged_load(spark, small):
+    a, b = q._feeds(spark, small)
+    staged = BarStore(spark, new_work_dir(spark, "test-staged"))
+    staged.apply(a, b)
+    seeded = BarStore(spark, new_work_dir(spark, "test-seeded"))
+    seeded.seed(a, b)
+    assert sorted(seeded.stored_bars().collect()) == sorted(staged.stored_bars().collect())
+    assert sorted(seeded.stored_assets().collect()) == sorted(staged.stored_assets().collect())
+    assert sorted(r.run_id for r in seeded.rejected().collect()) == \
+        sorted(r.run_id for r in staged.rejected().collect())
+    with pytest.raises(RuntimeError):
+        seeded.seed(a, b)
