@@ -14,8 +14,9 @@ second time changes nothing, because its seq ties with itself. Stored rows carry
 The bar universe of a run depends on the asset table right after that run's asset batch. It is an
 as-of lookup: each asset version is valid from its run until the id's next version, and a symbol is
 in the universe while at least one of its ids has an eligible version. Version changes become +1/-1
-events per symbol, and one running sum per symbol over events and bars (ordered by seq, events
-first) tells whether each bar's symbol was in the universe at its run. No range join is needed.
+events per symbol, and one running sum per symbol over events and (symbol, run) pairs (ordered by
+seq, events first) tells whether a run's bars of that symbol are in the universe. No range join is
+needed.
 """
 
 from __future__ import annotations
@@ -97,15 +98,18 @@ def in_universe(rows: DataFrame, events: DataFrame) -> DataFrame:
     """Keep rows (with ``symbol`` and ``seq``) whose symbol is in the universe at their seq.
 
     Events at the same seq as a row count first: a run's asset batch is applied before its bars.
+    The sweep runs on the distinct (symbol, run) pairs, which collapse in each task before their
+    shuffle, so a symbol with very many bars still sweeps one row per run. The bars are then
+    semi-joined to the pairs that were in the universe.
     """
-    cols = rows.columns
-    tagged = rows.withColumn("_kind", F.lit(1)).withColumn("_delta", F.lit(0))
+    pairs = rows.select("symbol", "seq").distinct()
+    tagged = pairs.select("symbol", "seq", F.lit(1).alias("_kind"), F.lit(0).alias("_delta"))
     ev = events.select("symbol", "seq", F.lit(0).alias("_kind"), F.col("delta").alias("_delta"))
-    both = tagged.unionByName(ev, allowMissingColumns=True)
     w = (Window.partitionBy("symbol").orderBy("seq", "_kind")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    members = both.withColumn("_members", F.sum("_delta").over(w))
-    return members.where((F.col("_kind") == 1) & (F.col("_members") > 0)).select(*cols)
+    members = tagged.unionByName(ev).withColumn("_members", F.sum("_delta").over(w))
+    kept = members.where((F.col("_kind") == 1) & (F.col("_members") > 0)).select("symbol", "seq")
+    return rows.join(kept, ["symbol", "seq"], "left_semi")
 
 
 # ------------------------------------------------------------------------------------------- bars
