@@ -11,6 +11,7 @@ def spark():
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
+               # A non-UTC session zone: results must not depend on it.
                .config("spark.sql.session.timeZone", "America/Los_Angeles")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
@@ -31,5 +32,5 @@ def small(data_dir):
 
 @pytest.fixture(scope="session")
 def odd(data_dir):
-    return os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(data_dir, "odd")) else os.path.join(data_dir, "odd")
+    """The small copy of the tables with NULLs, repeated rows and repeated keys."""
+    return os.path.join(data_dir, "odd")
