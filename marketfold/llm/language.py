@@ -20,6 +20,13 @@ WIDTHS = (2, 3, 4)
 LETTER = re.compile(r"[^\W\d_]")
 
 
+def strongest(found: np.ndarray) -> np.ndarray:
+    """Maximum over positions, by halves: far faster than a maximum along a middle axis."""
+    while (n := found.shape[1]) > 1:
+        found = np.maximum(found[:, :(n + 1) // 2], found[:, n // 2:])
+    return found[:, 0]
+
+
 class ByteNetwork:
     """Filters as one weight per place, byte and filter; ``out`` and ``bias`` form the softmax."""
 
@@ -51,7 +58,7 @@ class ByteNetwork:
         return z / z.sum(axis=1, keepdims=True)
 
     def probabilities(self, windows: np.ndarray, pairs: list) -> np.ndarray:
-        parts = [self.softmax(np.concatenate([r.max(axis=1) for r in self.responses(windows[i:i + 64], pairs)], axis=1))
+        parts = [self.softmax(np.concatenate([*map(strongest, self.responses(windows[i:i + 64], pairs))], axis=1))
                  for i in range(0, len(windows), 64)]
         return np.concatenate(parts)
 
