@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from marketfold.session import new_work_dir
@@ -42,6 +42,16 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
+def training_sample(rows: DataFrame, key: str, most: int) -> list[Row]:
+    """About ``most`` of ``rows`` for training a model, or all if there are fewer, in order of ``key``.
+
+    Rows are chosen in the tasks by a hash of their key, so only the sample reaches the driver.
+    """
+    share = min(1.0, most / max(1, rows.select(key).count()))
+    chosen = F.pmod(F.xxhash64(key), F.lit(1_000_000)) < round(share * 1_000_000)
+    return sorted(rows.where(chosen).collect(), key=lambda r: (r[key] is None, r[key]))
+
+
 def matched(docs: DataFrame, picked: DataFrame, how: str = "left_semi") -> DataFrame:
     """Rows of ``docs`` whose (doc_id, text) is in ``picked`` (columns doc_id, text_key and more).
 
@@ -51,7 +61,10 @@ def matched(docs: DataFrame, picked: DataFrame, how: str = "left_semi") -> DataF
     right = picked.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"),
                           *[c for c in picked.columns if c not in ("doc_id", "text_key")])
     on = docs["doc_id"].eqNullSafe(right["_id"]) & text_key(docs["text"]).eqNullSafe(right["_key"])
-    return docs.join(right.hint("shuffle_hash"), on, how)
+    joined = docs.join(right.hint("shuffle_hash"), on, how)
+    if how == "left_semi":
+        return joined
+    return joined.select(*[docs[c] for c in docs.columns], *[right[c] for c in right.columns[2:]])
 
 
 def text_key(text: Column) -> Column:

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketfold.llm.common import from_texts, table
+from marketfold.llm.common import from_texts, table, training_sample
 
 #: Elements within a block; all others begin and end blocks of their own.
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
@@ -173,11 +173,13 @@ def main_text(page: str, potentials: Potentials) -> str:
 
 
 def fit(pages: DataFrame, max_pages: int = 1000) -> Potentials:
-    """Count potentials on at most ``max_pages`` pages, chosen by hash, whose markup names the article."""
+    """Count potentials on about ``max_pages`` pages, chosen by a hash of their ids.
+
+    Only pages whose markup names the article teach anything.
+    """
     potentials = Potentials()
-    named = pages.where(F.lower("html").rlike("<(article|main)\\b")).orderBy(F.xxhash64("html"), "html")
-    for row in named.limit(max_pages).select("html").collect():
-        potentials.learn(Tree(row["html"]))
+    for row in training_sample(pages.select("page_id", "html"), "page_id", max_pages):
+        potentials.learn(Tree(row["html"] or ""))
     return potentials
 
 

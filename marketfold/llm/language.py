@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketfold.llm.common import from_texts, held_out, table
+from marketfold.llm.common import from_texts, held_out, table, training_sample
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -99,13 +99,13 @@ def windows_of(text: str) -> np.ndarray:
 
 def fit(labelled: DataFrame, max_docs: int = 3000, windows_per_doc: int = 3, filters: int = 8,
         epochs: int = 12, rate: float = 0.01, seed: int = 0) -> ByteNetwork | None:
-    """Train on (text, lang) rows: at most ``max_docs`` of them, chosen by text hash.
+    """Train on (doc_id, text, lang) rows: about ``max_docs`` of them, chosen by a hash of the id.
 
     Windows start at seeded places and some are cut short, as short texts are. Returns None where
     no row has both text and language.
     """
-    rows = labelled.where("text is not null and text <> '' and lang is not null").orderBy(
-        F.xxhash64("text"), "text").limit(max_docs).select("text", "lang").collect()
+    rows = training_sample(labelled.where("lang is not null").select("doc_id", "text", "lang"), "doc_id", max_docs)
+    rows = [r for r in rows if r["text"]]
     if not rows:
         return None
     languages = sorted({r["lang"] for r in rows})

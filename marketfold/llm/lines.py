@@ -18,6 +18,7 @@ from marketfold.llm.common import SPACES, ascii_lower, matched, table, text_key,
 from marketfold.session import new_work_dir
 
 KEY = ["hash_a", "hash_b"]
+RUN = "hash_a long, hash_b long, owner long"
 
 
 class SortedRuns:
@@ -47,10 +48,10 @@ class SortedRuns:
             full, self.levels[level] = self.levels[level], []
             if level + 1 == len(self.levels):
                 self.levels.append([])
-            self.add(self.spark.read.parquet(*[p for _, p in full]), level + 1)
+            self.add(self.spark.read.schema(RUN).parquet(*[p for _, p in full]), level + 1)
 
     def owners(self) -> DataFrame:
-        return self.spark.read.parquet(*[p for level in self.levels for _, p in level])
+        return self.spark.read.schema(RUN).parquet(*[p for level in self.levels for _, p in level])
 
     def forget(self) -> None:
         """Remove the runs' names from the catalog; their files stay in the work folder."""
@@ -101,7 +102,7 @@ def without_lines(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     ends = F.concat(F.array(F.lit(-1)), F.col("_dropped"), F.array(F.size("_lines")))
     kept = F.flatten(F.transform(F.sequence(F.lit(0), F.size("_dropped")), lambda i: F.slice(
         "_lines", F.get("_ends", i) + 2, F.get("_ends", i + 1) - F.get("_ends", i) - 1)))
-    return (matched(docs, dropped, "left").drop("_id", "_key").withColumn("_lines", all_lines)
+    return (matched(docs, dropped, "left").withColumn("_lines", all_lines)
             .withColumn("_ends", ends)
             .withColumn("text", F.when(F.col("_dropped").isNull(), F.col("text"))
                         .otherwise(F.array_join(kept, "\n")))

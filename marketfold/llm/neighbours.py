@@ -18,6 +18,8 @@ from marketfold.llm.common import table
 
 #: Dimensions of a projection and bits for each: together one 64-bit key, of which 63 are used.
 DIMENSIONS, BITS = 9, 7
+#: A part of an order is never shorter than this, so that small tables are searched whole.
+LEAST_ROWS = 100
 
 
 def hilbert_keys(cells: np.ndarray) -> np.ndarray:
@@ -92,12 +94,14 @@ def nearest(vectors: DataFrame, is_query, k: int = 5, orders: int = 6, blocks: i
         return pd.Series(list(np.stack(found, axis=1)))
 
     keyed = classes.select("class", "vector", keys("vector").alias("keys")).checkpoint()
-    cuts = keyed.select(*[F.percentile_approx(F.get("keys", i), [b / blocks for b in range(1, blocks)], 10_000)
+    rows = keyed.count()
+    blocks = max(1, min(blocks, rows // LEAST_ROWS))
+    cuts = keyed.select(*[F.percentile_approx(F.get("keys", i), [b / blocks for b in range(1, blocks + 1)], 10_000)
                           for i in range(orders)]).first()
     places = F.array(*[F.struct(F.lit(i).alias("curve"), sum(
-        ((F.get("keys", i) > c).cast("int") for c in cuts[i] or []), F.lit(0)).alias("block")) for i in range(orders)])
+        ((F.get("keys", i) > c).cast("int") for c in (cuts[i] or [])[:-1]), F.lit(0)).alias("block")) for i in range(orders)])
     placed = keyed.select("class", "vector", F.inline(places))
-    slices = max(1, -(-keyed.count() // (blocks * block_rows)))  # of a part, so that a task's share is bounded
+    slices = max(1, -(-rows // (blocks * block_rows)))  # of a part, so that a task's share is bounded
     mine = F.pmod(F.xxhash64("class"), F.lit(slices)).cast("int")  # as the type decides where keys meet
     every = F.sequence(F.lit(0), F.lit(slices - 1))
     here = placed.withColumn("part", mine).withColumn("queries", F.explode(every))

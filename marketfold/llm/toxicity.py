@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketfold.llm.common import from_texts, held_out, table
+from marketfold.llm.common import from_texts, held_out, table, training_sample
 
 #: Identity terms by kind; a term is swapped for others of its own line.
 IDENTITY = [
@@ -52,23 +52,21 @@ def counterfactuals(texts: list[str]) -> list[tuple[str, str]]:
     return [(s, swapped(s, step)) for s in named for step in (1, 2)]
 
 
-def fit(labelled: DataFrame, max_docs: int = 6000, max_features: int = 2000, penalty: float = 20.0,
+def fit(labelled: DataFrame, max_docs: int = 4000, max_features: int = 2000, penalty: float = 20.0,
         ridge: float = 1e-3, steps: int = 400) -> dict[str, float]:
-    """Weights by feature from (text, toxic) rows; the empty string holds the intercept.
+    """Weights by feature from (doc_id, text, toxic) rows; the empty string holds the intercept.
 
-    At most ``max_docs`` rows are used, chosen by text hash. Features are those whose share among
+    About ``max_docs`` rows are used, chosen by a hash of the id. Features are those whose share among
     toxic texts exceeds that among others most clearly. Classes weigh alike. ``penalty`` scales the
     mean squared score difference between counterfactuals.
     """
-    rows = labelled.where("text is not null and toxic is not null").orderBy(
-        F.xxhash64("text"), "text").limit(max_docs).select("text", "toxic").collect()
-    y = np.array([r["toxic"] for r in rows], float)
+    rows = training_sample(labelled.where("toxic is not null").select("doc_id", "text", "toxic"), "doc_id", max_docs)
+    texts, y = [r["text"] or "" for r in rows], np.array([r["toxic"] for r in rows], float)
     if len(set(y)) < 2:
-        return {"": float(np.where(y.any(), 5, -5))}
-    found = [features(r["text"]) for r in rows]
+        return {"": 5.0 if y.any() else -5.0}
     counts = [Counter(), Counter()]
-    for f, toxic in zip(found, y):
-        counts[int(toxic)].update(f)
+    for text, toxic in zip(texts, y):
+        counts[int(toxic)].update(features(text))
     n1, n0 = y.sum(), len(y) - y.sum()
 
     def contrast(f: str) -> float:
@@ -78,15 +76,15 @@ def fit(labelled: DataFrame, max_docs: int = 6000, max_features: int = 2000, pen
     clear = sorted((-contrast(f), f) for f, n in counts[1].items() if n >= 3 and contrast(f) > 4)[:max_features]
     index = {f: i for i, (_, f) in enumerate(clear)}
 
-    def vectors(sets: list[set[str]]) -> np.ndarray:
-        x = np.zeros((len(sets), len(index) + 1), np.float32)
-        for i, s in enumerate(sets):
-            x[i, [index[f] for f in s if f in index]] = 1
+    def vectors(texts: list[str]) -> np.ndarray:
+        x = np.zeros((len(texts), len(index) + 1), np.float32)
+        for i, text in enumerate(texts):
+            x[i, [index[f] for f in features(text) & index.keys()]] = 1
         x[:, -1] = 1
         return x
-    x = vectors(found)
-    pairs = counterfactuals([r["text"] for r in rows])
-    gaps = vectors([features(a) for a, _ in pairs]) - vectors([features(b) for _, b in pairs]) if pairs else None
+    x = vectors(texts)
+    pairs = counterfactuals(texts)
+    gaps = vectors([a for a, _ in pairs]) - vectors([b for _, b in pairs]) if pairs else None
     weight = np.where(y == 1, 0.5 / n1, 0.5 / n0)
     w, speed = np.zeros(x.shape[1]), np.zeros(x.shape[1])
     bound = 0.25 * (weight[:, None] * x * x.sum(axis=1, keepdims=True)).sum(axis=0).max() + ridge
