@@ -53,31 +53,23 @@ def daily_run_id(day) -> str:
 
 # ------------------------------------------------------------------------------- stored tables
 
-_BUILT: dict[str, str] = {}
-
-
-def _landing_key(spark: SparkSession, landing: str) -> str:
-    """Names the store built from ``landing``: its path and the size and age of its feeds."""
-    files = FileOps(spark)
-    base = landing.rstrip("/")
-    parts = [base] + [f"{name}:{files.fingerprint(f'{base}/{name}.parquet')}"
-                      for name in ("asset_feed", "bar_feed")]
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+_CURRENT: dict[str, tuple[str, BarStore]] = {}
 
 
 def stored(spark: SparkSession, landing: str) -> BarStore:
-    """The store after the catch-up stream over ``landing``; built on first use, then reused."""
+    """The tables kept for the folder ``landing``, brought up to date with what has landed since.
+
+    They lie below ``spark.marketfold.store.dir`` if the session sets it, so that other sessions go on
+    with them, and else below the session's shared folder.
+    """
     configure(spark)
-    root = f"{shared_dir(spark)}/marketfold-store-{_landing_key(spark, landing)}"
-    files = FileOps(spark)
-    if _BUILT.get(root) or files.exists(f"{root}/_COMPLETE"):
-        _BUILT[root] = root
-        return BarStore(spark, root)
-    work = new_work_dir(spark, "catchup-build")
-    run_catchup_stream(spark, landing, root, f"{work}/checkpoint")
-    files.touch(f"{root}/_COMPLETE")
-    _BUILT[root] = root
-    return BarStore(spark, root)
+    files, base = FileOps(spark), landing.rstrip("/")
+    top = spark.conf.get("spark.marketfold.store.dir", None) or shared_dir(spark)
+    root = f"{top.rstrip('/')}/marketfold-store-{hashlib.sha1(base.encode()).hexdigest()[:16]}"
+    landed = "|".join(files.fingerprint(f"{base}/{name}.parquet") for name in ("asset_feed", "bar_feed"))
+    if _CURRENT.get(root, ("", None))[0] != landed:
+        _CURRENT[root] = landed, run_catchup_stream(spark, landing, root, f"{root}/checkpoint")
+    return BarStore(spark, _CURRENT[root][1].root)
 
 
 def stored_bars(spark: SparkSession, landing: str) -> DataFrame:
@@ -111,6 +103,16 @@ def _run_seq_lookup(spark, landing, job, run_id):
                     F.lit(run_id).alias("run_id"))
 
 
+def _before(run_id):
+    """Condition for runs fetched before a run that never landed would have been.
+
+    A scheduled run covers the day in its id and is fetched after that day has ended.
+    """
+    day = F.to_date(F.regexp_extract(F.lit(run_id), r"__(\d{4}-\d{2}-\d{2})T", 1))
+    end = F.unix_date(F.date_add(day, 1)) * 86_400_000_000
+    return F.unix_micros("fetched_at") < end
+
+
 def _run_staged(spark, landing, job, run_id, purpose, universe=True):
     """A store holding every run ordered before (job, run_id); then that run applied on its own."""
     configure(spark)
@@ -118,7 +120,7 @@ def _run_staged(spark, landing, job, run_id, purpose, universe=True):
     store = BarStore(spark, new_work_dir(spark, purpose))
     seq = _run_seq_lookup(spark, landing, job, run_id)
     if seq is None:
-        store.apply(a, b, universe=universe)
+        store.seed(a.where(_before(run_id)), b.where(_before(run_id)), universe=universe)
         return store
     store.seed(a.where(run_seq() < seq), b.where(run_seq() < seq), universe=universe)
     this = (F.col("job") == job) & (F.col("run_id") == run_id)
@@ -131,21 +133,20 @@ def daily_ingest(spark, landing, day=DEFAULT_DAY):
     return _run_staged(spark, landing, DAILY_JOB, daily_run_id(day), "daily-ingest").bars()
 
 
-def history_backfill(spark, landing):
-    """Backfill from every monthly history run (one job over all months)."""
+def history_backfill(spark, landing, first=None, last=None):
+    """Backfill from the monthly history runs, all or those from month ``first`` to ``last`` (YYYY-MM)."""
     configure(spark)
-    a, b = _feeds(spark, landing)
+    month = F.regexp_extract("run_id", r"__(\d{4}-\d{2})-", 1)
+    chosen = (month >= (first or "")) & (month <= (last or "9999"))
+    a, b = (feed.where(chosen) for feed in _feeds(spark, landing))
     store = BarStore(spark, new_work_dir(spark, "history-backfill"))
     store.apply(ingest.only_job(a, HISTORY_JOB), ingest.only_job(b, HISTORY_JOB))
     return store.bars()
 
 
 def catchup_stream(spark, landing):
-    """Every landed run, read as a stream and applied once in run order, into a fresh store."""
-    configure(spark)
-    work = new_work_dir(spark, "catchup-stream")
-    store = run_catchup_stream(spark, landing, f"{work}/store", f"{work}/checkpoint")
-    return store.bars()
+    """Load every run that landed since the last call into the kept tables, and return the bars."""
+    return stored(spark, landing).bars()
 
 
 def replay_and_corrections(spark, landing):
@@ -245,7 +246,7 @@ def upsert_assets(spark, landing, job=DAILY_JOB, run_id=daily_run_id(DEFAULT_DAY
     store = BarStore(spark, new_work_dir(spark, "upsert-assets"))
     seq = _run_seq_lookup(spark, landing, job, run_id)
     if seq is None:
-        store.apply(a, None)
+        store.seed(a.where(_before(run_id)), None)
         return store.assets()
     store.seed(a.where(run_seq() < seq), None)
     store.apply(a.where((F.col("job") == job) & (F.col("run_id") == run_id)), None,
@@ -383,12 +384,15 @@ def bar_gap_report(spark, landing):
 
 
 def sql_query(spark, landing, sql="SELECT symbol, count(*) AS bars, min(date) AS first_date, "
-                                  "max(date) AS last_date FROM bars GROUP BY symbol"):
-    """Run caller-supplied SQL over the stored tables, registered as views ``bars`` and ``assets``."""
+                                  "max(date) AS last_date FROM bars GROUP BY symbol", args=None):
+    """Run caller-supplied SQL over the stored tables, registered as views ``bars`` and ``assets``.
+
+    ``args`` holds values for named (``:name``) or positional (``?``) parameters of the text.
+    """
     store = stored(spark, landing)
     store.stored_bars().createOrReplaceTempView("bars")
     store.stored_assets().createOrReplaceTempView("assets")
-    return spark.sql(sql)
+    return spark.sql(sql, args=args)
 
 
 # ------------------------------------------------------------------------------- model queries

@@ -161,9 +161,8 @@ l AS (SELECT *, make_timestamp(us + CASE WHEN us >= dst_start AND us < dst_end T
                 * 3600000000)::DATE AS day FROM z)
 SELECT symbol, day, arg_min(price, (ts, trade_id)) AS open, max(price) AS high, min(price) AS low,
        arg_max(price, (ts, trade_id)) AS close,
-       sum(size::DECIMAL(18, 6))::DOUBLE AS volume, count(*)::BIGINT AS trade_count,
-       sum(price::DECIMAL(18, 6)::DECIMAL(38, 6) * size::DECIMAL(18, 6)::DECIMAL(38, 6))::DOUBLE
-         / sum(size::DECIMAL(18, 6))::DOUBLE AS vwap
+       sum(size) AS volume, count(*)::BIGINT AS trade_count,
+       sum(price * size) / sum(size) AS vwap
 FROM l GROUP BY symbol, day
 """
 

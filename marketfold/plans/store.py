@@ -213,8 +213,10 @@ class BarStore:
             kept = self._step(f"{staging}/kept", kept)
             if on_staged is not None:
                 on_staged(kept)
-            # The touched months: bounded by the calendar, so the list is small.
-            months = sorted(r[0] for r in kept.select(month_key("date")).distinct().collect())
+            # The touched months: bounded by the calendar, so the list is small. Bars whose date
+            # cannot be read have no month and share a partition of their own.
+            months = sorted((r[0] for r in kept.select(month_key("date")).distinct().collect()),
+                            key=lambda m: (m is None, m))
 
         # 4. Assets: fold applied batches onto the stored table; publish from staging.
         if applied_assets is not None:
@@ -226,7 +228,9 @@ class BarStore:
 
         # 5. Bars: fold kept bars onto the touched months only; publish those partitions.
         if months:
-            prior = self.stored_bars().where(F.col("month").isin(months))
+            known = F.col("month").isin([m for m in months if m is not None])
+            prior = self.stored_bars().where(
+                F.coalesce(known, F.lit(False)) | (F.col("month").isNull() & F.lit(None in months)))
             merged = fold.fold_bars(kept, prior).withColumn("month", month_key("date"))
             merged = self._step(f"{staging}/bars_merged",
                                 merged.select(*STORED_BARS.fieldNames()).repartition("month"),

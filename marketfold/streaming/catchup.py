@@ -1,18 +1,22 @@
-"""Catch-up stream: every landed asset and bar run, applied once, in run order, to the store.
-
-Both landing tables are read as one stream: each row is wrapped in an envelope (kind, run keys,
-asset record or bar response) so a micro-batch carries whole runs of both kinds. ``foreachBatch``
-hands each micro-batch to ``BarStore.apply``, which skips runs already in the ledger, stages,
-key-checks and folds the rest. The stream checkpoint records offsets; the ledger and the idempotent
-fold make a re-executed micro-batch harmless, so a restart resumes after the last committed run.
-There is no watermark: a late restatement is applied at any age.
+"""Catch-up stream: every landed asset and bar run, in run order, in the stored tables.
+
+Both landing tables are read as one stream. Each micro-batch only appends its rows to a log of
+landed rows, in partitions of its own that a retry overwrites. Once the stream has caught up, the
+tables are folded from the whole log and published as a new version, which becomes current in one
+step. A run may therefore arrive in several files, or after runs fetched later, and is still checked
+and applied as a whole; a crash leaves the last version in place. With nothing new in the log the
+current version is returned as it is. There is no watermark: a late restatement counts at any age.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketfold.files import FileOps
 from marketfold.plans.store import BarStore
 from marketfold.schemas import ASSET_FEED, BAR_FEED
 from marketfold.sources import read_landed_stream
@@ -20,6 +24,8 @@ from marketfold.sources import read_landed_stream
 _ASSET_FIELDS = [f.name for f in ASSET_FEED.fields if f.name not in ("job", "run_id", "fetched_at")]
 _ASSET_TYPE = ASSET_FEED.__class__([f for f in ASSET_FEED.fields if f.name in _ASSET_FIELDS])
 _BARS_TYPE = BAR_FEED["bars"].dataType
+#: Published versions: the state of the log that each was folded from, and where its tables are.
+VERSIONS = "state string, path string"
 
 
 def envelope(asset_feed: DataFrame, bar_feed: DataFrame) -> DataFrame:
@@ -39,37 +45,48 @@ def split_envelope(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return assets, bars
 
 
+def published(spark: SparkSession, root: str, bars: bool) -> BarStore:
+    """The tables folded from the log below ``root``; folded anew only if the log has changed."""
+    files = FileOps(spark)
+    logs = [f"{root}/landed/assets"] + [f"{root}/landed/bars"] * bars
+    state = "|".join(files.fingerprint(p) for p in logs)
+    versions = spark.read.schema(VERSIONS).parquet(f"{root}/versions") if files.exists(f"{root}/versions") else None
+    if versions is not None:
+        row = versions.where(F.col("state") == state).first()
+        if row is not None:
+            return BarStore(spark, row["path"])
+    store = BarStore(spark, f"{root}/tables-{uuid.uuid4().hex[:12]}")
+    landed = [spark.read.schema(t).parquet(p).select(*t.names) if files.exists(p) else spark.createDataFrame([], t)
+              for t, p in zip((ASSET_FEED, BAR_FEED), logs)]
+    store.seed(landed[0], landed[1] if bars else None)
+    spark.createDataFrame([(state, store.root)], VERSIONS).write.mode("append").parquet(f"{root}/versions")
+    return store
+
+
 def run_catchup_stream(spark: SparkSession, landing_dir: str, store_root: str, checkpoint: str,
                        max_files_per_trigger: int | None = None) -> BarStore:
-    """Process every landed run not yet loaded, then stop (``availableNow``). Returns the store."""
-    store = BarStore(spark, store_root)
-    store.ensure_tables()
-
-    def apply_batch(df: DataFrame, batch_id: int) -> None:
-        assets, bars = split_envelope(df)
-        store.apply(assets, bars, load_id=f"batch-{batch_id}")
+    """Take in everything that landed since the last call, then stop. Returns the current tables."""
+    def log(df: DataFrame, batch_id: int) -> None:
+        for name, part in zip(("assets", "bars"), split_envelope(df)):
+            part.write.mode("overwrite").parquet(f"{store_root}/landed/{name}/batch={batch_id}")
 
     stream = envelope(read_landed_stream(spark, landing_dir, "asset_feed", max_files_per_trigger),
                       read_landed_stream(spark, landing_dir, "bar_feed", max_files_per_trigger))
-    query = (stream.writeStream.foreachBatch(apply_batch)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return store
+    caught_up(stream, log, checkpoint)
+    return published(spark, store_root, bars=True)
 
 
 def run_asset_stream(spark: SparkSession, landing_dir: str, store_root: str, checkpoint: str,
                      max_files_per_trigger: int | None = None) -> BarStore:
     """Maintain the stored asset table from asset snapshots read as a stream."""
-    store = BarStore(spark, store_root)
-    store.ensure_tables()
+    def log(df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{store_root}/landed/assets/batch={batch_id}")
 
-    def apply_batch(df: DataFrame, batch_id: int) -> None:
-        store.apply(df, None, load_id=f"batch-{batch_id}")
+    caught_up(read_landed_stream(spark, landing_dir, "asset_feed", max_files_per_trigger), log, checkpoint)
+    return published(spark, store_root, bars=False)
 
-    query = (read_landed_stream(spark, landing_dir, "asset_feed", max_files_per_trigger)
-             .writeStream.foreachBatch(apply_batch)
-             .option("checkpointLocation", checkpoint)
+
+def caught_up(stream: DataFrame, log: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    query = (stream.writeStream.foreachBatch(log).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return store

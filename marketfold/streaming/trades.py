@@ -22,6 +22,10 @@ from marketfold.files import FileOps
 from marketfold.sources import read_landed_stream
 
 
+#: Files that a batch writes for each day it touches, at most.
+WRITERS = 16
+
+
 class TradeBarStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root, self.files = spark, root.rstrip("/"), FileOps(spark)
@@ -33,17 +37,21 @@ class TradeBarStore:
         spark = self.spark
         new = unique_trades(trades).withColumn("day", ny_trade_day("ts"))
         if self.files.is_dir(self.path("ids")):
-            seen = spark.read.parquet(self.path("ids")).where(F.col("batch") != batch_id)
+            # The touched days, bounded by the calendar, prune the log's partitions.
+            days = [r["day"] for r in new.select("day").distinct().collect()]
+            seen = spark.read.parquet(self.path("ids")).where(
+                F.col("day").isin(days) & (F.col("batch") != batch_id))
             new = new.join(seen.select("day", "trade_id"), ["day", "trade_id"], "left_anti")
         staging = self.path(f"staging/batch-{batch_id}")
         new.select("day", "trade_id", "symbol", "ts", "price", "size").write.mode("overwrite") \
             .parquet(staging)
         staged = spark.read.parquet(staging).withColumn("batch", F.lit(batch_id))
         writer_opts = {"partitionOverwriteMode": "dynamic"}
-        # One file per touched day and batch in each log.
-        staged.select("day", "batch", "trade_id").repartition("day").write.mode("overwrite") \
+        # A day is written by several tasks, as a batch may hold little else than one day.
+        staged.select("day", "batch", "trade_id").repartition("day", F.pmod(F.xxhash64("trade_id"), F.lit(WRITERS))).write.mode("overwrite") \
             .options(**writer_opts).partitionBy("day", "batch").parquet(self.path("ids"))
-        ohlcv_partials(staged, keys=("symbol", "day", "batch")).repartition("day").write \
+        ohlcv_partials(staged, keys=("symbol", "day", "batch")).repartition(
+            "day", F.pmod(F.xxhash64("symbol"), F.lit(WRITERS))).write \
             .mode("overwrite").options(**writer_opts).partitionBy("day", "batch") \
             .parquet(self.path("partials"))
         self.files.delete(staging)

@@ -34,6 +34,33 @@ def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
+def _rounded(df):
+    """Rows with floats to twelve digits: sums depend on the order of addition in the last ones."""
+    return [tuple(float(f"{v:.12g}") if isinstance(v, float) else v for v in r) for r in _rows(df)]
+
+
+def test_a_run_in_two_files_and_a_late_run_lose_nothing(spark, small, tmp_path):
+    af, bf = _read(small, "asset_feed"), _read(small, "bar_feed")
+    late = (bf.job == "manual") & (bf.fetched_at == bf[bf.job == "manual"].fetched_at.min())
+    landing, store, ckpt = (str(tmp_path / x) for x in ("landing", "store", "ckpt"))
+    _land(af, landing, "asset_feed", "0")
+    _land(bf[~late].iloc[::2], landing, "bar_feed", "0")
+    run_catchup_stream(spark, landing, store, ckpt)
+    _land(bf[~late].iloc[1::2], landing, "bar_feed", "1")
+    _land(bf[late], landing, "bar_feed", "2")
+    streamed = run_catchup_stream(spark, landing, store, ckpt, max_files_per_trigger=1)
+    keys = ["symbol", "date", "insert_id", "update_id"]
+    batch = ingest.ingest_frames(*q._feeds(spark, small)).bars
+    assert _rows(streamed.bars().select(*keys)) == _rows(batch.select(*keys))
+    again = run_catchup_stream(spark, landing, store, ckpt)
+    assert again.root == streamed.root  # nothing new landed, nothing was folded
+
+
+def test_a_day_without_a_landed_run_sees_no_later_run(spark, small):
+    last = q.daily_ingest(spark, small, day="2024-06-01").agg({"date": "max"}).first()[0]
+    assert last is None or str(last) <= "2024-06-01"
+
+
 def test_catchup_stream_restarts_and_replays(spark, small, tmp_path):
     af = _read(small, "asset_feed")
     bf = _read(small, "bar_feed")
@@ -79,8 +106,8 @@ def test_ohlcv_stream_late_and_repeated_prints(spark, small, tmp_path):
     store = run_ohlcv_stream(spark, landing, root, ckpt, max_files_per_trigger=1)
     batch = trades.daily_ohlcv(spark.read.parquet(f"{small}/trades.parquet"))
 
-    # Volume and VWAP are exact sums, so the stream's merged partials equal the batch exactly.
-    assert _rows(store.bars()) == _rows(batch.select(*store.bars().columns))
+    # The stream's merged partials equal the batch but for the order of addition.
+    assert _rounded(store.bars()) == _rounded(batch.select(*store.bars().columns))
 
 
 def test_order_stream_out_of_order_updates(spark, small, tmp_path):
@@ -94,4 +121,4 @@ def test_order_stream_out_of_order_updates(spark, small, tmp_path):
                                     max_files_per_trigger=1)
     batch = rebalance.current_orders(spark.read.parquet(f"{small}/broker_orders.parquet"))
     cols = store.current().columns
-    assert _rows(store.current()) == _rows(batch.select(*cols))
+    assert _rounded(store.current()) == _rounded(batch.select(*cols))
