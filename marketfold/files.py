@@ -20,9 +20,29 @@ class FileOps:
         p, fs = self._fs(path)
         return bool(fs.exists(p))
 
-    def touch(self, path: str) -> None:
+    def names(self, path: str) -> list[str]:
+        """Names of what lies in the folder ``path``, hidden files left out; none when it is absent."""
         p, fs = self._fs(path)
-        fs.create(p, True).close()
+        found = [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
+        return sorted(n for n in found if n[0] not in "._")
+
+    def read_text(self, path: str) -> str:
+        p, fs = self._fs(path)
+        stream = fs.open(p)
+        try:
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Write a new small file, which appears under its name only once it is complete."""
+        folder, name = path.rsplit("/", 1)
+        part, fs = self._fs(f"{folder}/_{name}")
+        stream = fs.create(part, True)
+        stream.write(bytearray(text, "utf-8"))
+        stream.close()
+        if self.exists(path) or not fs.rename(part, self._fs(path)[0]):
+            raise RuntimeError(f"{path} was written by another job")
 
     def delete(self, path: str) -> None:
         p, fs = self._fs(path)

@@ -70,3 +70,18 @@ def restatement_audit(history: DataFrame) -> DataFrame:
     return history.where("restated").select(
         "symbol", "date", "job", "run_id", F.col("prev.run_id").alias("prev_update_id"),
         F.col("prev.close").alias("old_close"), F.col("close").alias("new_close"))
+
+
+def table_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row on how a stored bar table changed: rows now stored, and keys inserted, removed, changed."""
+    def state(df: DataFrame, name: str) -> DataFrame:
+        return df.select("symbol", "date", F.struct(*MEASURE_COLS, "insert_id", "update_id").alias(name))
+
+    old, new = state(before, "old"), state(after, "new")
+    both = old.unionByName(new, allowMissingColumns=True).groupBy("symbol", "date").agg(
+        F.max("old").alias("old"), F.max("new").alias("new"))
+    had, has = F.col("old").isNotNull(), F.col("new").isNotNull()
+    return both.agg(
+        F.count_if(has).alias("stored"), F.count_if(has & ~had).alias("inserted"),
+        F.count_if(had & ~has).alias("removed"),
+        F.count_if(had & has & ~F.col("old").eqNullSafe(F.col("new"))).alias("changed"))

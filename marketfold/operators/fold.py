@@ -125,6 +125,17 @@ def fold_bars(kept: DataFrame, prior: DataFrame | None = None) -> DataFrame:
     return _fold(versions, ["symbol", "date"], MEASURE_COLS)
 
 
+def fold_again(kept: DataFrame, stored: DataFrame) -> DataFrame:
+    """Stored bars after applying ``kept`` once more: its values win whatever run wrote the stored ones."""
+    values, first = [*MEASURE_COLS, "update_id", "update_seq"], ["insert_id", "insert_seq"]
+    again = fold_bars(kept)
+    both = again.withColumn("_turn", F.lit(1)).unionByName(
+        stored.select(*again.columns).withColumn("_turn", F.lit(0)))
+    return both.groupBy("symbol", "date").agg(
+        F.max_by(F.struct(*values), "_turn").alias("_new"), F.min_by(F.struct(*first), "_turn").alias("_old"),
+    ).select("symbol", "date", "_new.*", "_old.*")
+
+
 def bar_history(kept: DataFrame) -> DataFrame:
     """Kept bars with the version each one replaced (``prev``: measures and run_id, or NULL)."""
     w = Window.partitionBy("symbol", "date").orderBy("seq")

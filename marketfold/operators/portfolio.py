@@ -64,24 +64,33 @@ def fip_model(prices: DataFrame, n: int = NUM_POSITIONS, by: Sequence[str] = (),
     return top_positions(fip_candidates(eligible, by, mom_bin, id_bin, **kw), n, by)
 
 
-def backtest_returns(portfolios: DataFrame, bars: DataFrame, interval_ends: DataFrame) -> DataFrame:
-    """Return of each portfolio over the calendar month starting at its interval end.
-
-    entry = the symbol's latest non-NULL close dated before E, exit = its latest non-NULL close in
-    E's month; a position without both prices (or with entry <= 0) earns 0. ``interval_ends`` lists
-    the E to report (one column ``interval_end``); only those whose month has a stored bar are kept.
-    """
-    closes = bars.where(F.col("close").isNotNull()).groupBy("symbol", "month").agg(
+def monthly_closes(bars: DataFrame) -> DataFrame:
+    """The latest non-NULL close of every symbol and month with one."""
+    return bars.where(F.col("close").isNotNull()).groupBy("symbol", "month").agg(
         F.max_by("close", "date").alias("last_close"))
+
+
+def with_entry(portfolios: DataFrame, closes: DataFrame) -> DataFrame:
+    """Positions with ``month`` and ``entry``, the symbol's latest monthly close of an earlier month."""
     pos = portfolios.select("interval_end", "symbol", "weight",
                             month_key("interval_end").alias("month"))
-    # As-of entry price: per symbol, the latest monthly close of an earlier month.
     sweep = pos.withColumn("_kind", F.lit(0)).unionByName(
         closes.withColumn("_kind", F.lit(1)), allowMissingColumns=True)
     w = (Window.partitionBy("symbol").orderBy("month", "_kind")
          .rowsBetween(Window.unboundedPreceding, -1))
-    priced = sweep.withColumn("entry", F.last("last_close", ignorenulls=True).over(w)) \
-                  .where(F.col("_kind") == 0).drop("last_close", "_kind")
+    return sweep.withColumn("entry", F.last("last_close", ignorenulls=True).over(w)) \
+                .where(F.col("_kind") == 0).drop("last_close", "_kind")
+
+
+def backtest_returns(portfolios: DataFrame, bars: DataFrame, interval_ends: DataFrame) -> DataFrame:
+    """Return of each portfolio over the calendar month starting at its interval end.
+
+    entry = the symbol's latest non-NULL close dated before E, exit = its latest non-NULL close in
+    E's month; a position without both prices (or with entry <= 0) earns 0. ``interval_ends`` lists
+    the E to report (one column ``interval_end``); only those whose month has a stored bar are kept.
+    """
+    closes = monthly_closes(bars)
+    priced = with_entry(portfolios, closes)
     priced = priced.join(closes.withColumnRenamed("last_close", "exit"), ["symbol", "month"], "left")
     ok = F.col("entry").isNotNull() & F.col("exit").isNotNull() & (F.col("entry") > 0)
     pos_ret = F.when(ok, F.col("exit") / F.col("entry") - 1).otherwise(F.lit(0.0))
@@ -117,3 +126,47 @@ def portfolio_turnover(portfolios: DataFrame, first_end, last_end) -> DataFrame:
         F.sum((p & ~c).cast("long")).alias("removed"),
         F.sum((c & p).cast("long")).alias("kept"),
     )
+
+
+def equity_curve(portfolios: DataFrame, bars: DataFrame, first_day, last_day) -> DataFrame:
+    """Account value on every market day when the portfolios are held in turn, split anew each month.
+
+    A position grows with its symbol's latest close since the month began; one without an entry price
+    above 0 stays cash. The value starts at 1. All windows are over positions of one month or over
+    market days, of which the calendar allows few.
+    """
+    bars = bars.where(F.col("date") <= F.lit(last_day))
+    days = bars.where(F.col("date") >= F.lit(first_day)).select("date", "month").distinct()
+    held = with_entry(portfolios, monthly_closes(bars)).where("entry > 0").join(days, "month").join(
+        bars.select("symbol", "date", "close"), ["symbol", "date"], "left")
+    so_far = Window.partitionBy("month", "symbol").orderBy("date")
+    price = F.coalesce(F.last("close", ignorenulls=True).over(so_far), F.col("entry"))
+    gains = held.withColumn("gain", F.col("weight") * (price / F.col("entry") - 1)).groupBy("date").agg(
+        F.sum("gain").alias("gain"))
+    sizes = portfolios.groupBy(month_key("interval_end").alias("month")).agg(F.count("*").alias("positions"))
+    growth = 1 + F.coalesce("gain", F.lit(0.0))
+    daily = days.join(gains, "date", "left").join(sizes, "month", "left").withColumn("growth", growth)
+    order = Window.orderBy("date")
+    ends = F.coalesce(F.lead("month").over(order) != F.col("month"), F.lit(True))
+    daily = daily.withColumn("closed", F.when(ends, F.col("growth")).otherwise(1.0))
+    start = F.coalesce(F.product("closed").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(1.0))
+    daily = daily.withColumn("nav", start * F.col("growth"))
+    high = F.greatest(F.lit(1.0), F.max("nav").over(order))
+    return daily.select(
+        "date", F.coalesce("positions", F.lit(0)).cast("long").alias("positions"), "nav",
+        (F.round(F.col("nav") / F.lag("nav", 1, 1.0).over(order) - 1, 9) + 0.0).alias("ret"),
+        (F.round(F.col("nav") / high - 1, 9) + 0.0).alias("drawdown"))
+
+
+def double_sort_returns(panel: DataFrame) -> DataFrame:
+    """Mean return of the following month by momentum half and discreteness quintile.
+
+    Bins are cut over every eligible row of a cross-section, whether or not a next return is known.
+    """
+    following = F.lead(F.struct("month", "ret")).over(Window.partitionBy("symbol").orderBy("month"))
+    next_month = month_key(F.add_months(F.to_date(F.concat("month", F.lit("-01"))), 1))
+    rows = panel.withColumn("_f", following).withColumn(
+        "next_ret", F.when(F.col("_f.month") == next_month, F.col("_f.ret")))
+    return binned(eligible_universe(rows)).where(
+        "mombin is not null and idbin is not null and next_ret is not null").groupBy(
+        "date", "mombin", "idbin").agg(F.count("*").alias("stocks"), F.avg("next_ret").alias("next_ret"))

@@ -51,6 +51,23 @@ def account_cash(accounts: DataFrame) -> DataFrame:
                          decimal_text(F.col("_s.cash")).alias("cash"))
 
 
+def cash_after_liquidation(cash: DataFrame, liquidations: DataFrame, bars: DataFrame, interval_end) -> DataFrame:
+    """Cash of each account once all its positions are closed at their latest close before a date.
+
+    Buying back a short costs cash. Positions without a price are counted and bring nothing.
+    """
+    prices = bars.where(F.col("close").isNotNull() & (F.col("date") < F.lit(interval_end))).groupBy(
+        "symbol").agg(F.max_by("close", "date").alias("price"))
+    worth = F.col("qty") * F.col("price") * F.when(F.col("side") == "sell", 1).otherwise(-1)
+    closed = liquidations.join(prices, "symbol", "left").groupBy("account_id").agg(
+        F.count("*").alias("positions"), F.count_if(F.col("price").isNull()).alias("unpriced"),
+        F.sum(worth).alias("proceeds"))
+    proceeds = F.coalesce("proceeds", F.lit(0.0))
+    return cash.join(closed, "account_id", "left").select(
+        "account_id", "cash", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("positions", "unpriced")],
+        proceeds.alias("proceeds"), (F.col("cash") + proceeds).alias("cash_after"))
+
+
 def buy_orders(cash: DataFrame, holdings: list[tuple[str, float]]) -> DataFrame:
     """One market day buy per account and holding, notional = cash x weight in cents.
 

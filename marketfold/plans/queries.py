@@ -11,15 +11,16 @@ once per landing folder and reused (``stored``), as a scheduled pipeline would l
 from __future__ import annotations
 
 import hashlib
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketfold.functions import attributes_text as render_attributes
-from marketfold.functions import bar_date, month_starts, parse_date, run_seq
+from marketfold.functions import add_months, bar_date, month_starts, parse_date, run_seq
 from marketfold.operators import adjust, assets, audit, batches, fold, ingest, portfolio
 from marketfold.operators import features as feat
-from marketfold.operators import rebalance, trades
+from marketfold.operators import raw, rebalance, trades
 from marketfold.operators.binning import bin_edges as _bin_edges
 from marketfold.operators.binning import discreteness_bins as _discreteness_bins
 from marketfold.operators.binning import momentum_bins as _momentum_bins
@@ -144,6 +145,27 @@ def history_backfill(spark, landing, first=None, last=None):
     return store.bars()
 
 
+def history_reload(spark, landing, first="2023-01", last="2023-12"):
+    """Load the monthly history runs from ``first`` to ``last`` again, for today's universe.
+
+    The result is a table of its own; the kept tables stay as the landed runs made them.
+    """
+    source = stored(spark, landing)
+    runs = [daily_run_id(d) for d in month_starts(f"{first}-01", f"{last}-01")]
+    feed = read_landed(spark, landing, "bar_feed").where(
+        (F.col("job") == HISTORY_JOB) & F.col("run_id").isin(runs))
+    store = BarStore(spark, new_work_dir(spark, "history-reload"))
+    store.reload(source, feed, assets.current_symbols(source.stored_assets()))
+    return store.bars()
+
+
+def reload_plan(spark, landing, tolerance=0.01):
+    """Symbol-months to load again: bars are missing, or miss splits and dividends known by now."""
+    store = stored(spark, landing)
+    return raw.reload_plan(read_landed(spark, landing, "raw_bars"), read_landed(spark, landing, "corporate_actions"),
+                           store.bars(), assets.current_symbols(store.stored_assets()), tolerance)
+
+
 def catchup_stream(spark, landing):
     """Load every run that landed since the last call into the kept tables, and return the bars."""
     return stored(spark, landing).bars()
@@ -389,10 +411,25 @@ def sql_query(spark, landing, sql="SELECT symbol, count(*) AS bars, min(date) AS
 
     ``args`` holds values for named (``:name``) or positional (``?``) parameters of the text.
     """
-    store = stored(spark, landing)
+    return _stored_sql(spark, landing, sql, args)
+
+
+def _stored_sql(spark, landing, sql, args):
+    """Run SQL in a session of its own, so views named like the stored tables stay the caller's."""
+    own = spark.newSession()
+    own.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
+    own.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+    store = BarStore(own, stored(spark, landing).root)
     store.stored_bars().createOrReplaceTempView("bars")
     store.stored_assets().createOrReplaceTempView("assets")
-    return spark.sql(sql, args=args)
+    return own.sql(sql, args=args)
+
+
+def sql_with_arguments(spark, landing, sql="SELECT symbol, date, close FROM bars WHERE date BETWEEN :start AND :end "
+                                           "AND close >= :min_close", args=None):
+    """Run caller-supplied SQL whose values come as named arguments: by default, a month's closes from 5 up."""
+    default = {"start": parse_date("2024-12-01"), "end": parse_date("2024-12-31"), "min_close": 5.0}
+    return _stored_sql(spark, landing, sql, default if args is None else args)
 
 
 # ------------------------------------------------------------------------------- model queries
@@ -473,6 +510,18 @@ def backtest_returns(spark, landing, first=BACKTEST_FIRST, last=BACKTEST_LAST):
                                       _backtest_ends(spark, first, last))
 
 
+def backtest_equity_curve(spark, landing, first=BACKTEST_FIRST, last=BACKTEST_LAST):
+    """Daily account value and drawdown of the backtested portfolios, held one month each."""
+    end = add_months(parse_date(last), 1) - timedelta(days=1)
+    return portfolio.equity_curve(fip_backtest(spark, landing, first, last), stored_bars(spark, landing),
+                                  parse_date(first), end)
+
+
+def double_sort_returns(spark, landing):
+    """Next month's mean return by momentum half and discreteness quintile, over all history."""
+    return portfolio.double_sort_returns(feature_panel(spark, landing))
+
+
 def portfolio_turnover(spark, landing, first=BACKTEST_FIRST, last=BACKTEST_LAST):
     return portfolio.portfolio_turnover(fip_backtest(spark, landing, first, last),
                                         parse_date(first), parse_date(last))
@@ -483,6 +532,17 @@ def adjusted_bars(spark, landing):
                                 read_landed(spark, landing, "corporate_actions"))
 
 
+def adjusted_returns_check(spark, landing):
+    """Returns across every split and dividend, before and after adjustment."""
+    return raw.adjusted_returns(read_landed(spark, landing, "raw_bars"),
+                                read_landed(spark, landing, "corporate_actions"))
+
+
+def bar_trade_check(spark, landing):
+    """The vendor's unadjusted daily bars beside those made from raw trades."""
+    return raw.bar_trade_check(read_landed(spark, landing, "raw_bars"), read_landed(spark, landing, "trades"))
+
+
 def adjusted_fip_portfolio(spark, landing, interval_end=DEFAULT_END, n=portfolio.NUM_POSITIONS):
     adj = adjusted_bars(spark, landing)
     return portfolio.fip_model(feat.lookback_prices(adj, interval_end), n)
@@ -506,6 +566,12 @@ def account_cash(spark, landing):
     return rebalance.account_cash(read_landed(spark, landing, "accounts"))
 
 
+def cash_after_liquidation(spark, landing, interval_end=DEFAULT_END):
+    """What each account can spend once all its positions are sold or bought back."""
+    return rebalance.cash_after_liquidation(account_cash(spark, landing), liquidate_positions(spark, landing),
+                                            stored_bars(spark, landing), parse_date(interval_end))
+
+
 def _holdings(spark, landing, interval_end, n):
     # The portfolio has at most n rows.
     rows = fip_portfolio(spark, landing, interval_end, n).collect()

@@ -2,21 +2,24 @@
 
 Layout below a store root (a folder in the cluster's shared storage)::
 
-    assets/          asset master, one row per id, with lineage
-    bars/            daily bars, one row per (symbol, date), partitioned by month
-    ledger/          every run applied or rejected (with the reason), and the load that did it
-    quarantine/      staged rows of rejected batches, partitioned by load
-    staging/<load>/  run-scoped staging of one load; removed after a successful merge
+    assets/<load>/              asset master, one row per id, with lineage
+    bars/load=<load>/month=...  daily bars, one row per (symbol, date), of the months a load touched
+    versions/<number>.json      which asset folder and which folder of each month are current
+    ledger/                     every run applied or rejected (with the reason), and the load that did it
+    quarantine/                 staged rows of rejected batches, partitioned by load
+    staging/<load>/             run-scoped staging of one load; removed after a successful merge
 
 A load (``BarStore.apply``) takes any number of runs: it stages each batch under a run-scoped
-folder, rejects bad batches whole, folds the good ones onto the stored tables, and rewrites only the
-months its bars touch. Merged output is written to staging first and published from there, so the
-job never overwrites a table while reading it. Folding is idempotent, so a retried or replayed load
-publishes the same rows.
+folder, rejects bad batches whole, folds the good ones onto the stored tables, and writes only the
+months its bars touch. Written folders never change. A load becomes visible, assets and bars
+together, when the file of the next version appears, so a load that fails at any point leaves the
+tables as they were. Folding is idempotent, so a retried or replayed load publishes the same rows.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
 import uuid
 from collections.abc import Callable
 
@@ -44,6 +47,10 @@ STORED_ASSETS = T.StructType([T.StructField("id", S)]
 STORED_BARS = T.StructType(list(BAR_TABLE.fields) + LINEAGE_SEQ + [T.StructField("month", S)])
 
 
+#: Files that a load writes for each month, at most.
+WRITERS = 16
+
+
 class BarStore:
     """Stored asset and bar tables below ``root``, with staged, keyed, idempotent loads."""
 
@@ -57,21 +64,54 @@ class BarStore:
         return f"{self.root}/{name}"
 
     def ensure_tables(self) -> None:
-        """Create the empty stored tables when absent (bars partitioned by month)."""
-        if not self.files.is_dir(self.path("assets")):
-            self.spark.createDataFrame([], STORED_ASSETS).write.mode("overwrite").parquet(
-                self.path("assets"))
-        if not self.files.is_dir(self.path("bars")):
-            self.spark.createDataFrame([], STORED_BARS).write.mode("overwrite") \
-                .option("partitionOverwriteMode", "static").partitionBy("month") \
-                .parquet(self.path("bars"))
+        """Publish empty tables as the first version when there is none."""
+        if not self._current()["number"]:
+            self._publish()
+
+    def _current(self) -> dict:
+        """The newest version: its number, the folder of the assets, and that of each month's bars."""
+        newest = max(self.files.names(self.path("versions")), default=None)
+        if newest is None:
+            return {"number": 0, "assets": None, "bars": {}}
+        return json.loads(self.files.read_text(self.path(f"versions/{newest}")))
+
+    def _publish(self, assets: str | None = None, bars: str | None = None) -> None:
+        """Make new folders of assets and bars current; months that ``bars`` lacks stay as they are."""
+        now = self._current()
+        months = [n for n in self.files.names(self.path(bars)) if n.startswith("month=")] if bars else []
+        new = {"number": now["number"] + 1, "assets": assets or now["assets"],
+               "bars": now["bars"] | dict.fromkeys(months, bars)}
+        self.files.write_text(self.path(f"versions/{new['number']:08d}.json"), json.dumps(new))
+
+    def _write_bars(self, df: DataFrame, load: str) -> str:
+        """Write bars by month, a month by several tasks, and return their folder."""
+        folder = f"bars/load={load}"
+        rows = df.withColumn("month", month_key("date")).select(*STORED_BARS.fieldNames())
+        rows.repartition("month", F.pmod(F.xxhash64("symbol"), F.lit(WRITERS))).write.mode("overwrite") \
+            .option("partitionOverwriteMode", "static").partitionBy("month").parquet(self.path(folder))
+        return folder
+
+    def _write_assets(self, df: DataFrame, load: str) -> str:
+        folder = f"assets/{load}"
+        df.select(*STORED_ASSETS.fieldNames()).write.mode("overwrite").parquet(self.path(folder))
+        return folder
 
     def stored_assets(self) -> DataFrame:
-        return self.spark.read.schema(STORED_ASSETS).parquet(self.path("assets"))
+        folder = self._current()["assets"]
+        if folder is None:
+            return self.spark.createDataFrame([], STORED_ASSETS)
+        return self.spark.read.schema(STORED_ASSETS).parquet(self.path(folder))
 
     def stored_bars(self) -> DataFrame:
         """The stored bar table with its ``month`` partition column and lineage seqs."""
-        return self.spark.read.schema(STORED_BARS).parquet(self.path("bars"))
+        months = self._current()["bars"]
+        if not months:
+            return self.spark.createDataFrame([], STORED_BARS)
+        folders = set(months.values())
+        # Months replaced by a later load map to its folder, so a sole folder is current as a whole.
+        paths = folders if len(folders) == 1 else [f"{f}/{m}" for m, f in months.items()]
+        return self.spark.read.schema(STORED_BARS).option("basePath", self.path("bars")).parquet(
+            *map(self.path, paths)).select(*STORED_BARS.fieldNames())
 
     def assets(self) -> DataFrame:
         return self.stored_assets().select(*[f.name for f in STORED_ASSETS.fields][:18])
@@ -103,31 +143,26 @@ class BarStore:
     def seed(self, asset_feed: DataFrame, bar_feed: DataFrame | None, universe: bool = True) -> None:
         """Fill an empty store with every run of the feeds in one set-based fold.
 
-        The tables are written directly: with nothing stored yet there is no table to read while
-        writing it and none to leave half-overwritten, so the staging of ``apply`` buys nothing.
-        The result is the one ``apply`` gives for the same runs.
+        With nothing stored yet there is nothing to merge with, so no batch needs staging. The
+        result is the one ``apply`` gives for the same runs.
         """
-        if self.files.is_dir(self.path("assets")) or self.files.is_dir(self.path("bars")):
+        if self._current()["number"]:
             raise RuntimeError(f"store {self.root} is not empty")
         rows = B.asset_batch_rows(asset_feed)
         a_status = B.asset_batch_status(rows)
         status = a_status.select(F.lit("assets").alias("kind"), *B.RUN_KEYS, "status", "reason")
+        bars = None
         if bar_feed is None:
             assets = fold.fold_assets(
                 B.accepted(rows, a_status).select("id", *ASSET_PAYLOAD_COLS, "run_id", "seq"))
         else:
             f = ingest_frames(asset_feed, bar_feed, universe=universe)
-            assets = f.assets
-            f.bars.withColumn("month", month_key("date")).select(*STORED_BARS.fieldNames()) \
-                .repartition("month").write.mode("overwrite") \
-                .option("partitionOverwriteMode", "static").partitionBy("month") \
-                .parquet(self.path("bars"))
+            assets, bars = f.assets, self._write_bars(f.bars, "seed")
             status = status.unionByName(f.bar_status.select(
                 F.lit("bars").alias("kind"), *B.RUN_KEYS, "status", "reason"))
-        assets.select(*STORED_ASSETS.fieldNames()).write.mode("overwrite").parquet(
-            self.path("assets"))
-        status.withColumn("load", F.lit("seed")).write.mode("append").parquet(self.path("ledger"))
-        self.ensure_tables()
+        folder = self._write_assets(assets, "seed")
+        status.withColumn("load", F.lit("seed")).write.mode("overwrite").parquet(self.path("ledger"))
+        self._publish(folder, bars)
 
     def apply(self, asset_feed: DataFrame | None, bar_feed: DataFrame | None,
               universe: bool = True, skip_applied: bool = True, load_id: str | None = None,
@@ -135,15 +170,16 @@ class BarStore:
         """Stage, check and fold the runs of ``asset_feed`` and ``bar_feed`` into the stored tables.
 
         Runs already in the ledger are skipped unless ``skip_applied`` is False (a replay, which
-        folds them again and changes nothing). Every step writes to this load's staging folder and
-        is reused when a retry of the same load finds it finished, so a retry after a failure in
-        the middle of publishing republishes finished output instead of re-reading a half-written
-        table. ``on_staged`` is called with the staged bars to be merged (run keys, symbol, date,
+        folds them again and changes nothing). Staging lies in a folder named after the load, which
+        replaces what an earlier attempt left there. ``on_staged`` is called with the staged bars to be merged (run keys, symbol, date,
         measures) before the merge. Returns the load id and the months rewritten.
         """
         spark = self.spark
         self.ensure_tables()
-        load = sanitize(load_id or uuid.uuid4().hex[:12])
+        raw = load_id or uuid.uuid4().hex
+        # Different ids may read alike once they are safe as a folder name; the hash keeps them apart.
+        load = f"{sanitize(raw)}-{hashlib.sha1(raw.encode()).hexdigest()[:8]}"
+        attempt = f"{load}-{uuid.uuid4().hex[:8]}"
         staging = self.path(f"staging/{load}")
         done = self.ledger() if skip_applied else None
 
@@ -151,8 +187,7 @@ class BarStore:
             if done is None:
                 return df
             ran = done.where(F.col("kind") == kind).select("job", "run_id").distinct()
-            # One row per landed run: bounded by the schedule, not by the data volume.
-            return df.join(F.broadcast(ran), ["job", "run_id"], "left_anti")
+            return df.join(ran, ["job", "run_id"], "left_anti")
 
         # 1. Stage the batches under this load's folder. A load of one run (a scheduled daily run)
         #    is named after that run; a load of many runs (a micro-batch, a backfill) keeps the run
@@ -180,25 +215,24 @@ class BarStore:
         status = self._step(f"{staging}/status", status.withColumn("load", F.lit(load)))
 
         # Rejected batches keep their staged rows in quarantine, one partition per load, so a retried
-        # load rewrites the same partition. The status table is one row per run of this load.
+        # load rewrites the same partition.
         rejected = status.where(F.col("status") == "rejected").select("kind", "job", "run_id")
         if rejected.limit(1).count():
             for kind, staged in (("assets", staged_assets), ("bars", staged_bars)):
                 if staged is None:
                     continue
                 bad = rejected.where(F.col("kind") == kind).select("job", "run_id")
-                staged.join(F.broadcast(bad), ["job", "run_id"], "left_semi") \
+                staged.join(bad, ["job", "run_id"], "left_semi") \
                     .withColumn("load", F.lit(load)).write.mode("overwrite") \
                     .option("partitionOverwriteMode", "dynamic").partitionBy("load") \
                     .parquet(self.path(f"quarantine/{kind}"))
 
         def applied(df: DataFrame, kind: str) -> DataFrame:
             ok = status.where((F.col("kind") == kind) & (F.col("status") == "applied"))
-            # One row per run of this load.
-            return df.join(F.broadcast(ok.select("job", "run_id")), ["job", "run_id"], "left_semi")
+            return df.join(ok.select("job", "run_id"), ["job", "run_id"], "left_semi")
 
         # 3. Universe as of each bar run, from the asset table as it stood before this load plus
-        #    this load's asset batches. Staged before the asset table is republished.
+        #    this load's asset batches.
         prior_assets = self.stored_assets()
         applied_assets = applied(staged_assets, "assets") if staged_assets is not None else None
         months: list[str] = []
@@ -218,40 +252,42 @@ class BarStore:
             months = sorted((r[0] for r in kept.select(month_key("date")).distinct().collect()),
                             key=lambda m: (m is None, m))
 
-        # 4. Assets: fold applied batches onto the stored table; publish from staging.
+        # 4. Assets and bars: fold the applied batches onto the stored rows, bars in the touched
+        #    months only, and publish both at once.
+        asset_folder = bar_folder = None
         if applied_assets is not None:
-            merged = fold.fold_assets(
-                applied_assets.select("id", *ASSET_PAYLOAD_COLS, "run_id", "seq"), prior_assets)
-            merged = self._step(f"{staging}/assets_merged",
-                                merged.select(*STORED_ASSETS.fieldNames()))
-            merged.write.mode("overwrite").parquet(self.path("assets"))
-
-        # 5. Bars: fold kept bars onto the touched months only; publish those partitions.
+            asset_folder = self._write_assets(fold.fold_assets(
+                applied_assets.select("id", *ASSET_PAYLOAD_COLS, "run_id", "seq"), prior_assets), attempt)
         if months:
             known = F.col("month").isin([m for m in months if m is not None])
             prior = self.stored_bars().where(
                 F.coalesce(known, F.lit(False)) | (F.col("month").isNull() & F.lit(None in months)))
-            merged = fold.fold_bars(kept, prior).withColumn("month", month_key("date"))
-            merged = self._step(f"{staging}/bars_merged",
-                                merged.select(*STORED_BARS.fieldNames()).repartition("month"),
-                                partition_by="month")
-            merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-                .partitionBy("month").parquet(self.path("bars"))
-
-        # 6. Ledger (applied and rejected runs), then drop this load's staging.
+            bar_folder = self._write_bars(fold.fold_bars(kept, prior), attempt)
+        self._publish(asset_folder, bar_folder)
+
+        # 5. Ledger (applied and rejected runs), then drop this load's staging.
         status.write.mode("append").parquet(self.path("ledger"))
         self.files.delete(staging)
         return {"load": load, "months": months}
 
-    def _step(self, path: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Write ``df`` to ``path`` unless a finished earlier attempt is there; read it back."""
-        schema = df.schema
-        if not self.files.exists(f"{path}/_SUCCESS"):
-            writer = df.write.mode("overwrite")
-            if partition_by:
-                writer = writer.option("partitionOverwriteMode", "static").partitionBy(partition_by)
-            writer.parquet(path)
-        return self.spark.read.schema(schema).parquet(path)
+    def _step(self, path: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` to ``path`` in place of an earlier attempt, and read it back."""
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def reload(self, source: BarStore, bar_feed: DataFrame, symbols: DataFrame) -> None:
+        """Fill this empty store with the tables of ``source`` after loading bar runs a second time.
+
+        The runs apply in fetch order on top of the stored bars, for ``symbols`` alone. Their values
+        replace stored ones even where a later run wrote those; a stored key keeps its insert_id.
+        Rejected batches are recorded in the ledger and change nothing.
+        """
+        distinct = B.distinct_batch_bars(B.flatten_bars(bar_feed))
+        status = self._step(self.path("ledger"), B.bar_batch_status(bar_feed, distinct).select(
+            F.lit("bars").alias("kind"), *B.RUN_KEYS, "status", "reason").withColumn("load", F.lit("reload")))
+        kept = B.accepted(distinct, status).select(*BAR_ROW_COLS).join(symbols, "symbol", "left_semi")
+        bars = self._write_bars(fold.fold_again(kept, source.stored_bars()), "reload")
+        self._publish(self._write_assets(source.stored_assets(), "reload"), bars)
 
 
 def staged_assets_schema() -> T.StructType:

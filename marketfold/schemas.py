@@ -67,6 +67,9 @@ BROKER_ORDERS = _fields([("order_id", L), ("client_order_id", S), ("account_id",
 CORPORATE_ACTIONS = _fields([("symbol", S), ("ex_date", DT), ("kind", S), ("value", D),
                              ("announced_at", TS)])
 
+RAW_BARS = _fields([("symbol", S), ("date", DT), ("open", D), ("high", D), ("low", D), ("close", D),
+                    ("volume", D)])
+
 LANDED = {
     "asset_feed": ASSET_FEED,
     "bar_feed": BAR_FEED,
@@ -75,4 +78,5 @@ LANDED = {
     "positions": POSITIONS,
     "broker_orders": BROKER_ORDERS,
     "corporate_actions": CORPORATE_ACTIONS,
+    "raw_bars": RAW_BARS,
 }

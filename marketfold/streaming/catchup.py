@@ -12,13 +12,15 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketfold.files import FileOps
+from marketfold.operators.audit import table_changes
 from marketfold.plans.store import BarStore
-from marketfold.schemas import ASSET_FEED, BAR_FEED
+from marketfold.schemas import ASSET_FEED, BAR_FEED, BAR_TABLE
 from marketfold.sources import read_landed_stream
 
 _ASSET_FIELDS = [f.name for f in ASSET_FEED.fields if f.name not in ("job", "run_id", "fetched_at")]
@@ -76,6 +78,24 @@ def run_catchup_stream(spark: SparkSession, landing_dir: str, store_root: str, c
     return published(spark, store_root, bars=True)
 
 
+def catchup_with_changes(spark: SparkSession, landing_dir: str, store_root: str, checkpoint: str,
+                         before: DataFrame | None = None) -> tuple[BarStore, DataFrame]:
+    """One call of the catch-up stream, and a row on what it changed against the bars ``before``.
+
+    ``new_runs`` counts the runs of which nothing had landed until this call.
+    """
+    def runs() -> int:
+        logs = [spark.read.schema("job string, run_id string").parquet(p).select("job", "run_id")
+                for p in (f"{store_root}/landed/assets", f"{store_root}/landed/bars") if FileOps(spark).exists(p)]
+        return reduce(DataFrame.union, logs).distinct().count() if logs else 0
+
+    known = runs()
+    store = run_catchup_stream(spark, landing_dir, store_root, checkpoint)
+    before = spark.createDataFrame([], BAR_TABLE) if before is None else before
+    changes = table_changes(before, store.bars())
+    return store, changes.select(F.lit(runs() - known).cast("long").alias("new_runs"), "*")
+
+
 def run_asset_stream(spark: SparkSession, landing_dir: str, store_root: str, checkpoint: str,
                      max_files_per_trigger: int | None = None) -> BarStore:
     """Maintain the stored asset table from asset snapshots read as a stream."""

@@ -1,10 +1,10 @@
 """Current status of every broker order, kept from the order update log read as a stream.
 
-State is a table of one row per order: its latest update (by ``updated_at``) and the set of distinct
-update times seen (rows equal in order_id and updated_at are copies). The table is bucketed by a
-hash of order_id into partitions; a micro-batch rewrites only the buckets it touches. Merging takes
-the later update and the union of times, so an out-of-order update never rolls a status back and a
-re-executed micro-batch changes nothing.
+Each micro-batch appends one row per order it updates: the latest update (by ``updated_at``) and the
+set of distinct update times seen (rows equal in order_id and updated_at are copies). Readers merge
+these rows by taking the later update and the union of times, so an out-of-order update never rolls
+a status back. A re-executed micro-batch overwrites its own folder and no other, so a crash loses
+nothing.
 """
 
 from __future__ import annotations
@@ -13,51 +13,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketfold.operators.rebalance import OPEN_STATUSES
-from marketfold.files import FileOps
 from marketfold.sources import read_landed_stream
 
 ORDER_FIELDS = ["account_id", "symbol", "side", "type", "status", "updated_at"]
 
 
 class OrderStateStore:
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
-        self.spark, self.root, self.buckets, self.files = spark, root.rstrip("/"), buckets, FileOps(spark)
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.log = spark, f"{root.rstrip('/')}/updates"
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def _summarize(self, df: DataFrame) -> DataFrame:
-        return df.groupBy("order_id").agg(
+    def apply(self, updates: DataFrame, batch_id: int) -> None:
+        updates.groupBy("order_id").agg(
             F.max_by(F.struct(*ORDER_FIELDS), "updated_at").alias("latest"),
-            F.collect_set("updated_at").alias("stamps"))
+            F.collect_set("updated_at").alias("stamps"),
+        ).write.mode("overwrite").parquet(f"{self.log}/batch={batch_id}")
 
-    def apply(self, updates: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        batch = self._summarize(updates).withColumn(
-            "bucket", F.pmod(F.xxhash64("order_id"), F.lit(self.buckets)).cast("int"))
-        staging = self.path(f"staging/batch-{batch_id}")
-        batch.write.mode("overwrite").parquet(f"{staging}/batch")
-        batch = spark.read.parquet(f"{staging}/batch")
-        touched = [r[0] for r in batch.select("bucket").distinct().collect()]  # at most `buckets`
-        if not touched:
-            self.files.delete(staging)
-            return
-        parts = batch
-        if self.files.is_dir(self.path("state")):
-            prior = spark.read.parquet(self.path("state")).where(F.col("bucket").isin(touched))
-            parts = batch.unionByName(prior.select(*batch.columns))
-        merged = parts.groupBy("order_id", "bucket").agg(
+    def current(self) -> DataFrame:
+        state = self.spark.read.parquet(self.log).groupBy("order_id").agg(
             F.max_by("latest", F.col("latest.updated_at")).alias("latest"),
             F.array_distinct(F.flatten(F.collect_list("stamps"))).alias("stamps"))
-        merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket") \
-            .parquet(f"{staging}/merged")
-        spark.read.parquet(f"{staging}/merged").write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("bucket") \
-            .parquet(self.path("state"))
-        self.files.delete(staging)
-
-    def current(self) -> DataFrame:
-        state = self.spark.read.parquet(self.path("state"))
         status = F.lower(F.trim(F.col("latest.status")))
         return state.select(
             "order_id", *[F.col(f"latest.{c}").alias(c) for c in ["account_id", "symbol", "side", "type"]],

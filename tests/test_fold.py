@@ -138,29 +138,25 @@ def test_lineage_counts_are_consistent(spark, small):
     assert sorted(rejected.collect()) == sorted(keyed.collect())
 
 
-def test_retry_after_failed_publish_resumes_from_staging(spark, small, monkeypatch):
-    from pyspark.sql.readwriter import DataFrameWriter
+@pytest.mark.parametrize("step, same_load", [("_write_bars", True), ("_publish", False)])
+def test_a_load_that_fails_leaves_the_tables_as_they_were(spark, small, monkeypatch, step, same_load):
     a, b = q._feeds(spark, small)
-    clean = BarStore(spark, new_work_dir(spark, "test-clean"))
-    clean.apply(a, b, load_id="load-1")
+    early = F.col("fetched_at") < "2024-09-01"
     store = BarStore(spark, new_work_dir(spark, "test-crash"))
-    original = DataFrameWriter.parquet
-    target = store.path("bars")
-    calls = {"n": 0}
-
-    def failing(self, path, *args, **kwargs):
-        if path == target and calls["n"] == 0 and store.files.exists(
-                store.path("staging/load-1/bars_merged/_SUCCESS")):
-            calls["n"] += 1
-            raise RuntimeError("executor lost while publishing")
-        return original(self, path, *args, **kwargs)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", failing)
-    with pytest.raises(RuntimeError):
-        store.apply(a, b, load_id="load-1")
-    assert store.files.exists(store.path("staging/load-1/assets_merged/_SUCCESS"))
-    store.apply(a, b, load_id="load-1")
-    assert not store.files.exists(store.path("staging/load-1"))
+    store.seed(a.where(early), b.where(early))
+    before = sorted(store.bars().collect()), sorted(store.assets().collect())
+
+    def failing(*args, **kwargs):
+        raise RuntimeError("executor lost while publishing")
+
+    with monkeypatch.context() as m:
+        m.setattr(store, step, failing)
+        with pytest.raises(RuntimeError):
+            store.apply(a, b, load_id="load-1")
+    assert (sorted(store.bars().collect()), sorted(store.assets().collect())) == before
+    store.apply(a, b, load_id="load-1" if same_load else "load-2")
+    clean = BarStore(spark, new_work_dir(spark, "test-clean"))
+    clean.seed(a, b)
     assert sorted(store.bars().collect()) == sorted(clean.bars().collect())
     assert sorted(store.assets().collect()) == sorted(clean.assets().collect())
 
