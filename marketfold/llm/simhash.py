@@ -130,7 +130,9 @@ def verified(max_bits: int):
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
-    """Columns doc_id, text_key, print and component_id (smallest doc_id linked over any steps).
+    """Columns doc_id, text_key, print, root and component_id (smallest doc_id linked over any steps).
+
+    ``root`` is a fingerprint that names the group; a component_id may be null or shared by groups.
 
     Texts are put in lower case (A-Z), cut into words at ASCII white space and hashed as ``shingle``-word
     shingles with repeats; a text of fewer words is one shingle, and a text without words has
@@ -152,19 +154,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
     roots = components(links).withColumnRenamed("node", "print")
     named = nodes.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
     lows = named.groupBy("root").agg(F.min("low").alias("component_id"))
-    classes = named.join(lows, "root").select("print", "component_id").checkpoint()
+    classes = named.join(lows, "root").select("print", "root", "component_id").checkpoint()
     return prints.join(classes, "print")
 
 
 def keep_first_copies(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest id.
 
-    Of rows with that id but different texts one is kept, chosen by text hash. Rows equal in id and
-    text are one document and stay together.
+    Of a group's rows with that id, or of all its rows if none has an id, one text is kept, chosen
+    by text hash. Rows equal in id and text are one document and stay together.
     """
     found = near_duplicates(docs, shingle, max_bits)
     first = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy(
-        "component_id").agg(F.min("text_key").alias("text_key"))
+        "root", "component_id").agg(F.min("text_key").alias("text_key"))
     return matched(docs, first.select(F.col("component_id").alias("doc_id"), "text_key"))
 
 

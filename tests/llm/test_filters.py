@@ -87,6 +87,16 @@ def test_simhash_groups_match_all_pairs(spark, odd):
     assert kept == set(want.values()) | {None}  # the row without id is like no other
 
 
+def test_groups_without_ids_or_with_a_reused_id_each_keep_a_text(spark):
+    def text(topic):
+        return " ".join(f"{topic}{j}" for j in range(200))
+    rows = [(None, text("a")), (None, text("b")), (None, text("c")), (1, text("d")), (2, text("d")),
+            (1, text("e")), (3, text("e")), (None, text("e"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted(((r.doc_id or 0, r.text[0]) for r in simhash.keep_first_copies(docs).collect()))
+    assert kept == [(0, "a"), (0, "b"), (0, "c"), (1, "d"), (1, "e")]
+
+
 def test_quality_rules(spark, odd):
     prose = [" ".join(f"{'abcdefghij'[(i * 7 + j * j) % 10]}ord{(i * j) % 97}" for j in range(120)) for i in range(80)]
     noisy = " ".join(f"w%%%{j}$$$" for j in range(120))
