@@ -1,7 +1,10 @@
 """Filters and scans on small rows made up for the tests, checked against plain Python."""
 
 import hashlib
+import re
 from collections import defaultdict
+from itertools import product
+from re import _parser as parser
 
 import pytest
 
@@ -122,6 +125,43 @@ def test_licence_rules(spark, odd):
     assert got[0].n_words == 0 and got[9].n_words == 4
 
 
+def spellings(parsed):
+    """Texts that match a parsed expression: every alternative, with and without each optional part."""
+    parts = []
+    for kind, arg in parsed:
+        if kind is parser.LITERAL:
+            parts.append([chr(arg)])
+        elif kind is parser.IN:
+            parts.append([c for c in "0123456789abcdefghijklmnopqrstuvwxyz" if any(
+                k is parser.LITERAL and ord(c) == v or k is parser.RANGE and v[0] <= ord(c) <= v[1]
+                or k is parser.CATEGORY and c == ("7" if v is parser.CATEGORY_DIGIT else "x") for k, v in arg)])
+        elif kind is parser.BRANCH:
+            parts.append([s for branch in arg[1] for s in spellings(branch)])
+        elif kind is parser.SUBPATTERN:
+            parts.append(spellings(arg[-1]))
+        else:
+            least, most, repeated = arg
+            parts.append([s * n for n in {least, min(least + 1, most)} for s in spellings(repeated)])
+    return {"".join(p) for p in product(*parts)}
+
+
+def test_every_spelling_of_a_licence_rule_is_tried():
+    for _, root, keyword, _, expression in licenses.rules():
+        texts = spellings(parser.parse(expression))
+        assert texts and all(re.fullmatch(expression, t) for t in texts)
+        assert [t for t in texts if root not in t or keyword not in t] == [], expression
+    roots = {r[1] for r in licenses.rules()}
+    assert all(any(r in phrase for r in roots) for phrase in licenses.BASE)
+
+
+def test_spaced_licence_names(spark):
+    texts = {"Creative Commons Attribution-Non-Commercial-ShareAlike 4.0": "cc-by-nc-sa-4.0",
+             "Creative Commons Attribution-Non-Commercial 3.0": "cc-by-nc",
+             '"AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND': "warranty-disclaimer"}
+    got = licenses.detect(frame(spark, texts)).collect()
+    assert {r.text: [x.label for x in r.found] for r in got} == {t: [label] for t, label in texts.items()}
+
+
 def test_digest_of_kept_text(spark, small):
     out = {r.doc_id: r for r in lines.line_report(spark, small).collect()}
     docs = spark.read.parquet(f"{small}/documents.parquet").collect()
