@@ -23,6 +23,8 @@ INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd labe
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Never text of the page.
 HIDDEN = set("head script style noscript template textarea select svg math iframe object button title".split())
+#: What a head may hold; anything else ends it, as its end tag may be left out.
+HEAD = set("base link meta title noscript script style template".split())
 ARTICLE = {"article", "main"}
 FRAME = set("nav footer header aside form menu dialog".split())
 #: Names in class and id attributes, by what they say of the block.
@@ -40,7 +42,8 @@ ENDS_PARAGRAPH = "p"
 class Tree(HTMLParser):
     """Blocks of a page in order: parent, tag, hint of its names, region around it, linked characters.
 
-    A region is the outermost frame part around a block, or else the article it lies in.
+    A region is the outermost frame part around a block, or else the article it lies in. Forms and
+    blocks with names of frame parts may also wrap the article; the articles in the fewest of them count.
     """
 
     def __init__(self, page: str):
@@ -49,10 +52,16 @@ class Tree(HTMLParser):
         self.open: list[tuple[str, int]] = [("page", 0)]
         self.runs: list[tuple[int, list[str]]] = []
         self.hidden, self.links = 0, 0
+        self.wraps = [0]
         self.feed(page)
         self.close()
+        least = min((w for r, w in zip(self.region, self.wraps) if r == "article"), default=0)
+        self.region = ["frame" if r == "wrapped" or r == "article" and w > least else r
+                       for r, w in zip(self.region, self.wraps)]
 
     def handle_starttag(self, tag, attrs):
+        if tag == "body" or self.open[-1][0] == "head" and tag not in HEAD:
+            self.handle_endtag("head")
         if tag in VOID:
             if tag == "br":
                 self.handle_data(" ")
@@ -64,12 +73,14 @@ class Tree(HTMLParser):
                 self.handle_endtag(ENDS_PARAGRAPH)
             names = re.sub(r"[-_]", " ", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))).lower()
             hint = next((h for h, p in HINTS.items() if p.search(names) and tag not in ("html", "body")), "none")
-            around = self.region[self.open[-1][1]]
+            around, wraps = self.region[self.open[-1][1]], self.wraps[self.open[-1][1]]
             if around != "frame" and (tag in FRAME or hint == "frame"):
-                around = "frame"
-            elif around == "none" and tag in ARTICLE:
+                around = "frame" if around == "article" or tag in FRAME - {"form"} else "wrapped"
+                wraps += around == "wrapped"
+            elif around in ("none", "wrapped") and tag in ARTICLE:
                 around = "article"
             self.region.append(around)
+            self.wraps.append(wraps)
             self.parent.append(self.open[-1][1])
             self.tag.append(tag)
             self.hint.append(hint)
@@ -91,6 +102,8 @@ class Tree(HTMLParser):
                 return
 
     def handle_data(self, data):
+        if self.open[-1][0] == "head" and data.strip():
+            self.handle_endtag("head")
         if self.hidden:
             return
         node = self.open[-1][1]

@@ -55,6 +55,15 @@ def test_main_text():
     assert html.main_text("", potentials) == ""
 
 
+@pytest.mark.parametrize("start, end", [
+    ("<head><title>x</title><body>", ""), ("<head><title>x</title>", ""), ("<body><form>", "</form>"),
+    ("<body><div class='page no-sidebar'>", "</div>"), ("<body><form><div class=has-header>", "</div></form>")])
+def test_main_text_with_an_open_head_or_a_wrapped_article(start, end):
+    page = (f"<html>{start}<nav>Home</nav><article><h1>Title</h1><p>One two</p></article>"
+            f"<div class=related><article><p>Another page</p></article></div>{end}<footer>(c)</footer>")
+    assert html.main_text(page, html.Potentials()) == "Title\nOne two"
+
+
 def test_packing_round_trip(spark, small):
     file = packing.tokenizer_file()
     tokenizer = Tokenizer.from_file(file)
