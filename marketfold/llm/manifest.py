@@ -138,7 +138,7 @@ def prove(rows: DataFrame, fanout: int = 2, height: int = 12) -> DataFrame:
                          "root": pa.array([proof["root"]] * n), "proof_sha256": pa.array(digests),
                          "folded_root": pa.array(roots)})
 
-    own = placed.groupBy("tree", "part").applyInArrow(rooted, "tree string, part long, root string")
+    own = written(placed.groupBy("tree", "part").applyInArrow(rooted, "tree string, part long, root string"), "manifest-roots")
     lower = written(exchanged(own, fanout), "manifest-parts")
     # The groups' roots swap in the same way, as the parts of one tree above them.
     heads = numbered(lower.where("part = 0").select(F.lit("").alias("tree"), F.col("tree").alias("name"), "root"), ["name"])
