@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -37,7 +40,7 @@ class FileOps:
     def write_text(self, path: str, text: str) -> None:
         """Write a new small file, which appears under its name only once it is complete."""
         folder, name = path.rsplit("/", 1)
-        part, fs = self._fs(f"{folder}/_{name}")
+        part, fs = self._fs(f"{folder}/_{uuid.uuid4().hex}-{name}")
         stream = fs.create(part, True)
         stream.write(bytearray(text, "utf-8"))
         stream.close()
@@ -53,10 +56,18 @@ class FileOps:
         p, fs = self._fs(path)
         return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
-    def fingerprint(self, path: str) -> str:
-        """Total size and latest modification time below ``path`` ('-' when absent)."""
+    def data_files(self, path: str) -> dict[str, str]:
+        """Every data file at or below ``path``, with its size and time of change; none when it is absent."""
         p, fs = self._fs(path)
         if not fs.exists(p):
-            return "-"
-        summary = fs.getContentSummary(p)
-        return f"{summary.getLength()}:{summary.getFileCount()}:{fs.getFileStatus(p).getModificationTime()}"
+            return {}
+        found, listing = {}, fs.listFiles(p, True)
+        while listing.hasNext():
+            f = listing.next()
+            if f.getPath().getName()[0] not in "._":
+                found[f.getPath().toString()] = f"{f.getLen()}-{f.getModificationTime()}"
+        return found
+
+    def uri(self, path: str) -> str:
+        """``path`` as Spark writes it in a row's ``_metadata.file_path``."""
+        return re.sub("^file:/+", "file:/", self._jvm.org.apache.hadoop.fs.Path(path).toUri().toString())

@@ -7,6 +7,8 @@ batch itself, so it is computed for all batches at once with one aggregation.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,10 +66,14 @@ def accepted(rows: DataFrame, status: DataFrame) -> DataFrame:
 
 def flatten_bars(bar_feed: DataFrame) -> DataFrame:
     """One row per listed bar: identical responses once, NaN as NULL, date cut from the bar text."""
-    responses = bar_feed.dropDuplicates()
-    flat = responses.select(*RUN_KEYS, "symbol", F.inline("bars"))
+    return listed_bars(bar_feed.dropDuplicates())
+
+
+def listed_bars(responses: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per listed bar of every response, with the columns ``keep`` of the response."""
+    flat = responses.select(*RUN_KEYS, "symbol", *keep, F.inline("bars"))
     return flat.select(
-        *RUN_KEYS, "symbol", "t", bar_date("t").alias("date"),
+        *RUN_KEYS, "symbol", *keep, "t", bar_date("t").alias("date"),
         *[nan_to_null(src).alias(dst) for dst, src in BAR_MEASURES],
     )
 

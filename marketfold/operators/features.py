@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketfold.functions import lookback_bounds, month_key
+from marketfold.schemas import MONTH_PARTS
 
 # Model constants: rolling window of 11 monthly values, skipping the latest 2 rows (the current
 # and previous month), and the price floor on the previous month-end close.
@@ -37,24 +38,6 @@ def lookback_prices(bars: DataFrame, interval_end, months: int = LOOKBACK_MONTHS
     return sliced.where(F.col("date").between(F.lit(start), F.lit(end))).select("symbol", "date", "close")
 
 
-def slice_by_interval_end(bars: DataFrame, first_end, last_end,
-                          months: int = LOOKBACK_MONTHS) -> DataFrame:
-    """Copy each bar into every month-start interval end whose lookback slice holds it.
-
-    Adds ``interval_end``. A bar dated d can only belong to slices of the 15 month starts following
-    its month; the candidates are generated per row and filtered, so no join is needed and the
-    copy factor is bounded by the lookback length.
-    """
-    base = F.trunc(F.col("date"), "MM")
-    candidates = F.transform(F.sequence(F.lit(1), F.lit(months + 2)), lambda k: F.add_months(base, k))
-    out = bars.select("symbol", "date", "close", F.explode(candidates).alias("interval_end"))
-    end = F.date_sub(F.col("interval_end"), 1)
-    start = F.add_months(end, -months)
-    return out.where(
-        F.col("date").between(start, end)
-        & F.col("interval_end").between(F.lit(first_end), F.lit(last_end)))
-
-
 def daily_returns(prices: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per symbol in date order: ``filled`` close (latest non-NULL so far), ``ret`` and flags.
 
@@ -88,6 +71,47 @@ def monthly_rollup(daily: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def month_parts(bars: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Roll each month of ``bars`` (by, symbol, date, close, month) up on its own.
+
+    The first close of a month cannot be compared within it, so it is kept and ``joined_months`` does that.
+    A change of bars therefore changes the rows of its own month only.
+    """
+    daily = daily_returns(bars, [*by, "month"])
+    priced = F.when(F.col("close").isNotNull(), F.col("date"))
+    return daily.groupBy(*by, "symbol", "month").agg(
+        F.max("date").alias("date"), F.min_by("close", priced).alias("first_close"), F.max_by("close", priced).alias("close"),
+        *[F.sum(c).cast("long").alias(c) for c in ("up", "down", "total")]).select(*by, *MONTH_PARTS.names)
+
+
+def joined_months(parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The rows of ``monthly_rollup`` from those of ``month_parts``: first closes meet the last ones before."""
+    w = Window.partitionBy(*by, "symbol").orderBy("month")
+    before = F.last("close", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    rows = parts.withColumn("before", before)
+
+    def more(rises):
+        return F.coalesce(rises.cast("long"), F.lit(0))
+    return rows.select(*by, "symbol", "month", "date", "close",
+                       (F.col("up") + more(F.col("first_close") > F.col("before"))).alias("up"),
+                       (F.col("down") + more(F.col("first_close") < F.col("before"))).alias("down"), "total")
+
+
+def monthly_slices(parts: DataFrame, bars: DataFrame, first_end, last_end, months: int = LOOKBACK_MONTHS) -> DataFrame:
+    """Monthly rows of every lookback slice between two month-start interval ends, with ``interval_end``.
+
+    A slice holds ``months`` whole months, whose rows all slices share, and the last days of the month
+    before them, which are rolled up for that slice alone. No daily bar is copied.
+    """
+    month = F.to_date(F.concat("month", F.lit("-01")))
+    ends = F.transform(F.sequence(F.lit(1), F.lit(months)), lambda k: F.add_months(month, k))
+    whole = parts.select("*", F.explode(ends).alias("interval_end"))
+    end = F.add_months(F.trunc("date", "MM"), months + 1)
+    stub = bars.where(F.col("date") >= F.add_months(F.date_sub(end, 1), -months)).select("symbol", "date", "close", "month")
+    stub = month_parts(stub).withColumn("interval_end", F.add_months(month, months + 1))
+    return whole.unionByName(stub).where(F.col("interval_end").between(F.lit(first_end), F.lit(last_end)))
+
+
 def monthly_features(monthly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Imbalance, returns, skip-month momentum, information discreteness, score and lagged price.
 

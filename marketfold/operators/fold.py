@@ -94,6 +94,23 @@ def universe_events(batch_rows: DataFrame, prior: DataFrame | None = None) -> Da
     return events.select(F.col("e.symbol").alias("symbol"), "seq", F.col("e.delta").alias("delta"))
 
 
+def universe_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Where two series of membership events differ: (seq, delta), +1 where a symbol begins to differ.
+
+    A symbol differs while it is in one universe and not in the other. At any time the sum of all deltas
+    so far is the number of symbols that differ then.
+    """
+    both = old.select("symbol", "seq", F.col("delta").alias("o"), F.lit(0).alias("n")).unionByName(
+        new.select("symbol", "seq", F.lit(0).alias("o"), F.col("delta").alias("n")))
+    steps = both.groupBy("symbol", "seq").agg(F.sum("o").alias("o"), F.sum("n").alias("n"))
+    w = Window.partitionBy("symbol").orderBy("seq")
+    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    differs = ((F.sum("o").over(so_far) > 0) != (F.sum("n").over(so_far) > 0)).cast("int")
+    return steps.withColumn("differs", differs).withColumn(
+        "delta", F.col("differs") - F.lag("differs", 1, 0).over(w)).where("delta <> 0").groupBy("seq").agg(
+        F.sum("delta").alias("delta"))
+
+
 def in_universe(rows: DataFrame, events: DataFrame) -> DataFrame:
     """Keep rows (with ``symbol`` and ``seq``) whose symbol is in the universe at their seq.
 

@@ -54,7 +54,13 @@ def top_positions(candidates: DataFrame, n: int = NUM_POSITIONS,
 def fip_model(prices: DataFrame, n: int = NUM_POSITIONS, by: Sequence[str] = (),
               mom_bin: int = MOM_BIN, id_bin: int = ID_BIN, **kw) -> DataFrame:
     """Daily closes (symbol, date, close) to the portfolio (rank, symbol, weight)."""
-    eligible = eligible_universe(model_features(prices, by))
+    return portfolio(model_features(prices, by), n, by, mom_bin, id_bin, **kw)
+
+
+def portfolio(features: DataFrame, n: int = NUM_POSITIONS, by: Sequence[str] = (),
+              mom_bin: int = MOM_BIN, id_bin: int = ID_BIN, **kw) -> DataFrame:
+    """Monthly features to the portfolio (rank, symbol, weight)."""
+    eligible = eligible_universe(features)
     if not by:
         chosen = select_bins(binned(eligible, by, **kw), mom_bin, id_bin)
         top = chosen.orderBy(*candidate_order()).limit(n)

@@ -24,14 +24,13 @@ from marketfold.operators import raw, rebalance, trades
 from marketfold.operators.binning import bin_edges as _bin_edges
 from marketfold.operators.binning import discreteness_bins as _discreteness_bins
 from marketfold.operators.binning import momentum_bins as _momentum_bins
-from marketfold.files import FileOps
+from marketfold.plans.landed import RUNS, started_before
 from marketfold.plans.store import BarStore
-from marketfold.schemas import ASSET_SNAPSHOT_COLS, ASSET_TABLE, ASSET_TABLE_COLS, BAR_TABLE, \
-    BAR_TABLE_COLS, MEASURE_COLS
+from marketfold.schemas import ASSET_SNAPSHOT_COLS, ASSET_TABLE, ASSET_TABLE_COLS, BAR_TABLE, MEASURE_COLS
 from marketfold.session import configure, new_work_dir, sanitize, shared_dir
 from marketfold.sources import read_landed
 from marketfold.sources.csvio import read_csv, write_csv
-from marketfold.streaming.catchup import run_asset_stream, run_catchup_stream
+from marketfold.streaming.catchup import landing_log, run_asset_stream, run_catchup_stream
 from marketfold.streaming.orders import run_order_status_stream
 from marketfold.streaming.trades import run_ohlcv_stream
 
@@ -54,9 +53,6 @@ def daily_run_id(day) -> str:
 
 # ------------------------------------------------------------------------------- stored tables
 
-_CURRENT: dict[str, tuple[str, BarStore]] = {}
-
-
 def stored(spark: SparkSession, landing: str) -> BarStore:
     """The tables kept for the folder ``landing``, brought up to date with what has landed since.
 
@@ -64,13 +60,13 @@ def stored(spark: SparkSession, landing: str) -> BarStore:
     with them, and else below the session's shared folder.
     """
     configure(spark)
-    files, base = FileOps(spark), landing.rstrip("/")
+    root = _kept_below(spark, landing)
+    return run_catchup_stream(spark, landing, root, f"{root}/checkpoint")
+
+
+def _kept_below(spark: SparkSession, landing: str) -> str:
     top = spark.conf.get("spark.marketfold.store.dir", None) or shared_dir(spark)
-    root = f"{top.rstrip('/')}/marketfold-store-{hashlib.sha1(base.encode()).hexdigest()[:16]}"
-    landed = "|".join(files.fingerprint(f"{base}/{name}.parquet") for name in ("asset_feed", "bar_feed"))
-    if _CURRENT.get(root, ("", None))[0] != landed:
-        _CURRENT[root] = landed, run_catchup_stream(spark, landing, root, f"{root}/checkpoint")
-    return BarStore(spark, _CURRENT[root][1].root)
+    return f"{top.rstrip('/')}/marketfold-store-{hashlib.sha1(landing.rstrip('/').encode()).hexdigest()[:16]}"
 
 
 def stored_bars(spark: SparkSession, landing: str) -> DataFrame:
@@ -94,9 +90,7 @@ def refresh_assets(spark, landing):
 
 def _run_seq_lookup(spark, landing, job, run_id):
     """The (fetched_at, job, run_id) of a landed run, or None when it was never landed."""
-    a, b = _feeds(spark, landing)
-    runs = a.select(*batches.RUN_KEYS).unionByName(b.select(*batches.RUN_KEYS))
-    row = runs.where((F.col("job") == job) & (F.col("run_id") == run_id)) \
+    row = _landed_runs(spark, landing).where((F.col("job") == job) & (F.col("run_id") == run_id)) \
         .agg(F.min("fetched_at").alias("f")).first()
     if row is None or row["f"] is None:
         return None
@@ -104,6 +98,18 @@ def _run_seq_lookup(spark, landing, job, run_id):
                     F.lit(run_id).alias("run_id"))
 
 
+def _landed_runs(spark, landing):
+    """One row per landed run and file, from the log of the kept tables."""
+    gone = stored(spark, landing).version().get("gone", [])
+    return landing_log(spark, _kept_below(spark, landing)).read("runs", RUNS).where(~F.col("file").isin(gone))
+
+
+def _as_of(spark, landing, purpose, before):
+    """A store of its own that holds the kept tables as the runs satisfying ``before`` left them."""
+    return started_before(stored(spark, landing), landing_log(spark, _kept_below(spark, landing)),
+                          new_work_dir(spark, purpose), before)
+
+
 def _before(run_id):
     """Condition for runs fetched before a run that never landed would have been.
 
@@ -114,18 +120,16 @@ def _before(run_id):
     return F.unix_micros("fetched_at") < end
 
 
-def _run_staged(spark, landing, job, run_id, purpose, universe=True):
+def _run_staged(spark, landing, job, run_id, purpose):
     """A store holding every run ordered before (job, run_id); then that run applied on its own."""
     configure(spark)
-    a, b = _feeds(spark, landing)
-    store = BarStore(spark, new_work_dir(spark, purpose))
     seq = _run_seq_lookup(spark, landing, job, run_id)
     if seq is None:
-        store.seed(a.where(_before(run_id)), b.where(_before(run_id)), universe=universe)
-        return store
-    store.seed(a.where(run_seq() < seq), b.where(run_seq() < seq), universe=universe)
+        return _as_of(spark, landing, purpose, _before(run_id))
+    store = _as_of(spark, landing, purpose, run_seq() < seq)
+    a, b = _feeds(spark, landing)
     this = (F.col("job") == job) & (F.col("run_id") == run_id)
-    store.apply(a.where(this), b.where(this), universe=universe, load_id=f"{job}__{run_id}")
+    store.apply(a.where(this), b.where(this), load_id=f"{job}__{run_id}")
     return store
 
 
@@ -183,24 +187,19 @@ def replay_and_corrections(spark, landing):
 
 def bars_as_of_run(spark, landing, job=MANUAL_JOB, run_id=None):
     """The stored bar table right after run (job, run_id); empty when the run does not exist."""
-    a, b = _feeds(spark, landing)
     if run_id is None:
-        first = b.where(F.col("job") == job).orderBy("fetched_at", "run_id").select("run_id").first()
+        first = _landed_runs(spark, landing).where((F.col("job") == job) & (F.col("kind") == "bars")).orderBy(
+            "fetched_at", "run_id").select("run_id").first()
         run_id = first["run_id"] if first else None
     seq = _run_seq_lookup(spark, landing, job, run_id) if run_id is not None else None
     if seq is None:
         return spark.createDataFrame([], BAR_TABLE)
-    frames = ingest.ingest_frames(a.where(run_seq() <= seq), b.where(run_seq() <= seq))
-    return frames.bars.select(*BAR_TABLE_COLS)
+    return _as_of(spark, landing, "as-of-run", run_seq() <= seq).bars()
 
 
 def rejected_batches(spark, landing):
     """Every landed asset or bar batch the loads rejected, with the reason, from the run ledger."""
-    rejected = stored(spark, landing).rejected()
-    if rejected is None:
-        return spark.createDataFrame(
-            [], "kind string, job string, run_id string, fetched_at timestamp, reason string")
-    return rejected
+    return stored(spark, landing).rejected()
 
 
 def _frames(spark, landing, universe=True):
@@ -265,12 +264,10 @@ def upsert_assets(spark, landing, job=DAILY_JOB, run_id=daily_run_id(DEFAULT_DAY
     """Merge one run's asset batch into the asset table built from every earlier run."""
     configure(spark)
     a = read_landed(spark, landing, "asset_feed")
-    store = BarStore(spark, new_work_dir(spark, "upsert-assets"))
     seq = _run_seq_lookup(spark, landing, job, run_id)
+    store = _as_of(spark, landing, "upsert-assets", _before(run_id) if seq is None else run_seq() < seq)
     if seq is None:
-        store.seed(a.where(_before(run_id)), None)
         return store.assets()
-    store.seed(a.where(run_seq() < seq), None)
     store.apply(a.where((F.col("job") == job) & (F.col("run_id") == run_id)), None,
                 load_id=f"{job}__{run_id}")
     return store.assets()
@@ -289,8 +286,7 @@ def staged_load(spark, landing, job=DAILY_JOB, run_id=daily_run_id(DEFAULT_DAY))
     if seq is None:
         return spark.createDataFrame([], BAR_TABLE)
     a, b = _feeds(spark, landing)
-    store = BarStore(spark, new_work_dir(spark, "staged-load"))
-    store.seed(a.where(run_seq() < seq), b.where(run_seq() < seq))
+    store = _as_of(spark, landing, "staged-load", run_seq() < seq)
     this = (F.col("job") == job) & (F.col("run_id") == run_id)
     staged = {}
 
@@ -499,9 +495,9 @@ def _backtest_ends(spark, first=BACKTEST_FIRST, last=BACKTEST_LAST):
 
 def fip_backtest(spark, landing, first=BACKTEST_FIRST, last=BACKTEST_LAST, n=portfolio.NUM_POSITIONS):
     """The portfolio for every month-start interval end, all in one job."""
-    sliced = feat.slice_by_interval_end(stored_bars(spark, landing), parse_date(first), parse_date(last))
-    return portfolio.fip_model(sliced.select("interval_end", "symbol", "date", "close"), n,
-                               by=["interval_end"])
+    store, by = stored(spark, landing), ["interval_end"]
+    months = feat.monthly_slices(store.monthly(), store.stored_bars(), parse_date(first), parse_date(last))
+    return portfolio.portfolio(feat.monthly_features(feat.joined_months(months, by), by), n, by)
 
 
 def backtest_returns(spark, landing, first=BACKTEST_FIRST, last=BACKTEST_LAST):

@@ -2,10 +2,11 @@
 
 Layout below a store root (a folder in the cluster's shared storage)::
 
-    assets/<load>/              asset master, one row per id, with lineage
-    bars/load=<load>/month=...  daily bars, one row per (symbol, date), of the months a load touched
-    versions/<number>.json      which asset folder and which folder of each month are current
-    ledger/                     every run applied or rejected (with the reason), and the load that did it
+    assets/<load>/                 asset master, one row per id, with lineage
+    bars/load=<load>/month=...     daily bars, one row per (symbol, date), of the months a load touched
+    monthly/load=<load>/month=...  the same months rolled up, one row per symbol
+    ledger/<load>/                 every run applied or rejected (with the reason), and the load that did it
+    versions/<number>.json         which folders are current
     quarantine/                 staged rows of rejected batches, partitioned by load
     staging/<load>/             run-scoped staging of one load; removed after a successful merge
 
@@ -14,6 +15,7 @@ folder, rejects bad batches whole, folds the good ones onto the stored tables, a
 months its bars touch. Written folders never change. A load becomes visible, assets and bars
 together, when the file of the next version appears, so a load that fails at any point leaves the
 tables as they were. Folding is idempotent, so a retried or replayed load publishes the same rows.
+A load that started from a version which is no longer the newest fails, so none is ever lost to another.
 """
 
 from __future__ import annotations
@@ -21,7 +23,8 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +33,9 @@ from pyspark.sql import types as T
 from marketfold.files import FileOps
 from marketfold.functions import month_key
 from marketfold.operators import batches as B
-from marketfold.operators import fold
+from marketfold.operators import features, fold
 from marketfold.operators.ingest import BAR_ROW_COLS, ingest_frames
-from marketfold.schemas import ASSET_PAYLOAD, ASSET_PAYLOAD_COLS, BAR_TABLE, BAR_TABLE_COLS, S
+from marketfold.schemas import ASSET_PAYLOAD, ASSET_PAYLOAD_COLS, BAR_TABLE, BAR_TABLE_COLS, MONTH_PARTS, S
 from marketfold.session import sanitize
 
 SEQ = T.StructType([T.StructField("fetched_at", T.TimestampType()),
@@ -45,7 +48,10 @@ STORED_ASSETS = T.StructType([T.StructField("id", S)]
                              + [T.StructField("insert_id", S), T.StructField("update_id", S)]
                              + LINEAGE_SEQ)
 STORED_BARS = T.StructType(list(BAR_TABLE.fields) + LINEAGE_SEQ + [T.StructField("month", S)])
-
+LEDGER = T.StructType([T.StructField(n, T.TimestampType() if n == "fetched_at" else S)
+                       for n in ("kind", "job", "run_id", "fetched_at", "status", "reason", "load")])
+#: What a store without any load holds. Months map to the folder of the load that wrote them.
+EMPTY = {"number": 0, "bars": {}}
 
 #: Files that a load writes for each month, at most.
 WRITERS = 16
@@ -65,30 +71,37 @@ class BarStore:
 
     def ensure_tables(self) -> None:
         """Publish empty tables as the first version when there is none."""
-        if not self._current()["number"]:
-            self._publish()
+        if not self.version()["number"]:
+            self._publish(self.version())
 
-    def _current(self) -> dict:
-        """The newest version: its number, the folder of the assets, and that of each month's bars."""
+    def version(self) -> dict:
+        """The newest version: its number, the folder of each table and that of each month's bars."""
         newest = max(self.files.names(self.path("versions")), default=None)
-        if newest is None:
-            return {"number": 0, "assets": None, "bars": {}}
-        return json.loads(self.files.read_text(self.path(f"versions/{newest}")))
-
-    def _publish(self, assets: str | None = None, bars: str | None = None) -> None:
-        """Make new folders of assets and bars current; months that ``bars`` lacks stay as they are."""
-        now = self._current()
-        months = [n for n in self.files.names(self.path(bars)) if n.startswith("month=")] if bars else []
-        new = {"number": now["number"] + 1, "assets": assets or now["assets"],
-               "bars": now["bars"] | dict.fromkeys(months, bars)}
+        return json.loads(self.files.read_text(self.path(f"versions/{newest}"))) if newest else EMPTY
+
+    def _publish(self, base: dict, bars: str | None = None, months: Iterable[str] = (), **tables) -> None:
+        """Make new ``tables`` and the months of the load ``bars`` current, on top of the version ``base``.
+
+        ``months`` names those that the load wrote anew; the ones it left without a row go. Fails if
+        another load has published since ``base`` was read.
+        """
+        written = [m for m in self.files.names(self.path(f"bars/{bars}")) if m.startswith("month=")] if bars else []
+        kept = {m: load for m, load in base["bars"].items() if m not in set(months)}
+        new = base | tables | {"number": base["number"] + 1,
+                               "bars": kept | {m: self.path(f"bars/{bars}") for m in written}}
         self.files.write_text(self.path(f"versions/{new['number']:08d}.json"), json.dumps(new))
 
     def _write_bars(self, df: DataFrame, load: str) -> str:
-        """Write bars by month, a month by several tasks, and return their folder."""
-        folder = f"bars/load={load}"
+        """Write bars by month, a month by several tasks, then their monthly rows; return the load's folder."""
+        folder = f"load={load}"
         rows = df.withColumn("month", month_key("date")).select(*STORED_BARS.fieldNames())
         rows.repartition("month", F.pmod(F.xxhash64("symbol"), F.lit(WRITERS))).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "static").partitionBy("month").parquet(self.path(folder))
+            .option("partitionOverwriteMode", "static").partitionBy("month").parquet(self.path(f"bars/{folder}"))
+        months = [self.path(f"bars/{folder}/{m}") for m in self.files.names(self.path(f"bars/{folder}"))]
+        if months:
+            written = self.spark.read.schema(STORED_BARS).option("basePath", self.path(f"bars/{folder}")).parquet(*months)
+            features.month_parts(written).write.mode("overwrite").option("partitionOverwriteMode", "static") \
+                .partitionBy("month").parquet(self.path(f"monthly/{folder}"))
         return folder
 
     def _write_assets(self, df: DataFrame, load: str) -> str:
@@ -96,22 +109,40 @@ class BarStore:
         df.select(*STORED_ASSETS.fieldNames()).write.mode("overwrite").parquet(self.path(folder))
         return folder
 
-    def stored_assets(self) -> DataFrame:
-        folder = self._current()["assets"]
+    def table(self, name: str, schema: T.StructType, version: dict | None = None) -> DataFrame:
+        """A table that is written anew as a whole: assets, ledger or universe."""
+        folder = (version or self.version()).get(name)
         if folder is None:
-            return self.spark.createDataFrame([], STORED_ASSETS)
-        return self.spark.read.schema(STORED_ASSETS).parquet(self.path(folder))
-
-    def stored_bars(self) -> DataFrame:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(folder))
+
+    def stored_assets(self, version: dict | None = None) -> DataFrame:
+        return self.table("assets", STORED_ASSETS, version)
+
+    def by_month(self, name: str, schema: T.StructType, version: dict | None = None) -> DataFrame:
+        """A table kept by month, ``bars`` or ``monthly``, with its ``month`` partition column."""
+        months = (version or self.version())["bars"]
+        # Months may lie in the folders of another store that this one was started from.
+        roots: dict[str, list[str]] = {}
+        for month, load in months.items():
+            roots.setdefault(load.rsplit("/", 2)[0], []).append(f"{load.rsplit('/', 1)[1]}/{month}")
+        parts = []
+        for root, paths in roots.items():
+            # A sole load whose months are all current is read as a whole, which saves listing each.
+            loads = {p.split("/")[0] for p in paths}
+            if len(loads) == 1 and {m for m in self.files.names(f"{root}/{name}/{min(loads)}")} == {p.split("/")[1] for p in paths}:
+                paths = list(loads)
+            parts.append(self.spark.read.schema(schema).option("basePath", f"{root}/{name}").parquet(
+                *[f"{root}/{name}/{p}" for p in paths]).select(*schema.fieldNames()))
+        return reduce(DataFrame.unionAll, parts) if parts else self.spark.createDataFrame([], schema)
+
+    def stored_bars(self, version: dict | None = None) -> DataFrame:
         """The stored bar table with its ``month`` partition column and lineage seqs."""
-        months = self._current()["bars"]
-        if not months:
-            return self.spark.createDataFrame([], STORED_BARS)
-        folders = set(months.values())
-        # Months replaced by a later load map to its folder, so a sole folder is current as a whole.
-        paths = folders if len(folders) == 1 else [f"{f}/{m}" for m, f in months.items()]
-        return self.spark.read.schema(STORED_BARS).option("basePath", self.path("bars")).parquet(
-            *map(self.path, paths)).select(*STORED_BARS.fieldNames())
+        return self.by_month("bars", STORED_BARS, version)
+
+    def monthly(self) -> DataFrame:
+        """The monthly rows of the stored bars, as ``features.month_parts`` gives them."""
+        return self.by_month("monthly", MONTH_PARTS)
 
     def assets(self) -> DataFrame:
         return self.stored_assets().select(*[f.name for f in STORED_ASSETS.fields][:18])
@@ -119,25 +150,23 @@ class BarStore:
     def bars(self) -> DataFrame:
         return self.stored_bars().select(*BAR_TABLE_COLS)
 
-    def _read_optional(self, name: str) -> DataFrame | None:
-        if self.files.exists(self.path(name)):
-            return self.spark.read.parquet(self.path(name))
-        return None
-
-    def rejected(self) -> DataFrame | None:
+    def rejected(self) -> DataFrame:
         """Batches rejected by their key check: kind, job, run_id, fetched_at, reason."""
-        df = self._read_optional("ledger")
-        if df is None:
-            return None
-        return df.where(F.col("status") == "rejected").select(
+        return self.ledger().where(F.col("status") == "rejected").select(
             "kind", "job", "run_id", "fetched_at", "reason").distinct()
 
-    def ledger(self) -> DataFrame | None:
-        return self._read_optional("ledger")
+    def ledger(self, version: dict | None = None) -> DataFrame:
+        return self.table("ledger", LEDGER, version)
+
+    def _write(self, name: str, df: DataFrame, load: str) -> str:
+        folder = f"{name}/{load}"
+        df.write.mode("overwrite").parquet(self.path(folder))
+        return folder
 
     def quarantined(self, kind: str) -> DataFrame | None:
         """Staged rows of rejected batches (kind 'assets' or 'bars'), with the load that set them aside."""
-        return self._read_optional(f"quarantine/{kind}")
+        path = self.path(f"quarantine/{kind}")
+        return self.spark.read.parquet(path) if self.files.exists(path) else None
 
     # ----------------------------------------------------------------------------------- loads
     def seed(self, asset_feed: DataFrame, bar_feed: DataFrame | None, universe: bool = True) -> None:
@@ -146,7 +175,8 @@ class BarStore:
         With nothing stored yet there is nothing to merge with, so no batch needs staging. The
         result is the one ``apply`` gives for the same runs.
         """
-        if self._current()["number"]:
+        base = self.version()
+        if base["number"]:
             raise RuntimeError(f"store {self.root} is not empty")
         rows = B.asset_batch_rows(asset_feed)
         a_status = B.asset_batch_status(rows)
@@ -161,8 +191,8 @@ class BarStore:
             status = status.unionByName(f.bar_status.select(
                 F.lit("bars").alias("kind"), *B.RUN_KEYS, "status", "reason"))
         folder = self._write_assets(assets, "seed")
-        status.withColumn("load", F.lit("seed")).write.mode("overwrite").parquet(self.path("ledger"))
-        self._publish(folder, bars)
+        ledger = self._write("ledger", status.withColumn("load", F.lit("seed")), "seed")
+        self._publish(base, bars, assets=folder, ledger=ledger)
 
     def apply(self, asset_feed: DataFrame | None, bar_feed: DataFrame | None,
               universe: bool = True, skip_applied: bool = True, load_id: str | None = None,
@@ -176,12 +206,13 @@ class BarStore:
         """
         spark = self.spark
         self.ensure_tables()
+        base = self.version()
         raw = load_id or uuid.uuid4().hex
         # Different ids may read alike once they are safe as a folder name; the hash keeps them apart.
         load = f"{sanitize(raw)}-{hashlib.sha1(raw.encode()).hexdigest()[:8]}"
         attempt = f"{load}-{uuid.uuid4().hex[:8]}"
         staging = self.path(f"staging/{load}")
-        done = self.ledger() if skip_applied else None
+        done = self.ledger(base) if skip_applied else None
 
         def not_done(df: DataFrame, kind: str) -> DataFrame:
             if done is None:
@@ -233,7 +264,7 @@ class BarStore:
 
         # 3. Universe as of each bar run, from the asset table as it stood before this load plus
         #    this load's asset batches.
-        prior_assets = self.stored_assets()
+        prior_assets = self.stored_assets(base)
         applied_assets = applied(staged_assets, "assets") if staged_assets is not None else None
         months: list[str] = []
         if staged_bars is not None:
@@ -253,20 +284,18 @@ class BarStore:
                             key=lambda m: (m is None, m))
 
         # 4. Assets and bars: fold the applied batches onto the stored rows, bars in the touched
-        #    months only, and publish both at once.
-        asset_folder = bar_folder = None
+        #    months only, and publish both with the ledger at once. Then drop this load's staging.
+        new, bar_folder = {"ledger": self._write("ledger", self.ledger(base).unionByName(status.select(*LEDGER.names)), attempt)}, None
         if applied_assets is not None:
-            asset_folder = self._write_assets(fold.fold_assets(
+            new["assets"] = self._write_assets(fold.fold_assets(
                 applied_assets.select("id", *ASSET_PAYLOAD_COLS, "run_id", "seq"), prior_assets), attempt)
         if months:
             known = F.col("month").isin([m for m in months if m is not None])
-            prior = self.stored_bars().where(
+            prior = self.stored_bars(base).where(
                 F.coalesce(known, F.lit(False)) | (F.col("month").isNull() & F.lit(None in months)))
             bar_folder = self._write_bars(fold.fold_bars(kept, prior), attempt)
-        self._publish(asset_folder, bar_folder)
-
-        # 5. Ledger (applied and rejected runs), then drop this load's staging.
-        status.write.mode("append").parquet(self.path("ledger"))
+        # Only the landing log knows which files and universe the tables stand for, so that is left open.
+        self._publish(base, bar_folder, universe=None, landed={}, **new)
         self.files.delete(staging)
         return {"load": load, "months": months}
 
@@ -283,11 +312,12 @@ class BarStore:
         Rejected batches are recorded in the ledger and change nothing.
         """
         distinct = B.distinct_batch_bars(B.flatten_bars(bar_feed))
-        status = self._step(self.path("ledger"), B.bar_batch_status(bar_feed, distinct).select(
+        base = self.version()
+        status = self._step(self.path("ledger/reload"), B.bar_batch_status(bar_feed, distinct).select(
             F.lit("bars").alias("kind"), *B.RUN_KEYS, "status", "reason").withColumn("load", F.lit("reload")))
         kept = B.accepted(distinct, status).select(*BAR_ROW_COLS).join(symbols, "symbol", "left_semi")
         bars = self._write_bars(fold.fold_again(kept, source.stored_bars()), "reload")
-        self._publish(self._write_assets(source.stored_assets(), "reload"), bars)
+        self._publish(base, bars, assets=self._write_assets(source.stored_assets(), "reload"), ledger="ledger/reload")
 
 
 def staged_assets_schema() -> T.StructType:

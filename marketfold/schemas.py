@@ -51,6 +51,10 @@ BAR_TABLE = _fields([("symbol", S), ("date", DT)] + [(m, D) for m in MEASURE_COL
                     + [("insert_id", S), ("update_id", S)])
 BAR_TABLE_COLS = [f.name for f in BAR_TABLE.fields]
 
+# Monthly rows that depend on the bars of their own month alone.
+MONTH_PARTS = _fields([("symbol", S), ("date", DT), ("first_close", D), ("close", D), ("up", L), ("down", L),
+                       ("total", L), ("month", S)])
+
 TRADES = _fields([("trade_id", L), ("symbol", S), ("ts", TS), ("price", D), ("size", D),
                   ("exchange", S), ("conditions", T.ArrayType(S, True)), ("received_at", TS)])
 

@@ -1,81 +1,57 @@
 """Catch-up stream: every landed asset and bar run, in run order, in the stored tables.
 
-Both landing tables are read as one stream. Each micro-batch only appends its rows to a log of
-landed rows, in partitions of its own that a retry overwrites. Once the stream has caught up, the
-tables are folded from the whole log and published as a new version, which becomes current in one
-step. A run may therefore arrive in several files, or after runs fetched later, and is still checked
-and applied as a whole; a crash leaves the last version in place. With nothing new in the log the
-current version is returned as it is. There is no watermark: a late restatement counts at any age.
+Each call compares the landed files with those that the tables stand for. New and replaced files are
+announced in a folder that is read as a stream, so a call that was cut off goes on where it stopped.
+Each micro-batch adds the rows of some files to the landing log. Once the stream has caught up, the
+months that the files affect are folded from the log and published as a new version in one step. A run
+may therefore arrive in several files, or after runs fetched later, and is still checked and applied as
+a whole. The tables always equal a load of everything that lies in the landing folder: a replaced file
+counts with its new rows alone, and a file taken away no longer counts. With no file changed, nothing
+is read. There is no watermark: a late restatement counts at any age.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketfold.files import FileOps
 from marketfold.operators.audit import table_changes
+from marketfold.plans.landed import RUNS, LandingLog, landed_files, refresh
 from marketfold.plans.store import BarStore
-from marketfold.schemas import ASSET_FEED, BAR_FEED, BAR_TABLE
-from marketfold.sources import read_landed_stream
-
-_ASSET_FIELDS = [f.name for f in ASSET_FEED.fields if f.name not in ("job", "run_id", "fetched_at")]
-_ASSET_TYPE = ASSET_FEED.__class__([f for f in ASSET_FEED.fields if f.name in _ASSET_FIELDS])
-_BARS_TYPE = BAR_FEED["bars"].dataType
-#: Published versions: the state of the log that each was folded from, and where its tables are.
-VERSIONS = "state string, path string"
-
-
-def envelope(asset_feed: DataFrame, bar_feed: DataFrame) -> DataFrame:
-    """One stream of both landing tables: kind, job, run_id, fetched_at, asset, symbol, bars."""
-    a = asset_feed.select(F.lit("assets").alias("kind"), "job", "run_id", "fetched_at",
-                          F.struct(*_ASSET_FIELDS).alias("asset"),
-                          F.lit(None).cast("string").alias("symbol"),
-                          F.lit(None).cast(_BARS_TYPE).alias("bars"))
-    b = bar_feed.select(F.lit("bars").alias("kind"), "job", "run_id", "fetched_at",
-                        F.lit(None).cast(_ASSET_TYPE).alias("asset"), "symbol", "bars")
-    return a.unionByName(b)
-
-
-def split_envelope(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    assets = df.where(F.col("kind") == "assets").select("job", "run_id", "fetched_at", "asset.*")
-    bars = df.where(F.col("kind") == "bars").select("job", "run_id", "fetched_at", "symbol", "bars")
-    return assets, bars
-
-
-def published(spark: SparkSession, root: str, bars: bool) -> BarStore:
-    """The tables folded from the log below ``root``; folded anew only if the log has changed."""
-    files = FileOps(spark)
-    logs = [f"{root}/landed/assets"] + [f"{root}/landed/bars"] * bars
-    state = "|".join(files.fingerprint(p) for p in logs)
-    versions = spark.read.schema(VERSIONS).parquet(f"{root}/versions") if files.exists(f"{root}/versions") else None
-    if versions is not None:
-        row = versions.where(F.col("state") == state).first()
-        if row is not None:
-            return BarStore(spark, row["path"])
-    store = BarStore(spark, f"{root}/tables-{uuid.uuid4().hex[:12]}")
-    landed = [spark.read.schema(t).parquet(p).select(*t.names) if files.exists(p) else spark.createDataFrame([], t)
-              for t, p in zip((ASSET_FEED, BAR_FEED), logs)]
-    store.seed(landed[0], landed[1] if bars else None)
-    spark.createDataFrame([(state, store.root)], VERSIONS).write.mode("append").parquet(f"{root}/versions")
-    return store
+from marketfold.schemas import BAR_TABLE
 
+ARRIVAL = "table string, path string, file string"
+TABLES = ["asset_feed", "bar_feed"]
 
-def run_catchup_stream(spark: SparkSession, landing_dir: str, store_root: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None) -> BarStore:
-    """Take in everything that landed since the last call, then stop. Returns the current tables."""
-    def log(df: DataFrame, batch_id: int) -> None:
-        for name, part in zip(("assets", "bars"), split_envelope(df)):
-            part.write.mode("overwrite").parquet(f"{store_root}/landed/{name}/batch={batch_id}")
 
-    stream = envelope(read_landed_stream(spark, landing_dir, "asset_feed", max_files_per_trigger),
-                      read_landed_stream(spark, landing_dir, "bar_feed", max_files_per_trigger))
-    caught_up(stream, log, checkpoint)
-    return published(spark, store_root, bars=True)
+def landing_log(spark: SparkSession, store_root: str) -> LandingLog:
+    return LandingLog(spark, f"{store_root}/landed")
+
+
+def run_catchup_stream(spark: SparkSession, landing_dir: str, store_root: str, checkpoint: str,
+                       max_files_per_trigger: int | None = None, tables: list[str] = TABLES) -> BarStore:
+    """Take in everything that landed or changed since the last call, then stop. Returns the current tables."""
+    store, log, files = BarStore(spark, f"{store_root}/tables"), landing_log(spark, store_root), FileOps(spark)
+    known, now = store.version().get("landed", {}), landed_files(spark, landing_dir, tables)
+    if known == now and known:
+        return store
+    new = [k for k in now if known.get(k) != now[k]]
+    step = max_files_per_trigger or max(1, len(new))
+    for i in range(0, len(new), step):
+        lines = [json.dumps({"table": k.split(" ", 1)[0], "path": k.split(" ", 1)[1], "file": now[k]}) for k in new[i:i + step]]
+        files.write_text(f"{store_root}/arrivals/{uuid.uuid4().hex}.json", "\n".join(lines))
+    if new:
+        arrivals = spark.readStream.schema(ARRIVAL).option("maxFilesPerTrigger", 1).json(f"{store_root}/arrivals")
+        # A micro-batch is one short list of file names.
+        query = (arrivals.writeStream.foreachBatch(lambda df, _: log.add([tuple(r) for r in df.distinct().collect()]))
+                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+        query.awaitTermination()
+    refresh(store, log, now)
+    return store
 
 
 def catchup_with_changes(spark: SparkSession, landing_dir: str, store_root: str, checkpoint: str,
@@ -85,9 +61,7 @@ def catchup_with_changes(spark: SparkSession, landing_dir: str, store_root: str,
     ``new_runs`` counts the runs of which nothing had landed until this call.
     """
     def runs() -> int:
-        logs = [spark.read.schema("job string, run_id string").parquet(p).select("job", "run_id")
-                for p in (f"{store_root}/landed/assets", f"{store_root}/landed/bars") if FileOps(spark).exists(p)]
-        return reduce(DataFrame.union, logs).distinct().count() if logs else 0
+        return landing_log(spark, store_root).read("runs", RUNS).select("job", "run_id").distinct().count()
 
     known = runs()
     store = run_catchup_stream(spark, landing_dir, store_root, checkpoint)
@@ -99,14 +73,4 @@ def catchup_with_changes(spark: SparkSession, landing_dir: str, store_root: str,
 def run_asset_stream(spark: SparkSession, landing_dir: str, store_root: str, checkpoint: str,
                      max_files_per_trigger: int | None = None) -> BarStore:
     """Maintain the stored asset table from asset snapshots read as a stream."""
-    def log(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{store_root}/landed/assets/batch={batch_id}")
-
-    caught_up(read_landed_stream(spark, landing_dir, "asset_feed", max_files_per_trigger), log, checkpoint)
-    return published(spark, store_root, bars=False)
-
-
-def caught_up(stream: DataFrame, log: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    query = (stream.writeStream.foreachBatch(log).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    return run_catchup_stream(spark, landing_dir, store_root, checkpoint, max_files_per_trigger, ["asset_feed"])

@@ -52,8 +52,9 @@ def test_a_run_in_two_files_and_a_late_run_lose_nothing(spark, small, tmp_path):
     keys = ["symbol", "date", "insert_id", "update_id"]
     batch = ingest.ingest_frames(*q._feeds(spark, small)).bars
     assert _rows(streamed.bars().select(*keys)) == _rows(batch.select(*keys))
+    number = streamed.version()
     again = run_catchup_stream(spark, landing, store, ckpt)
-    assert again.root == streamed.root  # nothing new landed, nothing was folded
+    assert again.version() == number  # nothing new landed, nothing was folded
 
 
 def test_a_day_without_a_landed_run_sees_no_later_run(spark, small):
