@@ -53,10 +53,6 @@ LEDGER = T.StructType([T.StructField(n, T.TimestampType() if n == "fetched_at" e
 #: What a store without any load holds. Months map to the folder of the load that wrote them.
 EMPTY = {"number": 0, "bars": {}}
 
-#: Files that a load writes for each month, at most.
-WRITERS = 16
-
-
 class BarStore:
     """Stored asset and bar tables below ``root``, with staged, keyed, idempotent loads."""
 
@@ -92,15 +88,16 @@ class BarStore:
         self.files.write_text(self.path(f"versions/{new['number']:08d}.json"), json.dumps(new))
 
     def _write_bars(self, df: DataFrame, load: str) -> str:
-        """Write bars by month, a month by several tasks, then their monthly rows; return the load's folder."""
+        """Write bars by month, then their monthly rows; return the load's folder."""
         folder = f"load={load}"
         rows = df.withColumn("month", month_key("date")).select(*STORED_BARS.fieldNames())
-        rows.repartition("month", F.pmod(F.xxhash64("symbol"), F.lit(WRITERS))).write.mode("overwrite") \
+        # Rebalancing gives a large month several tasks and small ones a file each.
+        rows.hint("rebalance", "month").write.mode("overwrite") \
             .option("partitionOverwriteMode", "static").partitionBy("month").parquet(self.path(f"bars/{folder}"))
         months = [self.path(f"bars/{folder}/{m}") for m in self.files.names(self.path(f"bars/{folder}"))]
         if months:
             written = self.spark.read.schema(STORED_BARS).option("basePath", self.path(f"bars/{folder}")).parquet(*months)
-            features.month_parts(written).write.mode("overwrite").option("partitionOverwriteMode", "static") \
+            features.month_parts(written).hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "static") \
                 .partitionBy("month").parquet(self.path(f"monthly/{folder}"))
         return folder
 
