@@ -24,6 +24,39 @@ def clean_actions(actions: DataFrame) -> DataFrame:
         "symbol", "ex_date", "kind", "value").distinct()
 
 
+def action_factors(bars: DataFrame, actions: DataFrame) -> DataFrame:
+    """Price and volume factor of every action that counts: symbol, ex_date, known_from and the factors.
+
+    ``bars`` (symbol, date, close) give dividends their reference close. Dividends without one or with a
+    factor of 0 or less are left out, and so are splits whose value is not above 0. ``known_from`` is the
+    first announcement.
+    """
+    a = actions.where(F.col("value").isNotNull()).groupBy("symbol", "ex_date", "kind", "value").agg(
+        F.min("announced_at").alias("known_from"))
+    rows = bars.select("symbol", "date", F.struct("close").alias("bar")).unionByName(
+        a.withColumn("date", F.col("ex_date")), allowMissingColumns=True)
+    # Actions come before the bar of their day.
+    before = Window.partitionBy("symbol").orderBy("date", F.col("bar").isNotNull()).rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("ref", F.last("bar", ignorenulls=True).over(before)["close"]).where(F.col("ex_date").isNotNull())
+    split = F.col("kind").isin(SPLIT_KINDS) & (F.col("value") > 0)
+    price = F.when(split, 1 / F.col("value")).when(
+        F.col("kind") == DIVIDEND_KIND, 1 - F.try_divide(F.col("value"), F.col("ref")))
+    return rows.select("symbol", "ex_date", "known_from", price.alias("price_factor"),
+                       F.when(split, F.col("value")).otherwise(1.0).alias("volume_factor")).where("price_factor > 0")
+
+
+def factor_periods(factors: DataFrame) -> DataFrame:
+    """Factors of each symbol by period between ex-dates, the last one without an end and with factors of 1."""
+    dates = factors.groupBy("symbol", "ex_date").agg(
+        F.product("price_factor").alias("p"), F.product("volume_factor").alias("v"))
+    ends = dates.unionByName(dates.select("symbol").distinct(), allowMissingColumns=True)
+    w = Window.partitionBy("symbol").orderBy(F.col("ex_date").asc_nulls_last())
+    later = w.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    return ends.select("symbol", F.row_number().over(w).alias("period"), F.lag("ex_date").over(w).alias("valid_from"),
+                       F.col("ex_date").alias("valid_to"), F.coalesce(F.product("p").over(later), F.lit(1.0)).alias("price_factor"),
+                       F.coalesce(F.product("v").over(later), F.lit(1.0)).alias("volume_factor"))
+
+
 def adjusted_bars(bars: DataFrame, actions: DataFrame) -> DataFrame:
     """Stored bars with prices and volume adjusted for all later splits and dividends."""
     cols = ["symbol", "date", *PRICE_COLS, "volume", "trade_count"]

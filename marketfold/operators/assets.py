@@ -61,6 +61,19 @@ def asset_change_log(applied_rows: DataFrame) -> DataFrame:
     return out.where(F.size("changed_columns") > 0)
 
 
+def asset_history(applied_rows: DataFrame) -> DataFrame:
+    """Every version of each asset with the time it was valid; ``valid_to`` is NULL for the current one.
+
+    A version ends when a batch changes one of its columns (NULL equals NULL). Of batches fetched at the same
+    moment the last one counts. An id that later batches lack keeps its version.
+    """
+    at = applied_rows.groupBy("id", F.col("fetched_at").alias("valid_from")).agg(
+        F.max_by(F.struct(*ASSET_PAYLOAD_COLS), "seq").alias("version"))
+    w = Window.partitionBy("id").orderBy("valid_from")
+    changes = at.withColumn("before", F.lag("version").over(w)).where(~F.col("version").eqNullSafe(F.col("before")))
+    return changes.select("id", "version.*", "valid_from", F.lead("valid_from").over(w).alias("valid_to"))
+
+
 def universe_history(applied_rows: DataFrame, applied_status: DataFrame) -> DataFrame:
     """Universe size after each applied asset batch and symbols added or removed by it."""
     events = universe_events(applied_rows)

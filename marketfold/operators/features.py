@@ -97,7 +97,8 @@ def joined_months(parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
                        (F.col("down") + more(F.col("first_close") < F.col("before"))).alias("down"), "total")
 
 
-def monthly_slices(parts: DataFrame, bars: DataFrame, first_end, last_end, months: int = LOOKBACK_MONTHS) -> DataFrame:
+def monthly_slices(parts: DataFrame, bars: DataFrame, first_end, last_end, months: int = LOOKBACK_MONTHS,
+                   by: Sequence[str] = ()) -> DataFrame:
     """Monthly rows of every lookback slice between two month-start interval ends, with ``interval_end``.
 
     A slice holds ``months`` whole months, whose rows all slices share, and the last days of the month
@@ -107,8 +108,8 @@ def monthly_slices(parts: DataFrame, bars: DataFrame, first_end, last_end, month
     ends = F.transform(F.sequence(F.lit(1), F.lit(months)), lambda k: F.add_months(month, k))
     whole = parts.select("*", F.explode(ends).alias("interval_end"))
     end = F.add_months(F.trunc("date", "MM"), months + 1)
-    stub = bars.where(F.col("date") >= F.add_months(F.date_sub(end, 1), -months)).select("symbol", "date", "close", "month")
-    stub = month_parts(stub).withColumn("interval_end", F.add_months(month, months + 1))
+    stub = bars.where(F.col("date") >= F.add_months(F.date_sub(end, 1), -months)).select(*by, "symbol", "date", "close", "month")
+    stub = month_parts(stub, by).withColumn("interval_end", F.add_months(month, months + 1))
     return whole.unionByName(stub).where(F.col("interval_end").between(F.lit(first_end), F.lit(last_end)))
 
 

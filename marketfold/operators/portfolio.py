@@ -76,9 +76,9 @@ def monthly_closes(bars: DataFrame) -> DataFrame:
         F.max_by("close", "date").alias("last_close"))
 
 
-def with_entry(portfolios: DataFrame, closes: DataFrame) -> DataFrame:
+def with_entry(portfolios: DataFrame, closes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Positions with ``month`` and ``entry``, the symbol's latest monthly close of an earlier month."""
-    pos = portfolios.select("interval_end", "symbol", "weight",
+    pos = portfolios.select("interval_end", "symbol", "weight", *keep,
                             month_key("interval_end").alias("month"))
     sweep = pos.withColumn("_kind", F.lit(0)).unionByName(
         closes.withColumn("_kind", F.lit(1)), allowMissingColumns=True)

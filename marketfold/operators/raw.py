@@ -16,7 +16,8 @@ from marketfold.operators.trades import finish_partials, ohlcv_partials, unique_
 def adjusted_raw_bars(raw: DataFrame, actions: DataFrame) -> DataFrame:
     """Unadjusted bars after adjustment: symbol, date and close."""
     missing = F.lit(None).cast("double")
-    bars = raw.distinct().withColumn("trade_count", missing).withColumn("vwap", missing)
+    bars = raw.select("symbol", "date", "close").distinct().withColumns(
+        dict.fromkeys(("open", "high", "low", "vwap", "volume", "trade_count"), missing))
     return adjusted_bars(bars, actions).select("symbol", "date", "close")
 
 

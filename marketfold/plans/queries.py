@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketfold.functions import attributes_text as render_attributes
-from marketfold.functions import add_months, bar_date, month_starts, parse_date, run_seq
+from marketfold.functions import add_months, bar_date, lookback_bounds, month_starts, nan_to_null, parse_date, run_seq
 from marketfold.operators import adjust, assets, audit, batches, fold, ingest, portfolio
 from marketfold.operators import features as feat
-from marketfold.operators import raw, rebalance, trades
+from marketfold.operators import known, raw, rebalance, trades
 from marketfold.operators.binning import bin_edges as _bin_edges
 from marketfold.operators.binning import discreteness_bins as _discreteness_bins
 from marketfold.operators.binning import momentum_bins as _momentum_bins
@@ -320,6 +320,11 @@ def symbol_id_conflicts(spark, landing):
     return assets.symbol_id_conflicts(_asset_table(spark, landing))
 
 
+def asset_history(spark, landing):
+    """Every past version of each asset with the time it was valid."""
+    return assets.asset_history(_frames(spark, landing).asset_applied)
+
+
 def universe_history(spark, landing):
     f = _frames(spark, landing)
     return assets.universe_history(f.asset_applied, f.asset_status)
@@ -539,8 +544,30 @@ def bar_trade_check(spark, landing):
     return raw.bar_trade_check(read_landed(spark, landing, "raw_bars"), read_landed(spark, landing, "trades"))
 
 
+def adjustment_factors(spark, landing):
+    """Each symbol's price and volume factors by period between its splits and dividends."""
+    return adjust.factor_periods(adjust.action_factors(*_traded(spark, landing)))
+
+
+def _traded(spark, landing):
+    """Closes as traded, each bar once, and the corporate actions."""
+    bars = read_landed(spark, landing, "raw_bars").select("symbol", "date", nan_to_null("close").alias("close")).distinct()
+    return bars, read_landed(spark, landing, "corporate_actions")
+
+
+def unbiased_backtest(spark, landing, first=BACKTEST_FIRST, last=BACKTEST_LAST, n=portfolio.NUM_POSITIONS):
+    """The backtest on what was known at each rebalance, with the return of the month after."""
+    bars, actions = _traded(spark, landing)
+    events = fold.universe_events(ingest.ingest_frames(*_feeds(spark, landing)).asset_applied)
+    return known.backtest(bars, raw.adjusted_raw_bars(bars, actions), adjust.action_factors(bars, actions), events,
+                          parse_date(first), parse_date(last), n)
+
+
 def adjusted_fip_portfolio(spark, landing, interval_end=DEFAULT_END, n=portfolio.NUM_POSITIONS):
-    adj = adjusted_bars(spark, landing)
+    # Months before the lookback add nothing; later bars give later dividends their reference close.
+    start, _ = lookback_bounds(interval_end)
+    bars = stored_bars(spark, landing).where(F.col("month") >= start.strftime("%Y-%m"))
+    adj = adjust.adjusted_bars(bars, read_landed(spark, landing, "corporate_actions"))
     return portfolio.fip_model(feat.lookback_prices(adj, interval_end), n)
 
 
