@@ -606,8 +606,11 @@ def buy_orders(spark, landing, interval_end=DEFAULT_END, n=portfolio.NUM_POSITIO
 
 
 def monthly_rebalance(spark, landing, interval_end=DEFAULT_END, n=portfolio.NUM_POSITIONS,
-                      allow_empty=False):
-    """Cancel, liquidate, then buy: the full order plan per account, written as a table."""
+                      allow_empty=True):
+    """Cancel, liquidate, then buy: the full order plan per account, written as a table.
+
+    Accounts are cleared even when the model picks nothing, unless ``allow_empty`` is false; then the job fails.
+    """
     holdings = _holdings(spark, landing, interval_end, n)
     if not holdings and not allow_empty:
         raise RuntimeError(f"empty portfolio for interval end {interval_end}")

@@ -53,23 +53,20 @@ LEDGER = T.StructType([T.StructField(n, T.TimestampType() if n == "fetched_at" e
 #: What a store without any load holds. Months map to the folder of the load that wrote them.
 EMPTY = {"number": 0, "bars": {}}
 
-class BarStore:
-    """Stored asset and bar tables below ``root``, with staged, keyed, idempotent loads."""
+
+class MonthStore:
+    """Tables below ``root`` that are published by version, the table ``main`` by month."""
+
+    main = "bars"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.files = FileOps(spark)
 
-    # ------------------------------------------------------------------------------ paths, reads
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def ensure_tables(self) -> None:
-        """Publish empty tables as the first version when there is none."""
-        if not self.version()["number"]:
-            self._publish(self.version())
-
     def version(self) -> dict:
         """The newest version: its number, the folder of each table and that of each month's bars."""
         newest = max(self.files.names(self.path("versions")), default=None)
@@ -81,31 +78,12 @@ class BarStore:
         ``months`` names those that the load wrote anew; the ones it left without a row go. Fails if
         another load has published since ``base`` was read.
         """
-        written = [m for m in self.files.names(self.path(f"bars/{bars}")) if m.startswith("month=")] if bars else []
+        written = [m for m in self.files.names(self.path(f"{self.main}/{bars}")) if m.startswith("month=")] if bars else []
         kept = {m: load for m, load in base["bars"].items() if m not in set(months)}
         new = base | tables | {"number": base["number"] + 1,
-                               "bars": kept | {m: self.path(f"bars/{bars}") for m in written}}
+                               "bars": kept | {m: self.path(f"{self.main}/{bars}") for m in written}}
         self.files.write_text(self.path(f"versions/{new['number']:08d}.json"), json.dumps(new))
 
-    def _write_bars(self, df: DataFrame, load: str) -> str:
-        """Write bars by month, then their monthly rows; return the load's folder."""
-        folder = f"load={load}"
-        rows = df.withColumn("month", month_key("date")).select(*STORED_BARS.fieldNames())
-        # Rebalancing gives a large month several tasks and small ones a file each.
-        rows.hint("rebalance", "month").write.mode("overwrite") \
-            .option("partitionOverwriteMode", "static").partitionBy("month").parquet(self.path(f"bars/{folder}"))
-        months = [self.path(f"bars/{folder}/{m}") for m in self.files.names(self.path(f"bars/{folder}"))]
-        if months:
-            written = self.spark.read.schema(STORED_BARS).option("basePath", self.path(f"bars/{folder}")).parquet(*months)
-            features.month_parts(written).hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "static") \
-                .partitionBy("month").parquet(self.path(f"monthly/{folder}"))
-        return folder
-
-    def _write_assets(self, df: DataFrame, load: str) -> str:
-        folder = f"assets/{load}"
-        df.select(*STORED_ASSETS.fieldNames()).write.mode("overwrite").parquet(self.path(folder))
-        return folder
-
     def table(self, name: str, schema: T.StructType, version: dict | None = None) -> DataFrame:
         """A table that is written anew as a whole: assets, ledger or universe."""
         folder = (version or self.version()).get(name)
@@ -113,9 +91,6 @@ class BarStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.path(folder))
 
-    def stored_assets(self, version: dict | None = None) -> DataFrame:
-        return self.table("assets", STORED_ASSETS, version)
-
     def by_month(self, name: str, schema: T.StructType, version: dict | None = None) -> DataFrame:
         """A table kept by month, ``bars`` or ``monthly``, with its ``month`` partition column."""
         months = (version or self.version())["bars"]
@@ -133,6 +108,47 @@ class BarStore:
                 *[f"{root}/{name}/{p}" for p in paths]).select(*schema.fieldNames()))
         return reduce(DataFrame.unionAll, parts) if parts else self.spark.createDataFrame([], schema)
 
+    def _write(self, name: str, df: DataFrame, load: str) -> str:
+        folder = f"{name}/{load}"
+        df.write.mode("overwrite").parquet(self.path(folder))
+        return folder
+
+    def _step(self, path: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` to ``path`` in place of an earlier attempt, and read it back."""
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+
+class BarStore(MonthStore):
+    """Stored asset and bar tables below ``root``, with staged, keyed, idempotent loads."""
+
+    # ------------------------------------------------------------------------------------- reads
+    def ensure_tables(self) -> None:
+        """Publish empty tables as the first version when there is none."""
+        if not self.version()["number"]:
+            self._publish(self.version())
+
+    def _write_bars(self, df: DataFrame, load: str) -> str:
+        """Write bars by month, then their monthly rows; return the load's folder."""
+        folder = f"load={load}"
+        rows = df.withColumn("month", month_key("date")).select(*STORED_BARS.fieldNames())
+        # Rebalancing gives a large month several tasks and small ones a file each.
+        rows.hint("rebalance", "month").write.mode("overwrite") \
+            .option("partitionOverwriteMode", "static").partitionBy("month").parquet(self.path(f"bars/{folder}"))
+        if self.files.names(self.path(f"bars/{folder}")):
+            written = self.spark.read.schema(STORED_BARS).parquet(self.path(f"bars/{folder}"))
+            features.month_parts(written).hint("rebalance", "month").write.mode("overwrite") \
+                .option("partitionOverwriteMode", "static").partitionBy("month").parquet(self.path(f"monthly/{folder}"))
+        return folder
+
+    def _write_assets(self, df: DataFrame, load: str) -> str:
+        folder = f"assets/{load}"
+        df.select(*STORED_ASSETS.fieldNames()).write.mode("overwrite").parquet(self.path(folder))
+        return folder
+
+    def stored_assets(self, version: dict | None = None) -> DataFrame:
+        return self.table("assets", STORED_ASSETS, version)
+
     def stored_bars(self, version: dict | None = None) -> DataFrame:
         """The stored bar table with its ``month`` partition column and lineage seqs."""
         return self.by_month("bars", STORED_BARS, version)
@@ -155,11 +171,6 @@ class BarStore:
     def ledger(self, version: dict | None = None) -> DataFrame:
         return self.table("ledger", LEDGER, version)
 
-    def _write(self, name: str, df: DataFrame, load: str) -> str:
-        folder = f"{name}/{load}"
-        df.write.mode("overwrite").parquet(self.path(folder))
-        return folder
-
     def quarantined(self, kind: str) -> DataFrame | None:
         """Staged rows of rejected batches (kind 'assets' or 'bars'), with the load that set them aside."""
         path = self.path(f"quarantine/{kind}")
@@ -296,11 +307,6 @@ class BarStore:
         self.files.delete(staging)
         return {"load": load, "months": months}
 
-    def _step(self, path: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` to ``path`` in place of an earlier attempt, and read it back."""
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
-
     def reload(self, source: BarStore, bar_feed: DataFrame, symbols: DataFrame) -> None:
         """Fill this empty store with the tables of ``source`` after loading bar runs a second time.
 

@@ -55,6 +55,10 @@ BAR_TABLE_COLS = [f.name for f in BAR_TABLE.fields]
 MONTH_PARTS = _fields([("symbol", S), ("date", DT), ("first_close", D), ("close", D), ("up", L), ("down", L),
                        ("total", L), ("month", S)])
 
+# The kept monthly feature table; changed_in is the refresh that last changed the row.
+FEATURES = _fields([("symbol", S), ("date", DT)] + [(c, D) for c in (
+    "close", "imbalance", "ret", "logret", "pret", "id", "mom_score", "prclag")] + [("changed_in", T.IntegerType()), ("month", S)])
+
 TRADES = _fields([("trade_id", L), ("symbol", S), ("ts", TS), ("price", D), ("size", D),
                   ("exchange", S), ("conditions", T.ArrayType(S, True)), ("received_at", TS)])
 

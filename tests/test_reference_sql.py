@@ -102,6 +102,16 @@ def assert_same_rows(got_rows, exp_rows):
         assert _close(g, e), (g, e)
 
 
+@pytest.mark.parametrize("case", ["candidates", "portfolio", "buy_orders", "adjusted_portfolio"])
+def test_model_queries_match_reference_sql_where_there_is_a_portfolio(spark, small, duck, case):
+    """The small tables give no portfolio for the default interval end, but one a month earlier."""
+    query, sql = CASES[case]
+    sql = (sql.replace("2024-12-31", "2024-11-30").replace("2023-11-30", "2023-10-30").replace("2023-11", "2023-10"))
+    rows = query(spark, small, interval_end="2024-12-01").collect()
+    assert rows
+    assert_same_rows(rows, duck.sql(sql).fetchall())
+
+
 @pytest.mark.parametrize("case", sorted(CASES))
 def test_query_matches_reference_sql(spark, small, duck, case):
     query, sql = CASES[case]
@@ -131,8 +141,8 @@ def test_adjusted_bars_match_reference_sql_within_rounding(spark, small, duck):
 def test_rebalance_refuses_an_empty_portfolio_unless_allowed(spark, small, duck):
     assert q.fip_portfolio(spark, small).count() == 0
     with pytest.raises(RuntimeError):
-        q.monthly_rebalance(spark, small)
-    plan = q.monthly_rebalance(spark, small, allow_empty=True)
+        q.monthly_rebalance(spark, small, allow_empty=False)
+    plan = q.monthly_rebalance(spark, small)
     res = duck.sql(ref.MONTHLY_REBALANCE_SQL)
     assert plan.columns == res.columns
     assert_same_rows(plan.collect(), res.fetchall())
