@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketfold.session import new_work_dir
@@ -42,14 +43,28 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def training_sample(rows: DataFrame, key: str, most: int) -> list[Row]:
-    """About ``most`` of ``rows`` for training a model, or all if there are fewer, in order of ``key``.
+def training_sample(rows: DataFrame, key: str, most: int, by: str | None = None) -> list[Row]:
+    """At most ``most`` different ``rows`` for training a model, in order of ``key``; all if there are fewer.
 
-    Rows are chosen in the tasks by a hash of their key, so only the sample reaches the driver.
+    With ``by``, each of its values gives an equal share at most, but at least one row. Rows are chosen by a
+    hash of all their columns, so rows without an id or with a reused one are told apart. Only hashes are
+    ranked, and each task ranks its own first; then one pass reads the rows up to the last hash chosen.
     """
-    share = min(1.0, most / max(1, rows.select(key).count()))
-    chosen = F.pmod(F.xxhash64(key), F.lit(1_000_000)) < round(share * 1_000_000)
-    return sorted(rows.where(chosen).collect(), key=lambda r: (r[key] is None, r[key]))
+    turn, group = F.xxhash64(*rows.columns), F.col(by) if by else F.lit(0)
+    each = max(1, most // max(1, rows.select(by).distinct().count())) if by else most
+    hashes = rows.select(group.alias("g"), turn.alias("turn")).withColumn(
+        "n", F.dense_rank().over(Window.partitionBy("g").orderBy("turn"))).where(F.col("n") <= each)
+    last = hashes.groupBy("g").agg(F.max("turn").alias("turn")).collect()
+    chosen = reduce(Column.__or__, [group.eqNullSafe(F.lit(r["g"])) & (turn <= r["turn"]) for r in last], F.lit(False))
+    return sorted(rows.where(chosen).distinct().collect(), key=lambda r: (r[key] is None, r[key] or 0, str(r)))
+
+
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``docs`` has a column of that name."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
 
 
 def matched(docs: DataFrame, picked: DataFrame, how: str = "left_semi") -> DataFrame:

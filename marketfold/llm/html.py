@@ -9,6 +9,7 @@ that a block is content. All weights are counted on pages whose markup names the
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -36,7 +37,9 @@ HINTS = {
 }
 #: Least likelihood of each kind of look, whichever way a block is.
 FLOORS = {"tag": 0.05, "hint": 0.02, "within": 0.001, "size": 0.1, "links": 0.05}
-ENDS_PARAGRAPH = "p"
+#: Elements whose end tag may be left out: what the next one of its kind closes, and where that stops.
+CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+          "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "tr": ({"tr"}, {"table"})}
 
 
 class Tree(HTMLParser):
@@ -50,6 +53,7 @@ class Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.parent, self.tag, self.hint, self.region, self.linked = [-1], ["page"], ["none"], ["none"], [0]
         self.open: list[tuple[str, int]] = [("page", 0)]
+        self.opened = Counter()
         self.runs: list[tuple[int, list[str]]] = []
         self.hidden, self.links = 0, 0
         self.wraps = [0]
@@ -69,8 +73,8 @@ class Tree(HTMLParser):
                 self.runs.append((-1, []))
             return
         if tag not in INLINE and tag not in HIDDEN:
-            if any(t == ENDS_PARAGRAPH for t, _ in self.open):
-                self.handle_endtag(ENDS_PARAGRAPH)
+            self.handle_endtag("p")
+            self.close_before(tag)
             names = re.sub(r"[-_]", " ", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))).lower()
             hint = next((h for h, p in HINTS.items() if p.search(names) and tag not in ("html", "body")), "none")
             around, wraps = self.region[self.open[-1][1]], self.wraps[self.open[-1][1]]
@@ -88,14 +92,31 @@ class Tree(HTMLParser):
             self.open.append((tag, len(self.tag) - 1))
         else:
             self.open.append((tag, self.open[-1][1]))
+        self.opened[tag] += 1
+        if tag in INLINE or tag in HIDDEN:
             self.hidden += tag in HIDDEN
             self.links += tag == "a"
 
+    def close_before(self, tag: str) -> None:
+        """Close the element before ``tag`` that its start ends, such as the last item of a list."""
+        ended, stops = CLOSES.get(tag, ((), ()))
+        if any(self.opened[t] for t in ended):
+            for t, _ in reversed(self.open):
+                if t in ended:
+                    self.handle_endtag(t)
+                if t in ended or t in stops:
+                    return
+
+    def parse_html_declaration(self, i):
+        # Sections such as <![if x]> mean nothing in a page: they are comments up to the next bracket.
+        return self.parse_bogus_comment(i) if self.rawdata.startswith("<![", i) else super().parse_html_declaration(i)
+
     def handle_endtag(self, tag):
-        if all(t != tag for t, _ in self.open[1:]):
+        if not self.opened[tag]:
             return
         while True:
             closed, _ = self.open.pop()
+            self.opened[closed] -= 1
             self.hidden -= closed in HIDDEN
             self.links -= closed == "a"
             if closed == tag:
@@ -186,7 +207,7 @@ def main_text(page: str, potentials: Potentials) -> str:
 
 
 def fit(pages: DataFrame, max_pages: int = 1000) -> Potentials:
-    """Count potentials on about ``max_pages`` pages, chosen by a hash of their ids.
+    """Count potentials on at most ``max_pages`` pages, chosen by a hash.
 
     Only pages whose markup names the article teach anything.
     """

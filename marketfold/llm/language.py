@@ -7,7 +7,7 @@ text's language is the one with the highest mean probability over all its window
 
 from __future__ import annotations
 
-import re
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,8 @@ from marketfold.llm.common import from_texts, held_out, table, training_sample
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
-LETTER = re.compile(r"[^\W\d_]")
+#: Training windows that one document gives at most.
+MOST_WINDOWS = 200
 
 
 def strongest(found: np.ndarray) -> np.ndarray:
@@ -99,21 +100,23 @@ def windows_of(text: str) -> np.ndarray:
 
 def fit(labelled: DataFrame, max_docs: int = 3000, windows_per_doc: int = 3, filters: int = 8,
         epochs: int = 12, rate: float = 0.01, seed: int = 0) -> ByteNetwork | None:
-    """Train on (doc_id, text, lang) rows: about ``max_docs`` of them, chosen by a hash of the id.
+    """Train on (doc_id, text, lang) rows: at most ``max_docs`` of them, an equal share for each language.
 
-    Windows start at seeded places and some are cut short, as short texts are. Returns None where
-    no row has both text and language.
+    Of a language with few documents each gives more windows, so that it is learned as well as others.
+    Windows start at seeded places and some are cut short, as short texts are. Returns None where no row
+    has both text and language.
     """
-    rows = training_sample(labelled.where("lang is not null").select("doc_id", "text", "lang"), "doc_id", max_docs)
-    rows = [r for r in rows if r["text"]]
+    rows = training_sample(labelled.where("lang is not null and text <> ''").select("doc_id", "text", "lang"), "doc_id",
+                           max_docs, by="lang")
     if not rows:
         return None
     languages = sorted({r["lang"] for r in rows})
     rng = np.random.default_rng(seed)
     windows, labels = [], []
+    docs = Counter(r["lang"] for r in rows)
     for r in rows:
         whole = r["text"].encode("utf-8", "replace")
-        for _ in range(windows_per_doc):
+        for _ in range(min(MOST_WINDOWS, -(-windows_per_doc * len(rows) // (len(docs) * docs[r["lang"]])))):
             start = int(rng.integers(max(1, len(whole) - WINDOW + 1)))
             size = WINDOW if rng.random() < 0.6 else int(rng.integers(8, WINDOW))
             raw = whole[start:start + size]
@@ -136,7 +139,7 @@ def identify(docs: DataFrame, model: ByteNetwork | None, keep: list[str]) -> Dat
         names, scores = np.full(len(texts), "und", object), np.zeros(len(texts))
         pairs = model and model.pairs()
         for i, text in enumerate(texts):
-            if model and LETTER.search(text):
+            if model and any(map(str.isalpha, text)):
                 mean = model.probabilities(windows_of(text), pairs).mean(axis=0, dtype=float)
                 names[i], scores[i] = model.languages[mean.argmax()], min(mean.max(), 1.0)
         return {"lang_pred": names, "score": scores}

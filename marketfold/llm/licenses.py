@@ -15,7 +15,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketfold.llm.common import ascii_lower, table
+from marketfold.llm.common import ascii_lower, free_name, table
 
 #: Phrases that are counted at all their places, with their labels.
 BASE = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -74,23 +74,24 @@ def detect(docs: DataFrame) -> DataFrame:
     ``docs`` named like the added ones are replaced.
     """
     every = rules()
+    whole, held = free_name(docs, "_words"), free_name(docs, "_roots")
     roots = F.array(*[F.lit(r) for r in dict.fromkeys(r[1] for r in every)])
     signatures = literal(every)
     base = literal([(i, k, k, v, k) for i, (k, v) in enumerate(BASE.items())])
     words = F.trim(F.regexp_replace(ascii_lower(F.coalesce("text", F.lit(""))), GAPS, " "))
-    text = F.col("_words")
+    text = F.col(whole)
     none = F.array().cast("array<struct<first:int,minus_last:int,rank:int,label:string>>")
     present = F.filter(roots, lambda k: text.contains(k))
-    chosen = F.filter(signatures, lambda r: F.array_contains(F.col("_roots"), r["root"]) & text.contains(r["keyword"]))
-    blanks = F.length("_words") - F.length(F.replace("_words", F.lit(" "), F.lit("")))
+    chosen = F.filter(signatures, lambda r: F.array_contains(F.col(held), r["root"]) & text.contains(r["keyword"]))
+    blanks = F.length(whole) - F.length(F.replace(whole, F.lit(" "), F.lit("")))
     # Generators keep the optimiser from copying these columns into every rule's test.
-    prepared = docs.withColumn("_words", F.explode(F.array(F.concat(F.lit(" "), words, F.lit(" "))))).withColumn(
-        "_roots", F.explode(F.array(present)))
-    gated = F.size("_roots") > 0
-    return prepared.withColumn("n_words", F.when(F.length("_words") > 2, blanks - 1).otherwise(0).cast("long")).withColumn(
+    prepared = docs.withColumn(whole, F.explode(F.array(F.concat(F.lit(" "), words, F.lit(" "))))).withColumn(
+        held, F.explode(F.array(present)))
+    gated = F.size(held) > 0
+    return prepared.withColumn("n_words", F.when(F.length(whole) > 2, blanks - 1).otherwise(0).cast("long")).withColumn(
         "base", F.when(gated, spans(text, F.filter(base, lambda r: text.contains(r["keyword"])))).otherwise(none)
     ).withColumn("found", F.explode(F.array(F.when(gated, spans(text, chosen)).otherwise(none)))).withColumn(
-        "found", F.explode(F.array(outermost(F.col("found"))))).drop("_words", "_roots")
+        "found", F.explode(F.array(outermost(F.col("found"))))).drop(whole, held)
 
 
 def label_text(*found: str) -> Column:

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketfold.llm.common import SPACES, ascii_lower, matched, table, text_key, written
+from marketfold.llm.common import SPACES, ascii_lower, free_name, matched, table, text_key, written
 from marketfold.session import new_work_dir
 
 KEY = ["hash_a", "hash_b"]
@@ -69,14 +69,15 @@ def line_hashes(docs: DataFrame, min_chars: int) -> DataFrame:
         F.xxhash64(F.lit(1), "key").alias("hash_b"))
 
 
-def dedup_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4, fanout: int = 3) -> DataFrame:
-    """``docs`` without lines that an earlier document holds; adds ``n_lines`` and ``n_dropped``.
+def dedup_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4, fanout: int = 3,
+                counts: tuple[str, str] = ("n_lines", "n_dropped")) -> DataFrame:
+    """``docs`` without lines that an earlier document holds; adds the ``counts`` of all and of dropped lines.
 
     A line's key is the line without white space at its ends and with A-Z in lower case. Documents
     enter the index in ``batches`` by ascending id, so the smallest id owns a key and keeps all its
     lines with that key; rows with a null id come last. Shorter keys are never dropped. A null or
     empty text is one empty line. Repeated rows share their id and so never drop each other's
-    lines. Columns of ``docs`` named like the added ones are replaced.
+    lines. Columns of ``docs`` named like the ``counts`` are replaced; all others stay as they are.
     """
     spark = docs.sparkSession
     cuts = docs.approxQuantile("doc_id", [i / batches for i in range(1, batches)], 0.01)
@@ -90,30 +91,31 @@ def dedup_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4, fanout:
         runs.add(runs.unseen(firsts))
     repeated = lines.join(runs.owners(), KEY).where(F.col("owner") < F.coalesce("doc_id", last))
     dropped = written(repeated.groupBy("doc_id", "text_key").agg(
-        F.sort_array(F.collect_set("pos")).alias("_dropped")), "dropped-lines")
+        F.sort_array(F.collect_set("pos")).alias("dropped")), "dropped-lines")
     runs.forget()
-    return without_lines(docs, dropped)
+    return without_lines(docs.drop(*counts), dropped, counts)
 
 
-def without_lines(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+def without_lines(docs: DataFrame, dropped: DataFrame, counts: tuple[str, str]) -> DataFrame:
     """Join the kept stretches between dropped positions, so the work is linear in the lines."""
-    docs = docs.drop("n_lines", "n_dropped")
+    gone, lines, bounds = (free_name(docs, c) for c in ("_dropped", "_lines", "_ends"))
     all_lines = F.split(F.coalesce("text", F.lit("")), "\n")
-    ends = F.concat(F.array(F.lit(-1)), F.col("_dropped"), F.array(F.size("_lines")))
-    kept = F.flatten(F.transform(F.sequence(F.lit(0), F.size("_dropped")), lambda i: F.slice(
-        "_lines", F.get("_ends", i) + 2, F.get("_ends", i + 1) - F.get("_ends", i) - 1)))
-    return (matched(docs, dropped, "left").withColumn("_lines", all_lines)
-            .withColumn("_ends", ends)
-            .withColumn("text", F.when(F.col("_dropped").isNull(), F.col("text"))
+    ends = F.concat(F.array(F.lit(-1)), F.col(gone), F.array(F.size(lines)))
+    kept = F.flatten(F.transform(F.sequence(F.lit(0), F.size(gone)), lambda i: F.slice(
+        lines, F.get(bounds, i) + 2, F.get(bounds, i + 1) - F.get(bounds, i) - 1)))
+    return (matched(docs, dropped.withColumnRenamed("dropped", gone), "left").withColumn(lines, all_lines)
+            .withColumn(bounds, ends)
+            .withColumn("text", F.when(F.col(gone).isNull(), F.col("text"))
                         .otherwise(F.array_join(kept, "\n")))
-            .withColumn("n_lines", F.size("_lines").cast("long"))
-            .withColumn("n_dropped", F.coalesce(F.size("_dropped"), F.lit(0)).cast("long"))
-            .drop("_lines", "_ends", "_dropped"))
+            .withColumn(counts[0], F.size(lines).cast("long"))
+            .withColumn(counts[1], F.coalesce(F.size(gone), F.lit(0)).cast("long"))
+            .drop(lines, bounds, gone))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """The documents with repeated lines dropped, with their own columns."""
-    return dedup_lines(docs).select(*docs.columns)
+    counts = free_name(docs, "n_lines"), free_name(docs, "n_dropped")
+    return dedup_lines(docs, counts=counts).select(*docs.columns)
 
 
 def line_report(spark: SparkSession, folder: str) -> DataFrame:

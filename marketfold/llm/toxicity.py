@@ -56,7 +56,7 @@ def fit(labelled: DataFrame, max_docs: int = 4000, max_features: int = 2000, pen
         ridge: float = 1e-3, steps: int = 400) -> dict[str, float]:
     """Weights by feature from (doc_id, text, toxic) rows; the empty string holds the intercept.
 
-    About ``max_docs`` rows are used, chosen by a hash of the id. Features are those whose share among
+    At most ``max_docs`` rows are used, chosen by a hash. Features are those whose share among
     toxic texts exceeds that among others most clearly. Classes weigh alike. ``penalty`` scales the
     mean squared score difference between counterfactuals.
     """
