@@ -19,6 +19,8 @@ SYMBOLS = "#*$%&|<>"
 #: Transformed statistics, each with the least standard deviation it is given: a statistic that is
 #: constant within a group, such as a symbol share of zero, then tolerates small differences.
 FEATURES = {"word_length": 0.08, "symbols": 0.05, "capitals": 0.08, "repeats": 0.08, "copied_lines": 0.08}
+#: Up to this many languages and sources, their estimates (under 500 bytes each) go to every task.
+FEW_GROUPS = 20_000
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
 
@@ -81,7 +83,12 @@ def inverted(moments: pd.Series) -> pd.Series:
     return moments.map(one)
 
 
-def estimates(stats: DataFrame, share: float, steps: int) -> DataFrame:
+def sent(groups: DataFrame, few: bool) -> DataFrame:
+    """A table of one row per group: sent to every task if the groups are few, else left to the join."""
+    return F.broadcast(groups) if few else groups
+
+
+def estimates(stats: DataFrame, share: float, steps: int, few: bool) -> DataFrame:
     """Centre and inverse covariance per group: concentration steps over all its documents.
 
     The first step starts at the group's medians with the least variances. Each step keeps the
@@ -96,9 +103,9 @@ def estimates(stats: DataFrame, share: float, steps: int) -> DataFrame:
         "precision", F.array(*map(F.lit, start)))
     pairs = [(names[i], names[j]) for i in range(len(names)) for j in range(i, len(names))]
     for _ in range(steps):
-        near = stats.join(fitted, "grp").withColumn("d", distance(F.col("center"), F.col("precision")))
+        near = stats.join(sent(fitted, few), "grp").withColumn("d", distance(F.col("center"), F.col("precision")))
         cut = near.groupBy("grp").agg(F.percentile_approx("d", share, 1000).alias("cut"))
-        moments = near.join(cut, "grp").where("d <= cut").groupBy("grp").agg(F.array(
+        moments = near.join(sent(cut, few), "grp").where("d <= cut").groupBy("grp").agg(F.array(
             *[F.avg(f) for f in names], *[F.avg(F.col(a) * F.col(b)) for a, b in pairs]).alias("m"))
         fitted = moments.select("grp", F.slice("m", 1, len(names)).alias("center"),
                                 inverted("m").alias("precision")).checkpoint()
@@ -124,15 +131,16 @@ def judge(docs: DataFrame, min_words: int = 50, max_repeated: float = 0.5, share
         F.count("*").alias("n")).withColumn(
         "rest", F.sum(F.when(F.col("n") < min_group, F.col("n"))).over(pooled)).select(
         "_lang", "_source", F.when(F.col("n") >= min_group, F.to_json(F.struct("_lang", "_source")))
-        .when(F.col("rest") >= min_group, F.to_json(F.struct("_lang"))).otherwise("*").alias("grp"))
-    grouped = stats.join(names, stats["lang"].eqNullSafe(F.col("_lang"))
+        .when(F.col("rest") >= min_group, F.to_json(F.struct("_lang"))).otherwise("*").alias("grp")).checkpoint()
+    few = names.count() <= FEW_GROUPS
+    grouped = stats.join(sent(names, few), stats["lang"].eqNullSafe(F.col("_lang"))
                          & stats["source"].eqNullSafe(F.col("_source")), "left").drop("_lang", "_source")
     grouped = grouped.checkpoint()
     sound = grouped.where("not base_failed")
-    fitted = estimates(sound, share, steps)
+    fitted = estimates(sound, share, steps, few)
     enough = sound.groupBy("grp").agg(F.count("*").alias("n")).where(F.col("n") >= min_group)
     fitted = fitted.join(enough.select("grp"), "grp", "left_semi")
-    out = grouped.join(fitted, "grp", "left").withColumn(
+    out = grouped.join(sent(fitted, few), "grp", "left").withColumn(
         "distance", distance(F.col("center"), F.col("precision")))
     return out.withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= limit, F.lit(True))
                           ).drop("center", "precision", "grp")

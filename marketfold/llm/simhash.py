@@ -129,7 +129,30 @@ def verified(max_bits: int):
     return scan
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
+def blocks_compared(keyed: DataFrame, most: int) -> DataFrame:
+    """``keyed`` with the rows of very frequent keys dealt out to pairs of blocks of about ``most`` rows.
+
+    Each pair of blocks has a key of its own, so the comparisons under one key become many tasks. A posted
+    fingerprint meets every block as posted one, and its own block meets those of all others.
+    """
+    large = keyed.groupBy("key").count().where(F.col("count") > most).select(
+        "key", F.ceil(F.col("count") / most).cast("int").alias("blocks")).checkpoint()
+    if large.isEmpty():
+        return keyed
+    blocks = F.coalesce("blocks", F.lit(1))
+    rows = keyed.join(large, "key", "left").withColumn("others", F.sequence(F.lit(0), blocks - 1)).withColumn(
+        "own", F.pmod(F.xxhash64("print"), blocks).cast("int"))
+
+    def pair(first, second, looks_up):
+        return F.struct(first.alias("i"), second.alias("j"), F.lit(looks_up).alias("looks_up"))
+    met = F.transform("others", lambda o: pair(o, F.col("own"), True))
+    posted = F.concat(F.transform("others", lambda o: pair(F.col("own"), o, False)), F.filter(met, lambda p: p["i"] != p["j"]))
+    dealt = rows.select("key", "print", F.explode(F.when(F.col("looks_up"), met).otherwise(posted)).alias("p"))
+    return dealt.select((F.shiftleft("key", 36) + F.shiftleft(F.col("p.i").cast("long"), 18) + F.col("p.j")).alias("key"),
+                        "p.looks_up", "print")
+
+
+def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3, block: int = 20_000) -> DataFrame:
     """Columns doc_id, text_key, print, root and component_id (smallest doc_id linked over any steps).
 
     ``root`` is a fingerprint that names the group; a component_id may be null or shared by groups.
@@ -138,7 +161,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
     shingles with repeats; a text of fewer words is one shingle, and a text without words has
     fingerprint 0, which links like any other. Null ids take part but never name a component
     unless all its ids are null. Equal fingerprints are one node of the graph, so copies cost
-    nothing, and ``max_bits`` may be at most 3.
+    nothing, and ``max_bits`` may be at most 3. Keys with more than ``block`` fingerprints are split.
     """
     if not 0 <= max_bits <= REACH:
         raise ValueError(f"max_bits must be from 0 to {REACH}")
@@ -149,8 +172,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
     keyed = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), "text")
     prints = from_texts(keyed, ["doc_id", "text_key"], printed, "print long").checkpoint()
     nodes = prints.groupBy("print").agg(F.min("doc_id").alias("low")).checkpoint()
-    links = nodes.select("print").mapInPandas(keys, "key long, looks_up boolean, print long").repartition(
-        "key").sortWithinPartitions("key", "looks_up", "print").mapInPandas(verified(max_bits), "a long, b long")
+    keyed = nodes.select("print").mapInPandas(keys, "key long, looks_up boolean, print long")
+    links = blocks_compared(keyed, block).repartition("key").sortWithinPartitions("key", "looks_up", "print").mapInPandas(
+        verified(max_bits), "a long, b long")
     roots = components(links).withColumnRenamed("node", "print")
     named = nodes.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
     lows = named.groupBy("root").agg(F.min("low").alias("component_id"))

@@ -86,6 +86,8 @@ def test_simhash_groups_match_all_pairs(spark, odd):
     for _ in prints:
         want = {i: min(want[j] for j in prints if (prints[i] ^ prints[j]).bit_count() <= 3) for i in prints}
     assert got == want
+    split = simhash.near_duplicates(docs, block=3)
+    assert {r.doc_id: r.component_id for r in split.collect() if r.doc_id is not None} == want
     kept = {r.doc_id for r in simhash.keep_first_copies(docs).collect()}
     assert kept == set(want.values()) | {None}  # the row without id is like no other
 
