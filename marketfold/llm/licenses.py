@@ -3,6 +3,7 @@
 The rules stand in ``license_rules.txt``, the strongest first. A rule's expression is tried only on
 texts that hold its root and its keyword, which plain substring search finds. A detection whose
 words lie inside another detection is suppressed; of two with the same words the earlier rule stays.
+Notices that name no licence, such as "all rights reserved", suppress only each other.
 Three base phrases are counted besides and always keep their label. Everything is built-in column
 functions on one row, so nothing is shuffled.
 """
@@ -19,6 +20,9 @@ from marketfold.llm.common import ascii_lower, free_name, table
 
 #: Phrases that are counted at all their places, with their labels.
 BASE = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+#: Labels of notices that name no licence.
+GENERAL = ("written-permission", "with-permission", "warranty-disclaimer", "licensed", "commercial", "proprietary", "eula",
+           "royalty-free", "copyright-reserved", "copyright", "creative-commons", "spdx-other", "some-rights", "no-rights")
 #: Everything but digits, a-z and characters above ASCII ends a word.
 GAPS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Marks around a match; they end words and so never occur in the text that is searched.
@@ -58,6 +62,14 @@ def spans(text: Column, chosen: Column) -> Column:
     return F.array_sort(F.flatten(found))
 
 
+def resolved(found: Column) -> Column:
+    """Detections that no other one suppresses, in order; a general notice never suppresses a named licence."""
+    general = F.array(*map(F.lit, GENERAL))
+    named = outermost(F.filter(found, lambda x: ~F.array_contains(general, x["label"])))
+    notices = F.filter(outermost(found), lambda x: F.array_contains(general, x["label"]))
+    return F.array_sort(F.concat(named, notices))
+
+
 def outermost(found: Column) -> Column:
     """Detections that lie in no other: in this order, those that reach beyond all before them."""
     start = F.struct(F.lit(-1).alias("reach"), F.slice(found, 1, 0).alias("kept"))
@@ -91,7 +103,7 @@ def detect(docs: DataFrame) -> DataFrame:
     return prepared.withColumn("n_words", F.when(F.length(whole) > 2, blanks - 1).otherwise(0).cast("long")).withColumn(
         "base", F.when(gated, spans(text, F.filter(base, lambda r: text.contains(r["keyword"])))).otherwise(none)
     ).withColumn("found", F.explode(F.array(F.when(gated, spans(text, chosen)).otherwise(none)))).withColumn(
-        "found", F.explode(F.array(outermost(F.col("found"))))).drop(whole, held)
+        "found", F.explode(F.array(resolved(F.col("found"))))).drop(whole, held)
 
 
 def label_text(*found: str) -> Column:

@@ -156,6 +156,15 @@ def test_every_spelling_of_a_licence_rule_is_tried():
     assert all(any(r in phrase for r in roots) for phrase in licenses.BASE)
 
 
+def test_named_licences_are_never_hidden(spark):
+    texts = {"May not be reproduced except under the MIT License without written permission": {"mit", "written-permission"},
+             "see https://creativecommons.org/licenses/by-nc/4.0/": {"cc-by-nc"}, "It is public domain.": {"public-domain"},
+             "WTFPL": {"wtfpl"}, "Data under ODbL 1.0": {"odbl-1.0"}, "the Sleepycat License": {"sleepycat"}}
+    got = licenses.detect(frame(spark, texts)).collect()
+    assert {r.text: {x.label for x in r.found} for r in got} == texts
+    assert len(licenses.rules()) >= 300
+
+
 def test_spaced_licence_names(spark):
     texts = {"Creative Commons Attribution-Non-Commercial-ShareAlike 4.0": "cc-by-nc-sa-4.0",
              "Creative Commons Attribution-Non-Commercial 3.0": "cc-by-nc",
