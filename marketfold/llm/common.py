@@ -43,14 +43,15 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def training_sample(rows: DataFrame, key: str, most: int, by: str | None = None) -> list[Row]:
+def training_sample(rows: DataFrame, key: str, most: int, by: str | None = None, turn: str | None = None) -> list[Row]:
     """At most ``most`` different ``rows`` for training a model, in order of ``key``; all if there are fewer.
 
     With ``by``, each of its values gives an equal share at most, but at least one row. Rows are chosen by a
     hash of all their columns, so rows without an id or with a reused one are told apart. Only hashes are
     ranked, and each task ranks its own first; then one pass reads the rows up to the last hash chosen.
+    Where ``rows`` come from a join, a hash taken before it and named by ``turn`` spares moving all texts.
     """
-    turn, group = F.xxhash64(*rows.columns), F.col(by) if by else F.lit(0)
+    turn, group = F.col(turn) if turn else F.xxhash64(*rows.columns), F.col(by) if by else F.lit(0)
     each = max(1, most // max(1, rows.select(by).distinct().count())) if by else most
     hashes = rows.select(group.alias("g"), turn.alias("turn")).withColumn(
         "n", F.dense_rank().over(Window.partitionBy("g").orderBy("turn"))).where(F.col("n") <= each)

@@ -53,14 +53,15 @@ def counterfactuals(texts: list[str]) -> list[tuple[str, str]]:
 
 
 def fit(labelled: DataFrame, max_docs: int = 4000, max_features: int = 2000, penalty: float = 20.0,
-        ridge: float = 1e-3, steps: int = 400) -> dict[str, float]:
+        ridge: float = 1e-3, steps: int = 400, turn: str | None = None) -> dict[str, float]:
     """Weights by feature from (doc_id, text, toxic) rows; the empty string holds the intercept.
 
-    At most ``max_docs`` rows are used, chosen by a hash. Features are those whose share among
+    At most ``max_docs`` rows are used, chosen by a hash, or by the column ``turn`` that holds one. Features are those whose share among
     toxic texts exceeds that among others most clearly. Classes weigh alike. ``penalty`` scales the
     mean squared score difference between counterfactuals.
     """
-    rows = training_sample(labelled.where("toxic is not null").select("doc_id", "text", "toxic"), "doc_id", max_docs)
+    columns = ["doc_id", "text", "toxic"] + [turn] * bool(turn)
+    rows = training_sample(labelled.where("toxic is not null").select(*columns), "doc_id", max_docs, turn=turn)
     texts, y = [r["text"] or "" for r in rows], np.array([r["toxic"] for r in rows], float)
     if len(set(y)) < 2:
         return {"": 5.0 if y.any() else -5.0}
@@ -122,4 +123,5 @@ def toxicity_report(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of all documents, by a model that learned from labels outside the held-out third."""
     docs = table(spark, folder, "documents").withColumn("held_out", held_out(F.col("doc_id")))
     labels = table(spark, folder, "labels").select("doc_id", "toxic")
-    return score(docs, fit(docs.where("not held_out").join(labels, "doc_id")), ["doc_id", "held_out"])
+    hashed = docs.where("not held_out").select("doc_id", "text", F.xxhash64("doc_id", "text").alias("turn"))
+    return score(docs, fit(hashed.join(labels, "doc_id"), turn="turn"), ["doc_id", "held_out"])
