@@ -421,8 +421,8 @@ def _stored_sql(spark, landing, sql, args):
     own.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
     own.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     store = BarStore(own, stored(spark, landing).root)
-    store.stored_bars().createOrReplaceTempView("bars")
-    store.stored_assets().createOrReplaceTempView("assets")
+    store.bars().createOrReplaceTempView("bars")
+    store.assets().createOrReplaceTempView("assets")
     return own.sql(sql, args=args)
 
 

@@ -151,7 +151,7 @@ def test_rebalance_refuses_an_empty_portfolio_unless_allowed(spark, small, duck)
 
 def test_sql_over_stored_tables(spark, small):
     stored_rows = q.catchup_stream(spark, small).count()
-    out = q.sql_query(spark, small, "SELECT count(*) AS n, count(DISTINCT month) AS months FROM bars")
+    out = q.sql_query(spark, small, "SELECT count(*) AS n, count(DISTINCT date_format(date, 'yyyy-MM')) AS months FROM bars")
     row = out.collect()[0]
     assert row.n == stored_rows and row.months > 30
     assets = q.sql_query(spark, small, "SELECT count(*) AS n FROM assets").collect()[0].n
