@@ -113,34 +113,43 @@ def monthly_slices(parts: DataFrame, bars: DataFrame, first_end, last_end, month
     return whole.unionByName(stub).where(F.col("interval_end").between(F.lit(first_end), F.lit(last_end)))
 
 
-def monthly_features(monthly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Imbalance, returns, skip-month momentum, information discreteness, score and lagged price.
-
-    Rows are numbered per symbol in month order (months without bars are skipped). pret is the sum of
-    the 11 log returns of rows t-12..t-2, id the sign of pret times the mean imbalance of the same
-    rows; both need all 11 values and are rounded to 12 decimals.
-    """
-    w = Window.partitionBy(*by, "symbol").orderBy("month")
-    frame = w.rowsBetween(-(WINDOW_MONTHS + SKIP_MONTHS - 1), -SKIP_MONTHS)
-    prev = F.lag("close").over(w)
+def monthly_returns(monthly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Imbalance, lagged price and returns of every month against the row before it."""
     base = monthly.select(
         *by, "symbol", "month", "date", "close",
         ((F.col("down") - F.col("up")) / F.col("total")).alias("imbalance"),
-        prev.alias("prclag"),
+        F.lag("close").over(Window.partitionBy(*by, "symbol").orderBy("month")).alias("prclag"),
     )
     ret = F.when(F.col("prclag") != 0, F.try_divide(F.col("close"), F.col("prclag")) - 1)
     base = base.withColumn("ret", ret)
-    base = base.withColumn("logret", F.when(1 + F.col("ret") > 0, F.log(1 + F.col("ret"))))
-    full = F.lit(WINDOW_MONTHS)
+    return base.withColumn("logret", F.when(1 + F.col("ret") > 0, F.log(1 + F.col("ret"))))
+
+
+def with_momentum(returns: DataFrame, by: Sequence[str] = (), window: int = WINDOW_MONTHS, skip: int = SKIP_MONTHS) -> DataFrame:
+    """Add pret, id and mom_score over the ``window`` rows that end ``skip`` rows before each row.
+
+    pret is the sum of the log returns, id the sign of pret times the mean imbalance of the same rows;
+    both need all values and are rounded to 12 decimals.
+    """
+    w = Window.partitionBy(*by, "symbol").orderBy("month")
+    frame = w.rowsBetween(-(window + skip - 1), -skip)
+    full = F.lit(window)
     pret = F.when(F.count("logret").over(frame) == full, F.sum("logret").over(frame))
     mean_imb = F.when(F.count("imbalance").over(frame) == full, F.avg("imbalance").over(frame))
-    feats = base.withColumn("pret", F.round(pret, FEATURE_DECIMALS) + 0.0) \
-                .withColumn("_mean_imb", mean_imb)
+    feats = returns.withColumn("pret", F.round(pret, FEATURE_DECIMALS) + 0.0).withColumn("_mean_imb", mean_imb)
     feats = feats.withColumn(
         "id", F.round(F.signum("pret") * F.col("_mean_imb"), FEATURE_DECIMALS) + 0.0)
-    feats = feats.withColumn("mom_score", F.col("pret") * F.abs(F.col("id")))
-    return feats.select(*by, "symbol", "month", "date", "close", "imbalance", "ret", "logret",
-                        "pret", "id", "mom_score", "prclag")
+    return feats.withColumn("mom_score", F.col("pret") * F.abs(F.col("id"))).drop("_mean_imb")
+
+
+def monthly_features(monthly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Imbalance, returns, skip-month momentum, information discreteness, score and lagged price.
+
+    Rows are numbered per symbol in month order (months without bars are skipped), so momentum covers
+    rows t-12..t-2.
+    """
+    return with_momentum(monthly_returns(monthly, by), by).select(
+        *by, "symbol", "month", "date", "close", "imbalance", "ret", "logret", "pret", "id", "mom_score", "prclag")
 
 
 def eligible_universe(features: DataFrame, min_price: float = MIN_PRICE) -> DataFrame:

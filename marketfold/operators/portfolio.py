@@ -88,6 +88,19 @@ def with_entry(portfolios: DataFrame, closes: DataFrame, keep: Sequence[str] = (
                 .where(F.col("_kind") == 0).drop("last_close", "_kind")
 
 
+def held_returns(portfolios: DataFrame, closes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Positions, priced positions and return of each portfolio ``by`` over the month of its interval end.
+
+    A position without both prices (or with an entry price of 0 or less) earns 0.
+    """
+    keep = [c for c in by if c != "interval_end"]
+    priced = with_entry(portfolios, closes, keep).join(closes.withColumnRenamed("last_close", "exit"), ["symbol", "month"], "left")
+    ok = F.col("entry").isNotNull() & F.col("exit").isNotNull() & (F.col("entry") > 0)
+    gain = F.when(ok, F.col("exit") / F.col("entry") - 1).otherwise(F.lit(0.0))
+    return priced.groupBy(*by).agg(F.count(F.lit(1)).alias("positions"), F.sum(ok.cast("long")).alias("priced"),
+                                   F.sum(F.col("weight") * gain).alias("ret"))
+
+
 def backtest_returns(portfolios: DataFrame, bars: DataFrame, interval_ends: DataFrame) -> DataFrame:
     """Return of each portfolio over the calendar month starting at its interval end.
 
@@ -95,16 +108,7 @@ def backtest_returns(portfolios: DataFrame, bars: DataFrame, interval_ends: Data
     E's month; a position without both prices (or with entry <= 0) earns 0. ``interval_ends`` lists
     the E to report (one column ``interval_end``); only those whose month has a stored bar are kept.
     """
-    closes = monthly_closes(bars)
-    priced = with_entry(portfolios, closes)
-    priced = priced.join(closes.withColumnRenamed("last_close", "exit"), ["symbol", "month"], "left")
-    ok = F.col("entry").isNotNull() & F.col("exit").isNotNull() & (F.col("entry") > 0)
-    pos_ret = F.when(ok, F.col("exit") / F.col("entry") - 1).otherwise(F.lit(0.0))
-    per_end = priced.groupBy("interval_end").agg(
-        F.count(F.lit(1)).alias("positions"),
-        F.sum(ok.cast("long")).alias("priced"),
-        F.sum(F.col("weight") * pos_ret).alias("ret"),
-    )
+    per_end = held_returns(portfolios, monthly_closes(bars), ["interval_end"])
     months = bars.select("month").distinct()
     ends = interval_ends.withColumn("month", month_key("interval_end")).join(
         months, "month", "left_semi")

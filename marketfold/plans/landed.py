@@ -200,3 +200,17 @@ def started_before(store: BarStore, log: LandingLog, root: str, before: Column)
     start = {"number": 0, "bars": base["bars"]}
     out._publish(start, folder, [f"month={m}" for m in months], assets=assets, ledger=out._write("ledger", ledger, "start"))
     return out
+
+
+def kept_bars(store: BarStore, log: LandingLog, months: list[str]) -> DataFrame:
+    """Landed bars of ``months`` that the loads of ``store`` applied, from every run that brought them."""
+    live = ~F.col("file").isin(store.version().get("gone", []))
+    bars = log.read("bars", BARS, [f"month={m}" for m in months]).where(live).drop("month", "file")
+    good = B.accepted(B.distinct_batch_bars(bars), store.ledger().where("kind = 'bars'")).select(*BAR_ROW_COLS)
+    return fold.in_universe(good, store.table("universe", UNIVERSE))
+
+
+def run_months(store: BarStore, log: LandingLog, job: str) -> list[str]:
+    """Months in which the bars of a job's runs lie."""
+    live = ~F.col("file").isin(store.version().get("gone", []))
+    return distinct_list(log.read("runs", RUNS).where(live & (F.col("kind") == "bars") & (F.col("job") == job)))

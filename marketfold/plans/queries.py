@@ -20,11 +20,11 @@ from marketfold.functions import attributes_text as render_attributes
 from marketfold.functions import add_months, bar_date, lookback_bounds, month_starts, nan_to_null, parse_date, run_seq
 from marketfold.operators import adjust, assets, audit, batches, fold, ingest, portfolio
 from marketfold.operators import features as feat
-from marketfold.operators import known, raw, rebalance, trades
+from marketfold.operators import impact, known, raw, rebalance, sweep, trades
 from marketfold.operators.binning import bin_edges as _bin_edges
 from marketfold.operators.binning import discreteness_bins as _discreteness_bins
 from marketfold.operators.binning import momentum_bins as _momentum_bins
-from marketfold.plans.landed import RUNS, started_before
+from marketfold.plans.landed import RUNS, kept_bars, run_months, started_before
 from marketfold.plans.store import BarStore
 from marketfold.schemas import ASSET_SNAPSHOT_COLS, ASSET_TABLE, ASSET_TABLE_COLS, BAR_TABLE, MEASURE_COLS
 from marketfold.session import configure, new_work_dir, sanitize, shared_dir
@@ -523,6 +523,34 @@ def double_sort_returns(spark, landing):
     return portfolio.double_sort_returns(feature_panel(spark, landing))
 
 
+def strategy_sweep(spark, landing, first=BACKTEST_FIRST, last="2024-12-01", settings=sweep.SETTINGS):
+    """Mean return, growth and drawdown of the backtest for every combination of its settings."""
+    store = stored(spark, landing)
+    first, last = parse_date(first), parse_date(last)
+    months = feat.monthly_slices(store.monthly(), store.stored_bars(), first, last)
+    return sweep.outcomes(sweep.portfolios(feat.joined_months(months, ["interval_end"]), settings), store.monthly(),
+                          _backtest_ends(spark, first, last), settings)
+
+
+def correction_impact(spark, landing, job=MANUAL_JOB, first=BACKTEST_FIRST, n=portfolio.NUM_POSITIONS):
+    """Past portfolios that each batch of a job reaches, with the holdings it would have changed.
+
+    Only months within a lookback of the corrected ones are read.
+    """
+    store, log = stored(spark, landing), landing_log(spark, _kept_below(spark, landing))
+    near = {add_months(parse_date(f"{m}-01"), k).strftime("%Y-%m") for m in run_months(store, log, job) if m[:1].isdigit()
+            for k in range(-feat.LOOKBACK_MONTHS, feat.LOOKBACK_MONTHS + 1)}
+    ledger = store.ledger().where("kind = 'bars' and status = 'applied'").select("job", run_seq().alias("seq"))
+    versions = impact.close_versions(kept_bars(store, log, sorted(near)), impact.moments(ledger, F.col("job") == job))
+    path = f"{new_work_dir(spark, 'correction-impact')}/versions"
+    versions.write.parquet(path)
+    versions = spark.read.parquet(path)
+    reach = impact.reached(versions, parse_date(first))
+    # No portfolio after the last month read can be reached.
+    last = add_months(parse_date(f"{max(near, default=first[:7])}-01"), 1)
+    return impact.changed_portfolios(versions, reach, parse_date(first), last, n)
+
+
 def portfolio_turnover(spark, landing, first=BACKTEST_FIRST, last=BACKTEST_LAST):
     return portfolio.portfolio_turnover(fip_backtest(spark, landing, first, last),
                                         parse_date(first), parse_date(last))
