@@ -5,6 +5,8 @@ Broker calls are replaced by reading snapshot tables and producing order-plan ro
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,6 +93,53 @@ def buy_orders(cash: DataFrame, holdings: list[tuple[str, float]]) -> DataFrame:
         F.lit("market").alias("type"), F.lit("day").alias("time_in_force"))
 
 
+def net_orders(cash: DataFrame, positions: DataFrame, holdings: list[tuple[str, float]]) -> DataFrame:
+    """Orders that move each account from what it holds to the portfolio by trading only the difference.
+
+    An account is worth its cash and positions. ``holdings``, the collected portfolio, has at most N
+    (symbol, weight) pairs and travels as a literal. Accounts without a cash figure get no orders.
+    """
+    held = positions.dropDuplicates().where(F.col("qty") != 0).groupBy("account_id", "symbol").agg(
+        F.coalesce(F.sum("market_value"), F.lit(0.0)).alias("held"))
+    worth = held.groupBy("account_id").agg(F.sum("held").alias("held"))
+    totals = cash.where(F.col("cash").isNotNull()).join(worth, "account_id", "left").select(
+        "account_id", (F.col("cash") + F.coalesce("held", F.lit(0.0))).alias("total"))
+    pairs = F.array(*[F.struct(F.lit(s).alias("symbol"), F.lit(float(w)).alias("weight")) for s, w in holdings]).cast(
+        "array<struct<symbol:string,weight:double>>")
+    wanted = totals.select("account_id", "total", F.inline(pairs)).withColumn("held", F.lit(0.0))
+    rows = held.join(totals, "account_id").withColumn("weight", F.lit(0.0)).unionByName(wanted).groupBy("account_id", "symbol").agg(
+        F.sum("held").alias("held"), F.sum("weight").alias("weight"), F.max("total").alias("total"))
+    rows = rows.withColumn("target", F.greatest("total", F.lit(0.0)) * F.col("weight"))
+    return rows.select(
+        "account_id", "symbol", "held", "target", F.when(F.col("target") > F.col("held"), "buy").otherwise("sell").alias("side"),
+        round_cents(F.abs(F.col("target") - F.col("held"))).alias("notional"), F.lit("market").alias("type"),
+        F.lit("day").alias("time_in_force")).where("notional > 0")
+
+
+def order_capacity(buys: DataFrame, liquidations: DataFrame, bars: DataFrame, interval_end: date, days: int = 30) -> DataFrame:
+    """Orders of all accounts by symbol beside the value that the symbol trades on a usual day.
+
+    ``bars`` need their ``month`` column. Quantities are added up by symbol before they meet prices.
+    """
+    bought = buys.groupBy("symbol").agg(F.count("*").alias("orders"), F.sum("notional").alias("bought"))
+    closed = liquidations.groupBy("symbol").agg(
+        F.count("*").alias("closings"), *[F.sum(F.when(F.col("side") == side, F.col("qty"))).alias(side) for side in ("buy", "sell")])
+    before = bars.where(F.col("date") < F.lit(interval_end))
+    recent = F.col("date") >= F.lit(interval_end - timedelta(days=days))
+    market = before.groupBy("symbol").agg(
+        F.max_by("close", F.when(F.col("close").isNotNull(), F.col("date"))).alias("price"),
+        F.avg(F.when(recent, F.col("close") * F.col("volume"))).alias("daily_value"))
+    # A null symbol has orders of its own, but no price.
+    both = bought.unionByName(closed, allowMissingColumns=True).groupBy("symbol").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("orders", "bought", "closings", "buy", "sell")])
+    worth = {side: F.coalesce(F.col(side) * F.col("price"), F.lit(0.0)) for side in ("buy", "sell")}
+    return both.join(market, "symbol", "left").select(
+        "symbol", (F.col("orders") + F.col("closings")).alias("orders"),
+        F.when(F.col("price").isNull(), F.col("closings")).otherwise(0).alias("unpriced"),
+        (F.col("bought") + worth["buy"]).alias("buy_value"), worth["sell"].alias("sell_value"), "daily_value").withColumn(
+        "days", F.try_divide(F.col("buy_value") + F.col("sell_value"), F.col("daily_value")))
+
+
 PLAN_COLS = ["phase_order", "phase", "account_id", "order_id", "symbol", "side", "qty", "notional",
              "type", "time_in_force"]
 

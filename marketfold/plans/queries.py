@@ -20,7 +20,7 @@ from marketfold.functions import attributes_text as render_attributes
 from marketfold.functions import add_months, bar_date, lookback_bounds, month_starts, nan_to_null, parse_date, run_seq
 from marketfold.operators import adjust, assets, audit, batches, fold, ingest, portfolio
 from marketfold.operators import features as feat
-from marketfold.operators import impact, known, raw, rebalance, sweep, trades
+from marketfold.operators import fills, impact, known, raw, rebalance, sweep, trades
 from marketfold.operators.binning import bin_edges as _bin_edges
 from marketfold.operators.binning import discreteness_bins as _discreteness_bins
 from marketfold.operators.binning import momentum_bins as _momentum_bins
@@ -651,6 +651,26 @@ def monthly_rebalance(spark, landing, interval_end=DEFAULT_END, n=portfolio.NUM_
     return spark.read.parquet(path)
 
 
+def net_rebalance(spark, landing, interval_end="2024-12-01", n=portfolio.NUM_POSITIONS):
+    """Orders for the difference between what each account holds and the portfolio, written as a table."""
+    plan = rebalance.net_orders(account_cash(spark, landing), read_landed(spark, landing, "positions"),
+                                _holdings(spark, landing, interval_end, n))
+    path = f"{new_work_dir(spark, 'net-rebalance')}/plan"
+    plan.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def order_capacity(spark, landing, interval_end=DEFAULT_END, n=portfolio.NUM_POSITIONS):
+    """How many days of usual trading the rebalance orders of all accounts equal, by symbol."""
+    return rebalance.order_capacity(buy_orders(spark, landing, interval_end, n), liquidate_positions(spark, landing),
+                                    stored_bars(spark, landing), parse_date(interval_end))
+
+
+def order_fill_drift(spark, landing):
+    """How far the market moved between the placing and the filling of each order."""
+    return fills.fill_drift(read_landed(spark, landing, "broker_orders"), read_landed(spark, landing, "trades"))
+
+
 def order_status_stream(spark, landing):
     configure(spark)
     work = new_work_dir(spark, "order-status")

@@ -537,3 +537,55 @@ UNION ALL
 SELECT 3, 'buy', account_id, NULL::BIGINT, symbol, side, NULL::DOUBLE, notional, type, time_in_force
 FROM buys
 """
+
+NET_REBALANCE_SQL = f"""
+WITH {_ingest_ctes()}, {_model("date BETWEEN DATE '2023-10-30' AND DATE '2024-11-30'")},
+ports AS (SELECT symbol, 1.0 / 25 AS weight FROM candidates WHERE position <= 25),
+cash AS (SELECT account_id, cash FROM ({ACCOUNT_CASH_SQL}) WHERE cash IS NOT NULL),
+held AS (SELECT account_id, symbol, coalesce(sum(market_value), 0) AS held
+         FROM (SELECT DISTINCT * FROM positions WHERE qty <> 0) GROUP BY ALL),
+totals AS (SELECT account_id, cash + coalesce((SELECT sum(held) FROM held h WHERE h.account_id = c.account_id), 0) AS total
+           FROM cash c),
+lines AS (SELECT account_id, symbol FROM held UNION SELECT account_id, symbol FROM cash, ports),
+planned AS (
+  SELECT account_id, symbol, coalesce(held, 0.0) AS held,
+         CASE WHEN total > 0 THEN total * coalesce(weight, 0) ELSE 0 END::DOUBLE AS target
+  FROM lines JOIN totals USING (account_id) LEFT JOIN held USING (account_id, symbol) LEFT JOIN ports USING (symbol))
+SELECT account_id, symbol, held, target, CASE WHEN target > held THEN 'buy' ELSE 'sell' END AS side,
+       printf('%.2f', abs(target - held))::DOUBLE AS notional, 'market' AS type, 'day' AS time_in_force
+FROM planned WHERE printf('%.2f', abs(target - held))::DOUBLE > 0
+"""
+
+ORDER_CAPACITY_SQL = f"""
+WITH {_ingest_ctes()},
+buys AS ({BUY_ORDERS_SQL}),
+liquidations AS ({LIQUIDATE_POSITIONS_SQL}),
+prices AS (SELECT symbol, arg_max(close, date) AS price FROM stored
+           WHERE close IS NOT NULL AND date < DATE '2025-01-01' GROUP BY symbol),
+usual AS (SELECT symbol, avg(close * volume) AS daily_value FROM stored
+          WHERE date BETWEEN DATE '2024-12-02' AND DATE '2024-12-31' GROUP BY symbol),
+orders AS (SELECT symbol, side, notional AS worth, FALSE AS unpriced FROM buys
+           UNION ALL SELECT symbol, side, qty * price, price IS NULL FROM liquidations LEFT JOIN prices USING (symbol)),
+summed AS (SELECT symbol, count(*) AS orders, count(*) FILTER (WHERE unpriced) AS unpriced,
+                  coalesce(sum(worth) FILTER (WHERE side = 'buy'), 0.0) AS buy_value,
+                  coalesce(sum(worth) FILTER (WHERE side = 'sell'), 0.0) AS sell_value
+           FROM orders GROUP BY symbol)
+SELECT s.*, daily_value, CASE WHEN daily_value <> 0 THEN (buy_value + sell_value) / daily_value END AS days
+FROM summed s LEFT JOIN usual USING (symbol)
+"""
+
+ORDER_FILL_DRIFT_SQL = """
+WITH filled AS (
+  SELECT order_id, arg_max(account_id, updated_at) AS account_id, arg_max(symbol, updated_at) AS symbol,
+         arg_max(side, updated_at) AS side, min(updated_at) AS placed_at, max(updated_at) AS filled_at
+  FROM broker_orders GROUP BY order_id HAVING lower(trim(arg_max(status, updated_at))) = 'filled'),
+priced AS (
+  SELECT *, (SELECT t.price FROM trades t WHERE t.symbol = f.symbol AND t.ts <= f.placed_at
+             ORDER BY t.ts DESC, t.trade_id DESC LIMIT 1) AS placed_price,
+         (SELECT t.price FROM trades t WHERE t.symbol = f.symbol AND t.ts <= f.filled_at
+          ORDER BY t.ts DESC, t.trade_id DESC LIMIT 1) AS filled_price
+  FROM filled f)
+SELECT *, round(CASE WHEN placed_price <> 0 THEN (filled_price / placed_price - 1) * CASE side WHEN 'buy' THEN 1 ELSE -1 END END, 9)
+          AS drift
+FROM priced
+"""

@@ -24,9 +24,10 @@ import hashlib
 import json
 import uuid
 from collections.abc import Callable, Iterable
+from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -215,6 +216,10 @@ class BarStore(MonthStore):
         spark = self.spark
         self.ensure_tables()
         base = self.version()
+        if "since" in base:
+            # Imported tables stand for all earlier runs already.
+            asset_feed, bar_feed = (feed if feed is None else feed.where(F.unix_micros("fetched_at") >= base["since"])
+                                    for feed in (asset_feed, bar_feed))
         raw = load_id or uuid.uuid4().hex
         # Different ids may read alike once they are safe as a folder name; the hash keeps them apart.
         load = f"{sanitize(raw)}-{hashlib.sha1(raw.encode()).hexdigest()[:8]}"
@@ -307,6 +312,29 @@ class BarStore(MonthStore):
         self.files.delete(staging)
         return {"load": load, "months": months}
 
+    def take_over(self, assets: DataFrame, bars: DataFrame, since: datetime) -> None:
+        """Fill this empty store with the asset and bar tables of another database, lineage included.
+
+        They stand for every run fetched before ``since``; later loads skip those runs. A null or repeated
+        key fails the import and leaves the store empty.
+        """
+        base = self.version()
+        if base["number"]:
+            raise RuntimeError(f"store {self.root} is not empty")
+        micros, tables = int(since.timestamp() * 1_000_000), {}
+        for name, df, key in (("assets", assets, ["id"]), ("bars", bars, ["symbol", "date"])):
+            # Every later run is ordered after the imported rows.
+            seqs = {f"{kind}_seq": F.struct(F.timestamp_micros(F.lit(micros)).alias("fetched_at"), F.lit("").alias("job"),
+                                            F.col(f"{kind}_id").alias("run_id")) for kind in ("insert", "update")}
+            tables[name] = rows = self._step(self.path(f"staging/import/{name}"), df.withColumns(seqs))
+            missing = reduce(Column.__or__, [F.col(k).isNull() for k in key])
+            bad = rows.groupBy(*key).agg(F.count("*").alias("rows")).where(missing | (F.col("rows") > 1)).first()
+            if bad:
+                raise ValueError(f"{name}: key {tuple(bad[k] for k in key)} is null or repeated")
+        self._publish(base, self._write_bars(tables["bars"], "import"), assets=self._write_assets(tables["assets"], "import"),
+                      since=micros)
+        self.files.delete(self.path("staging/import"))
+
     def reload(self, source: BarStore, bar_feed: DataFrame, symbols: DataFrame) -> None:
         """Fill this empty store with the tables of ``source`` after loading bar runs a second time.
 

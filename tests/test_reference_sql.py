@@ -56,6 +56,9 @@ CASES = {
     "buy_orders": (q.buy_orders, ref.BUY_ORDERS_SQL),
     "as_of_run": (q.bars_as_of_run, ref.BARS_AS_OF_RUN_SQL),
     "rejected": (q.rejected_batches, ref.REJECTED_BATCHES_SQL),
+    "net_rebalance": (q.net_rebalance, ref.NET_REBALANCE_SQL),
+    "capacity": (q.order_capacity, ref.ORDER_CAPACITY_SQL),
+    "fill_drift": (q.order_fill_drift, ref.ORDER_FILL_DRIFT_SQL),
     "order_status": (q.order_status_stream, ref.ORDER_STATUS_SQL),
 }
 
