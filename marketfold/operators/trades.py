@@ -52,13 +52,17 @@ def ohlcv_partials(trades: DataFrame, keys=("symbol", "day")) -> DataFrame:
 
 def merge_partials(partials: DataFrame) -> DataFrame:
     """Combine partial bars of the same (symbol, day) into the final bar."""
-    merged = partials.groupBy("symbol", "day").agg(
-        F.min_by("first_price", "first_order").alias("first_price"),
-        F.max_by("last_price", "last_order").alias("last_price"),
+    return finish_partials(joined_partials(partials))
+
+
+def joined_partials(partials: DataFrame) -> DataFrame:
+    """One partial bar for each (symbol, day), which later ones can still be merged with."""
+    return partials.groupBy("symbol", "day").agg(
+        F.min("first_order").alias("first_order"), F.min_by("first_price", "first_order").alias("first_price"),
+        F.max("last_order").alias("last_order"), F.max_by("last_price", "last_order").alias("last_price"),
         F.max("high").alias("high"), F.min("low").alias("low"),
         F.sum("volume").alias("volume"), F.sum("trade_count").alias("trade_count"),
         F.sum("pv").alias("pv"))
-    return finish_partials(merged)
 
 
 def finish_partials(p: DataFrame) -> DataFrame:

@@ -111,6 +111,28 @@ def test_ohlcv_stream_late_and_repeated_prints(spark, small, tmp_path):
     assert _rounded(store.bars()) == _rounded(batch.select(*store.bars().columns))
 
 
+def test_ohlcv_stream_goes_on_after_days_were_merged(spark, small, tmp_path):
+    tr = _read(small, "trades")
+    landing, root, ckpt = str(tmp_path / "landing"), str(tmp_path / "state"), str(tmp_path / "ckpt")
+    parts = [tr.iloc[i::4] for i in range(4)]
+    for i in (0, 1):
+        _land(parts[i], landing, "trades", str(i))
+    store = run_ohlcv_stream(spark, landing, root, ckpt, max_files_per_trigger=1)
+    before = _rounded(store.bars())
+    days = store.merge_days(many=2)
+    assert len(days) > 50 and _rounded(store.bars()) == before
+    assert store.merge_days(many=2) == []
+    assert not set(store.merge_days(many=1)) & set(days)   # days of one batch, without new batches since
+    assert _rounded(store.bars()) == before
+    # Late prints, and repeated ones that only the merged ids know.
+    for i, rows in enumerate((parts[2], parts[0].head(80), parts[3]), 2):
+        _land(rows, landing, "trades", str(i))
+    store = run_ohlcv_stream(spark, landing, root, ckpt, max_files_per_trigger=1)
+    assert store.merge_days(many=2)
+    batch = trades.daily_ohlcv(spark.read.parquet(f"{small}/trades.parquet"))
+    assert _rounded(store.bars()) == _rounded(batch.select(*store.bars().columns))
+
+
 def test_order_stream_out_of_order_updates(spark, small, tmp_path):
     bo = _read(small, "broker_orders").sort_values("updated_at", ascending=False)
     landing = str(tmp_path / "landing")
