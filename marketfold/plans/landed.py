@@ -58,14 +58,18 @@ class LandingLog:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root, self.files = spark, root, FileOps(spark)
 
+    def landed(self, name: str, paths: dict[str, str]) -> DataFrame:
+        """Rows of the table ``name`` in the landed files ``paths``, with the ``file`` id of theirs."""
+        # A short list of file names: sent to the rows, so that no file's rows are gathered in one task.
+        ids = F.broadcast(self.spark.createDataFrame([(self.files.uri(p), f) for p, f in paths.items()], "_uri string, file string"))
+        return self.spark.read.schema(LANDED[name]).parquet(*paths).withColumn(
+            "_uri", F.regexp_replace("_metadata.file_path", "^file:/+", "file:/")).join(ids, "_uri", "left").withColumn(
+            "file", F.coalesce("file", F.raise_error(F.concat(F.lit("not a landed file: "), "_uri")))).drop("_uri")
+
     def add(self, arrived: list[tuple[str, str, str]]) -> None:
         """Log the rows of landed files (table, path, id); a file logged before is written again."""
         for name in sorted({table for table, _, _ in arrived}):
-            paths = {path: file for table, path, file in arrived if table == name}
-            ids = self.spark.createDataFrame([(self.files.uri(p), f) for p, f in paths.items()], "_uri string, file string")
-            rows = self.spark.read.schema(LANDED[name]).parquet(*paths).withColumn(
-                "_uri", F.regexp_replace("_metadata.file_path", "^file:/+", "file:/")).join(ids, "_uri", "left").withColumn(
-                "file", F.coalesce("file", F.raise_error(F.concat(F.lit("not a landed file: "), "_uri")))).drop("_uri")
+            rows = self.landed(name, {path: file for table, path, file in arrived if table == name})
             months = F.array().cast("array<string>")
             if name == "bar_feed":
                 months = F.array_distinct(F.transform("bars.t", lambda t: F.coalesce(month_key(bar_date(t)), F.lit(NO_MONTH))))

@@ -10,6 +10,8 @@ import pytest
 
 from marketfold.operators import features, ingest
 from marketfold.plans import queries as q
+from marketfold.plans.landed import LandingLog, landed_files
+from marketfold.sources import read_landed
 from marketfold.streaming.catchup import run_catchup_stream
 from tests.test_streams import _land, _read, _rows
 
@@ -90,3 +92,15 @@ def test_backtest_from_shared_months_equals_one_model_run_each(spark, data_dir):
         pd.testing.assert_frame_equal(rows.drop(columns="interval_end").sort_values("rank").reset_index(drop=True),
                                       single.sort_values("rank").reset_index(drop=True))
     assert len(shared) > 0
+
+
+def _shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_rows_of_a_landed_file_stay_in_their_tasks(spark, small, tmp_path):
+    path = next(iter(landed_files(spark, small, ["bar_feed"]))).split(" ", 1)[1]
+    rows = LandingLog(spark, str(tmp_path)).landed("bar_feed", {path: "one"})
+    assert _shuffles(rows) == 0
+    assert {r.file for r in rows.select("file").distinct().collect()} == {"one"}
+    assert rows.count() == read_landed(spark, small, "bar_feed").count()
