@@ -7,8 +7,10 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from marketfold.operators import features, ingest
+from marketfold.functions import run_seq
+from marketfold.operators import batches, features, fold, ingest
 from marketfold.plans import queries as q
 from marketfold.plans.landed import LandingLog, landed_files
 from marketfold.sources import read_landed
@@ -104,3 +106,21 @@ def test_rows_of_a_landed_file_stay_in_their_tasks(spark, small, tmp_path):
     assert _shuffles(rows) == 0
     assert {r.file for r in rows.select("file").distinct().collect()} == {"one"}
     assert rows.count() == read_landed(spark, small, "bar_feed").count()
+
+
+def test_bars_are_shuffled_once_from_the_batch_to_the_table(spark):
+    """Made-up bars of one symbol that is in the universe from the second to the third of four runs."""
+    bars = spark.range(4).selectExpr(
+        "'daily' job", "string(id) run_id", "timestamp_seconds(id) fetched_at", "'A' symbol", "date_add(date'2024-01-01', int(id)) date",
+        *[f"double(id) {m}" for m in batches.MEASURE_COLS]).withColumn("seq", run_seq())
+    status = bars.select("job", "run_id").withColumn("status", F.lit("applied"))
+    events = bars.where("run_id in ('1', '3')").selectExpr("symbol", "seq", "if(run_id = '1', 1, -1) delta")
+    kept = fold.in_universe(batches.accepted(bars, status), events)
+    assert [r.run_id for r in kept.orderBy("run_id").collect()] == ["1", "2"]
+    # Large tables are not broadcast. One shuffle for the bars, one for the events by symbol and run, one for these by symbol.
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert _shuffles(fold.fold_bars(kept)) <= 3
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
