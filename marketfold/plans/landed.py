@@ -158,14 +158,14 @@ def refresh(store: BarStore, log: LandingLog, landed: dict[str, str]) -> list[st
     # Bars of the months to fold: all of them are read, so a touched run is checked as a whole.
     months = sorted(months)
     rows = log.read("bars", BARS, [f"month={m}" for m in months]).where(live)
-    distinct = store._step(store.path(f"staging/{load}/bars"), B.distinct_batch_bars(rows.drop("month", "file")))
-    status = B.bar_batch_status(bars_of.where(live), distinct)
+    status = B.bar_batch_status(bars_of.where(live), B.key_versions(rows))
     statuses.append(status.select(F.lit("bars").alias("kind"), *LEDGER.names[1:-1]))
     ledger = reduce(DataFrame.unionByName, statuses).withColumn("load", F.lit(load))
     if not first:
         ledger = store.ledger(base).join(touched, ["kind", "job", "run_id"], "left_anti").unionByName(ledger)
     tables["ledger"] = store._write("ledger", ledger, load)
-    kept = B.accepted(distinct, store.ledger(tables).where("kind = 'bars'")).select(*BAR_ROW_COLS)
+    # A bar that landed twice is folded twice, which changes nothing.
+    kept = B.accepted(rows.withColumn("seq", seq), store.ledger(tables).where("kind = 'bars'")).select(*BAR_ROW_COLS)
     folder = store._write_bars(fold.fold_bars(fold.in_universe(kept, universe)), load) if months else None
     store._publish(base, folder, [f"month={m}" for m in months], landed=landed, gone=gone, **tables)
     store.files.delete(store.path(f"staging/{load}"))
@@ -199,7 +199,7 @@ def started_before(store: BarStore, log: LandingLog, root: str, before: Column)
     assets = out._write_assets(fold.fold_assets(good.select("id", *ASSET_PAYLOAD_COLS, "run_id", "seq")), "start")
     universe = store.table("universe", UNIVERSE, base).select("*", "seq.*").where(earlier).select(*UNIVERSE.names)
     bars = log.read("bars", BARS, [f"month={m}" for m in months]).where(live & earlier).drop("month", "file")
-    kept = B.accepted(B.distinct_batch_bars(bars), ledger.where("kind = 'bars'")).select(*BAR_ROW_COLS)
+    kept = B.accepted(bars.withColumn("seq", run_seq()), ledger.where("kind = 'bars'")).select(*BAR_ROW_COLS)
     folder = out._write_bars(fold.fold_bars(fold.in_universe(kept, universe)), "start") if months else None
     start = {"number": 0, "bars": base["bars"]}
     out._publish(start, folder, [f"month={m}" for m in months], assets=assets, ledger=out._write("ledger", ledger, "start"))

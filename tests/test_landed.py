@@ -124,3 +124,23 @@ def test_bars_are_shuffled_once_from_the_batch_to_the_table(spark):
         assert _shuffles(fold.fold_bars(kept)) <= 3
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_batch_check_without_moving_bars_agrees_with_the_one_on_distinct_bars(spark):
+    # Bars made up for this test: (run, symbol, bar text, open, high).
+    rows = [("same twice", "A", "2024-07-01", 1.0, None), ("same twice", "A", "2024-07-01", 1.0, None),
+            ("null moved", "A", "2024-07-01", 1.0, None), ("null moved", "A", "2024-07-01", None, 1.0),
+            ("other text", "A", "2024-07-01", 1.0, 1.0), ("other text", "A", "2024-07-01T04:00:00Z", 1.0, 1.0),
+            ("no text", "A", None, 1.0, 1.0), ("no text", "A", "", 1.0, 1.0),
+            ("no symbol", None, "2024-07-01", 1.0, 1.0), ("two symbols", "A", "2024-07-01", 1.0, 1.0),
+            ("two symbols", "B", "2024-07-01", 2.0, 1.0)]
+    flat = spark.createDataFrame(rows, "run_id string, symbol string, t string, open double, high double").select(
+        F.lit("made up").alias("job"), "run_id", F.timestamp_seconds(F.lit(0)).alias("fetched_at"), "symbol", "t",
+        F.to_date(F.when(F.length("t") > 0, F.substring("t", 1, 10))).alias("date"), "open", "high",
+        *[F.lit(None).cast("double").alias(m) for m in ("low", "close", "volume", "trade_count", "vwap")])
+
+    def verdicts(checked):
+        return {(r.run_id, r.status, r.reason) for r in batches.bar_batch_status(flat, checked).collect()}
+    got = verdicts(batches.key_versions(flat))
+    assert got == verdicts(batches.distinct_batch_bars(flat))
+    assert {run for run, status, _ in got if status == "applied"} == {"same twice", "two symbols"}
