@@ -458,9 +458,11 @@ def monthly_features(spark, landing, interval_end=DEFAULT_END):
 
 
 def feature_panel(spark, landing):
-    """Monthly features over the whole stored history, no lookback slice."""
-    bars = stored_bars(spark, landing).select("symbol", "date", "close")
-    return feat.model_features(bars).select(*FEATURE_COLS)
+    """Monthly features over the whole stored history, no lookback slice.
+
+    Each load rolls its bars up by month, so no daily bar is read here.
+    """
+    return feat.monthly_features(feat.joined_months(stored(spark, landing).monthly())).select(*FEATURE_COLS)
 
 
 def eligible_universe(spark, landing, interval_end=DEFAULT_END):

@@ -46,3 +46,8 @@ def test_trade_bars_hash_aggregate_after_one_dedup_shuffle(spark, small):
 def test_no_python_evaluation(spark, small, name):
     plan = _plan(getattr(q, name)(spark, small))
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_feature_panel_reads_months_not_days(spark, small):
+    files = q.feature_panel(spark, small).inputFiles()
+    assert files and all("/monthly/" in f for f in files)
