@@ -35,7 +35,8 @@ def known_months(bars: DataFrame, factors: DataFrame, first_end, last_end) -> Da
     midnight = F.unix_date("interval_end") * 86_400_000_000
     known = factors.select("*", F.explode(ends).alias("interval_end")).where(F.unix_micros("known_from") < midnight).select(
         *BY, "symbol", F.col("ex_date").alias("date"), "price_factor")
-    rows = parts.unionByName(known, allowMissingColumns=True)
+    # All steps go by symbol. Moving the monthly rows once lets go of the memory of the daily steps before the next ones start.
+    rows = parts.unionByName(known, allowMissingColumns=True).repartition("symbol")
     # Backwards in time, an action is met before all bars of earlier days.
     w = Window.partitionBy(*BY, "symbol").orderBy(F.desc("date"), F.col("price_factor").isNotNull())
     factor = F.coalesce(F.product("price_factor").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)), F.lit(1.0))

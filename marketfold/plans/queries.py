@@ -589,7 +589,10 @@ def unbiased_backtest(spark, landing, first=BACKTEST_FIRST, last=BACKTEST_LAST,
     """The backtest on what was known at each rebalance, with the return of the month after."""
     bars, actions = _traded(spark, landing)
     events = fold.universe_events(ingest.ingest_frames(*_feeds(spark, landing)).asset_applied)
-    return known.backtest(bars, raw.adjusted_raw_bars(bars, actions), adjust.action_factors(bars, actions), events,
+    # A few rows for each symbol, which several steps need: without the copy each would go through all bars for them.
+    path = f"{new_work_dir(spark, 'unbiased-backtest')}/factors"
+    adjust.action_factors(bars, actions).write.parquet(path)
+    return known.backtest(bars, raw.adjusted_raw_bars(bars, actions), spark.read.parquet(path), events,
                           parse_date(first), parse_date(last), n)
 
 

@@ -51,3 +51,9 @@ def test_no_python_evaluation(spark, small, name):
 def test_feature_panel_reads_months_not_days(spark, small):
     files = q.feature_panel(spark, small).inputFiles()
     assert files and all("/monthly/" in f for f in files)
+
+
+def test_unbiased_backtest_works_out_its_factors_once(spark, small):
+    # Only the adjustment for the returns still meets the actions and all bars.
+    df = q.unbiased_backtest(spark, small)
+    assert any("/factors/" in f for f in df.inputFiles())
