@@ -49,3 +49,10 @@ def test_a_bad_dump_fails_and_leaves_the_store_empty(spark, small, old, tmp_path
     with pytest.raises(Exception):
         migrate(spark, f"{tmp_path}/dump", small, store, CUT)
     assert store.version()["number"] == 0
+
+
+def test_import_keeps_no_second_copy_of_the_dump(spark, old, tmp_path, monkeypatch):
+    store = BarStore(spark, f"{tmp_path}/store")
+    monkeypatch.setattr(store, "_step", lambda path, df: pytest.fail(f"copied to {path}"))
+    store.take_over(old.assets(), old.bars(), CUT)
+    assert store.bars().exceptAll(old.bars()).isEmpty() and store.bars().count() == old.bars().count()
