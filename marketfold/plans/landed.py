@@ -158,7 +158,9 @@ def refresh(store: BarStore, log: LandingLog, landed: dict[str, str]) -> list[st
     # Bars of the months to fold: all of them are read, so a touched run is checked as a whole.
     months = sorted(months)
     rows = log.read("bars", BARS, [f"month={m}" for m in months]).where(live)
-    status = B.bar_batch_status(bars_of.where(live), B.key_versions(rows))
+    # Other runs keep the verdict that the ledger has.
+    checked = rows if first else rows.join(F.broadcast(bars_of.select("job", "run_id").distinct()), ["job", "run_id"], "left_semi")
+    status = B.bar_batch_status(bars_of.where(live), B.key_versions(checked))
     statuses.append(status.select(F.lit("bars").alias("kind"), *LEDGER.names[1:-1]))
     ledger = reduce(DataFrame.unionByName, statuses).withColumn("load", F.lit(load))
     if not first:

@@ -16,6 +16,11 @@ def test_bar_date_ignores_zone(spark):
     assert got == [dt.date(2024, 7, 1), dt.date(2024, 7, 1), None, None, None]
 
 
+def test_bar_date_reads_full_dates_only(spark):
+    df = spark.createDataFrame([("2024-7-1T04:00",), ("2024-07-1T04",), (" 2024-07-01",), ("2024",), ("2023-02-29",), ("2024-02-29",)], "t string")
+    assert [r[0] for r in df.select(bar_date("t")).collect()] == [None] * 5 + [dt.date(2024, 2, 29)]
+
+
 def test_attributes_text(spark):
     df = spark.createDataFrame([(["a", "b"],), ([],), (["options_enabled"],)], "a array<string>")
     got = [r[0] for r in df.select(attributes_text("a")).collect()]

@@ -126,6 +126,21 @@ def test_bars_are_shuffled_once_from_the_batch_to_the_table(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
+def test_runs_that_landed_before_are_not_checked_again(spark, small, tmp_path, monkeypatch):
+    folder, check, seen = str(tmp_path / "landing"), batches.key_versions, []
+
+    def noted(rows):
+        seen.append({r.run_id for r in rows.select("run_id").distinct().collect()})
+        return check(rows)
+    monkeypatch.setattr(batches, "key_versions", noted)
+    _land(_read(small, "asset_feed"), folder, "asset_feed", "0")
+    bars = _read(small, "bar_feed")
+    for part, rows in enumerate((bars[bars.run_id.between("scheduled__2024-12-2", DAY, "left")], bars[bars.run_id == DAY])):
+        _land(rows, folder, "bar_feed", str(part))
+        run_catchup_stream(spark, folder, str(tmp_path / "store"), str(tmp_path / "ckpt"))
+    assert len(seen[0]) > 1 and seen[1] == {DAY}
+
+
 def test_batch_check_without_moving_bars_agrees_with_the_one_on_distinct_bars(spark):
     # Bars made up for this test: (run, symbol, bar text, open, high).
     rows = [("same twice", "A", "2024-07-01", 1.0, None), ("same twice", "A", "2024-07-01", 1.0, None),
